@@ -486,7 +486,8 @@ FROM top LEFT JOIN tracks t USING (track_id) LEFT JOIN artists a ON a.artist_id
 SESSION_DEDUP_SQL = f"""SELECT session_id, customer_id, start_timestamp, device, duration_sec, ingested_at FROM (
     SELECT session_id, customer_id, start_timestamp, device, duration_sec, {utc('ingested_at')} AS ingested_at,
            row_number() OVER (PARTITION BY session_id ORDER BY ingested_at NULLS LAST, start_timestamp NULLS LAST,
-                                                                customer_id NULLS LAST) AS rn
+                                                                customer_id NULLS LAST, device NULLS LAST,
+                                                                duration_sec NULLS LAST) AS rn
     FROM sessions WHERE session_id IS NOT NULL)
 WHERE rn = 1"""
 
@@ -495,7 +496,9 @@ SESSIONS_UPSERT_SQL = f"""SELECT session_id, customer_id, start_timestamp, {T} A
     SELECT session_id, customer_id, start_timestamp, device, duration_sec, {utc('ingested_at')} AS ingested_at,
            row_number() OVER (PARTITION BY session_id ORDER BY ingested_at DESC NULLS LAST,
                                                                 start_timestamp DESC NULLS LAST,
-                                                                customer_id ASC NULLS LAST) AS rn
+                                                                customer_id ASC NULLS LAST,
+                                                                device DESC NULLS LAST,
+                                                                duration_sec DESC NULLS LAST) AS rn
     FROM sessions WHERE session_id IS NOT NULL)
 WHERE rn = 1"""
 
