@@ -19,7 +19,7 @@ from cadence.operators import classifier, curation, kpis, sessions, subscription
 from cadence.sources.sinks import folder_counts, land_monthly, publish, read_gold
 from cadence.sources.storage import materialize, new_work_dir
 from cadence.sources.tables import read_table
-from cadence.streaming.session_stream import StreamPaths, appended_rows, run_session_counts
+from cadence.streaming.session_stream import StreamPaths, run_session_counts
 
 SESSIONS_GLOB = "sessions.parquet"
 
@@ -138,8 +138,8 @@ def stream_session_counts(
         work = new_work_dir(spark, "sessions_5m")
         paths = StreamPaths(source=source_dir, output=f"{work}/sessions_5m", checkpoint=f"{work}/_checkpoint", glob=glob)
     schema = _session_schema(spark, source_dir, glob)
-    progress = run_session_counts(spark, paths, schema, exact=exact)
-    return StreamRun(read_gold(spark, paths.output), paths, [appended_rows(progress)])
+    report = run_session_counts(spark, paths, schema, exact=exact)
+    return StreamRun(read_gold(spark, paths.output), paths, [report.appended])
 
 
 def _session_schema(spark: SparkSession, source_dir: str, glob: str | None):
@@ -159,7 +159,7 @@ def stream_restart(spark: SparkSession, source_dir: str, runs: int = 2, exact: b
     appended = list(first.appended)
     schema = _session_schema(spark, source_dir, first.paths.glob)
     for _ in range(runs - 1):
-        appended.append(appended_rows(run_session_counts(spark, first.paths, schema, exact=exact)))
+        appended.append(run_session_counts(spark, first.paths, schema, exact=exact).appended)
     return StreamRun(read_gold(spark, first.paths.output), first.paths, appended)
 
 
