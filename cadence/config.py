@@ -56,10 +56,25 @@ class AnalysisWindow:
     def contains_day(self, day: Column) -> Column:
         return (day >= self.first_lit()) & (day <= self.last_lit())
 
+    def contains_instant(self, ts: Column) -> Column:
+        """Whether an instant falls on a UTC day of the window; null stays null.
+
+        Written as |2m - (lo + hi)| <= hi - lo over epoch microseconds, which is the
+        same as lo <= m <= hi but refers to ``ts`` once, so an expensive expression
+        behind ``ts`` is evaluated once per row.
+        """
+        lo = _epoch_micros(self.first_day)
+        hi = _epoch_micros(self.last_day + dt.timedelta(days=1)) - 1
+        m = F.unix_micros(ts)
+        return F.abs(F.lit(2) * m - F.lit(lo + hi)) <= F.lit(hi - lo)
+
+
+def _epoch_micros(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days * 86_400_000_000
+
 
 def _midnight(day: dt.date) -> Column:
-    epoch_days = (day - dt.date(1970, 1, 1)).days
-    return F.timestamp_micros(F.lit(epoch_days * 86_400_000_000))
+    return F.timestamp_micros(F.lit(_epoch_micros(day)))
 
 
 DEFAULT_WINDOW = AnalysisWindow.of("2025-07-01", "2025-08-31")

@@ -28,11 +28,14 @@ TIME_COLUMN_CANDIDATES = (
 
 # ISO-8601 text: a date, an optional time with up to six fraction digits, and an
 # optional Z or +hh:mm / -hh:mm offset.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?$"
+ISO_BODY = r"\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?"
+ISO_PATTERN = rf"^{ISO_BODY}$"
 DIGITS_PATTERN = r"^[0-9]+$"
-# Parse format for validated ISO text once the separator is a space and an offset is present;
-# fractions of 1 to 6 digits are accepted.
-ISO_PARSE_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]XXX"
+# The same shapes with surrounding white space allowed, for raw (unstripped) text.
+PADDED_ISO_PATTERN = rf"^\s*{ISO_BODY}\s*$"
+PADDED_DIGITS_PATTERN = r"^\s*[0-9]+\s*$"
+OFFSET_AT_END = r"(?:Z|[+-]\d{2}:\d{2})\s*$"
+WHITESPACE = " \t\n\r\f\u000b"
 
 # Epoch magnitude tiers: below 1e11 seconds, below 1e14 milliseconds, below 1e17
 # microseconds, otherwise nanoseconds.
@@ -74,7 +77,7 @@ def require_time_column(df: DataFrame, explicit: str | None = None) -> str:
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def epoch_to_timestamp(n: Column) -> Column:
@@ -94,33 +97,46 @@ def epoch_to_timestamp(n: Column) -> Column:
 
 
 def digits_to_timestamp(text: Column) -> Column:
-    """All-digit text (already stripped) as an epoch; overflow beyond bigint gives null."""
+    """All-digit text as an epoch; overflow beyond bigint gives null.
+
+    The cast itself ignores surrounding white space.
+    """
     return epoch_to_timestamp(text.try_cast("bigint"))
 
 
+def _iso_cast(text: Column) -> Column:
+    """Validated ISO text to an instant with Spark's own timestamp cast.
+
+    The 'T' separator is unified to a blank, a bare date gets its midnight and a
+    missing offset is written as Z, so the wall time is read as UTC whatever the
+    session time zone.  The cast rejects impossible dates (and a 60th second),
+    giving null.
+    """
+    t = strip_whitespace(text)
+    has_time = F.substring(t, 11, 1).isin(" ", "T")
+    body = F.when(has_time, F.translate(t, "T", " ")).otherwise(
+        F.concat(F.substring(t, 1, 10), F.lit(" 00:00:00"), F.substring(t, 11, 6))
+    )
+    zoned = F.when(text.rlike(OFFSET_AT_END), body).otherwise(F.concat(body, F.lit("Z")))
+    return zoned.try_cast("timestamp")
+
+
 def iso_to_timestamp(text: Column) -> Column:
-    """Parse stripped ISO-8601 text as an instant.
+    """Parse ISO-8601 text (surrounding white space allowed) as an instant.
 
     Without an offset the wall time is UTC; with one it is converted to UTC.  A date
-    alone is its midnight.  Impossible dates and any other text give null.  The text
-    is validated by one pattern, the separator unified and a missing offset written
-    as Z, so one strict parse with optional sections handles every accepted form.
+    alone is its midnight.  Impossible dates and any other text give null.
     """
-    valid = text.rlike(ISO_PATTERN)
-    unified = F.translate(text, "T", " ")
-    has_offset = (F.substring(unified, -1, 1) == "Z") | (
-        (F.substring(unified, -3, 1) == ":") & F.substring(unified, -6, 1).isin("+", "-")
-    )
-    with_offset = F.when(has_offset, unified).otherwise(F.concat(unified, F.lit("Z")))
-    return F.when(valid, F.try_to_timestamp(with_offset, F.lit(ISO_PARSE_FORMAT)))
+    return F.when(text.rlike(PADDED_ISO_PATTERN), _iso_cast(text))
 
 
 def text_to_timestamp(raw: Column) -> Column:
-    """Mixed-format start text to an instant: digits are epochs, the rest ISO text."""
-    text = strip_whitespace(raw)
-    return F.when(text.rlike(DIGITS_PATTERN), digits_to_timestamp(text)).otherwise(
-        iso_to_timestamp(text)
-    )
+    """Mixed-format start text to an instant: digits are epochs, the rest ISO text.
+
+    Each branch is gated by one anchored pattern and then parsed by a cast, so the
+    raw text is scanned a fixed, small number of times per row.
+    """
+    return F.when(raw.rlike(PADDED_DIGITS_PATTERN), digits_to_timestamp(raw)).otherwise(iso_to_timestamp(raw))
 
 
 def to_instant(c: Column, data_type: T.DataType) -> Column:

@@ -48,7 +48,7 @@ def epoch_values(sessions: DataFrame) -> DataFrame:
 
 def in_window(df: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, ts: str = START_TS) -> DataFrame:
     """Rows whose instant falls on a UTC day of ``window``; null instants drop out."""
-    return df.where(window.contains_day(utc_date(F.col(ts))))
+    return df.where(window.contains_instant(F.col(ts)))
 
 
 def sessions_in_window(sessions: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
