@@ -179,15 +179,14 @@ def _first_days(
     days = in_window(normalize_sessions(sessions), window).select(
         "customer_id", "session_id", utc_date(F.col(START_TS)).alias("day")
     )
-    active_day = days.groupBy("customer_id").agg(F.min("day").alias("active_day"))
-    first_seen = (
-        days.where(F.col("session_id").isNotNull())
-        .groupBy("customer_id", "session_id")
-        .agg(F.min("day").alias("day"))
-    )
+    # One aggregate serves both firsts: the first day of each (customer, session) pair,
+    # null session ids included as a pair of their own.
+    first_seen = days.groupBy("customer_id", "session_id").agg(F.min("day").alias("day"))
+    active_day = first_seen.groupBy("customer_id").agg(F.min("day").alias("active_day"))
     running = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     engaged_day = (
-        first_seen.groupBy("customer_id", "day")
+        first_seen.where(F.col("session_id").isNotNull())
+        .groupBy("customer_id", "day")
         .agg(F.count(F.lit(1)).alias("new_sessions"))
         .withColumn("cumulative", F.sum("new_sessions").over(running))
         .where(F.col("cumulative") >= min_sessions)
@@ -339,9 +338,9 @@ def window_kpis(
     scope: str = "active",
 ) -> dict[str, DataFrame]:
     """kpi1, kpi2, kpi3 and the summary for one window, sharing the windowed sessions."""
-    windowed = sessions_in_window(sessions, window)
-    active = active_customers(windowed)
-    per_customer = sessions_per_customer(windowed)
+    per_customer = sessions_per_customer(sessions_in_window(sessions, window))
+    # Active customers are exactly the groups of the per-customer counts.
+    active = per_customer.select("customer_id")
     paid = paid_customers(subscription_flags(subscriptions, window))
     k1 = adoption_rate(active, customers)
     k2 = engaged_share(per_customer, min_sessions)

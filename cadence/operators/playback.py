@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, TOP_N, AnalysisWindow
-from cadence.functions.timestamps import strip_whitespace, utc_date
+from cadence.functions.timestamps import strip_whitespace
 
 CONFORMED_COLUMNS = (
     "source",

@@ -17,7 +17,6 @@ from cadence.functions.timestamps import (
     digits_to_timestamp,
     session_start_column,
     strip_whitespace,
-    utc_date,
 )
 
 START_TS = "session_start_ts"

@@ -36,11 +36,12 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, location: str
 def quarantine_sessions(spark: SparkSession, raw: DataFrame, location: str | None = None) -> DataFrame:
     """Split raw sessions into a validated table and a quarantine table with reasons.
 
-    The classification is computed once and materialised, then both tables are
-    written from it.  Returns the quarantine table as read back.
+    Each table is written by its own scan of the raw rows: two reads cost less than
+    materialising the whole classified table and reading it twice.  Returns the
+    quarantine table as read back.
     """
     location = location or new_work_dir(spark, "session_quarantine")
-    classified = materialize(curation.classify_sessions(raw))
+    classified = curation.classify_sessions(raw)
     publish(
         {
             "sessions_validated": classified.where(F.col("reason").isNull()).drop("reason"),
@@ -71,19 +72,20 @@ def publish_engagement_kpis(
 ) -> DataFrame:
     """Read every file under the inputs, compute kpi1-3 and the summary, publish them.
 
-    The windowed sessions feed all three KPIs; they are materialised once so the
-    raw scan and timestamp parsing run a single time.  Publishing overwrites, so a
-    rerun leaves the same tables.  Returns the published summary.
+    Publishing overwrites, so a rerun leaves the same tables.  Returns the
+    published summary.
     """
     location = location or new_work_dir(spark, "engagement_kpis")
     raw = read_table(spark, sessions_path, recursive=True)
     customers = read_table(spark, customers_path, recursive=True)
     subs = read_table(spark, subscriptions_path, recursive=True)
-    windowed = materialize(sessions.sessions_in_window(raw, window))
-    active = sessions.active_customers(windowed)
+    # Every KPI derives from the per-customer counts, one row per customer: they are
+    # materialised once, so sessions are scanned and parsed a single time.
+    per_customer = materialize(sessions.sessions_per_customer(sessions.sessions_in_window(raw, window)))
+    active = per_customer.select("customer_id")
     paid = subscriptions.paid_customers(subscriptions.subscription_flags(subs, window))
     k1 = kpis.adoption_rate(active, customers)
-    k2 = kpis.engaged_share(sessions.sessions_per_customer(windowed), min_sessions)
+    k2 = kpis.engaged_share(per_customer, min_sessions)
     k3 = kpis.paid_share(active, paid, "active")
     tables = {"kpi1": k1, "kpi2": k2, "kpi3": k3}
     paths = publish(tables, location)
@@ -107,7 +109,8 @@ def publish_daily_kpis(
     daily = kpis.daily_kpis(raw_sessions, customers, subs, window, min_sessions)
     path = f"{location}/daily_kpis"
     (
-        daily.write.mode("overwrite")
+        daily.repartition("day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)

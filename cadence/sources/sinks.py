@@ -56,17 +56,23 @@ def land_monthly(sessions: DataFrame, root: str, staging: str) -> None:
 
     Rows whose start cannot be parsed go under ``root/unparsed/``.  The rows are
     written once, partitioned by year and month into ``staging``; each partition
-    folder is then renamed into place, a metadata-only step per month.
+    folder is then renamed into place with the Hadoop file system, a metadata-only
+    step per month.
     """
     spark = sessions.sparkSession
     year, month = month_folder(F.col(START_TS))
     columns = sessions.columns
     keyed = normalize_sessions(sessions).select(
         *columns,
+        START_TS,
         F.coalesce(F.format_string("%04d", year), F.lit(UNPARSED_FOLDER)).alias("_y"),
         F.coalesce(F.format_string("%02d", month), F.lit("")).alias("_m"),
     )
-    keyed.write.mode("errorifexists").partitionBy("_y", "_m").parquet(staging)
+    # Range-partitioning by the start instant gives each task a contiguous stretch of
+    # time, so it writes one or two month folders instead of a small file in every
+    # month (and in the rare clock-reset and unparsed folders) it happens to touch.
+    ordered = keyed.repartitionByRange(F.col(START_TS)).drop(START_TS) if START_TS in keyed.columns else keyed
+    ordered.write.mode("errorifexists").partitionBy("_y", "_m").parquet(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_root = jvm.org.apache.hadoop.fs.Path(staging)
