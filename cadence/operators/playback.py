@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, TOP_N, AnalysisWindow
-from cadence.functions.timestamps import strip_whitespace
+from cadence.functions.timestamps import strip_whitespace, utc_date
 
 CONFORMED_COLUMNS = (
     "source",
@@ -146,3 +146,23 @@ def top_tracks(
         .join(names, "artist_id", "left")
         .select("rank", "track_id", "title", "artist_name", "plays")
     )
+
+
+def listening_by_source(conformed: DataFrame) -> DataFrame:
+    """Monthly playback volume per client generation, to follow the migration.
+
+    One row per UTC month of ``event_time`` and source ('current' or 'legacy'):
+    events, distinct non-null customers and milliseconds listened over positive
+    plays.  Events without a time are left out.
+    """
+    day = utc_date(F.col("event_time"))
+    ms = F.col("ms_played")
+    return (
+        conformed.where(F.col("event_time").isNotNull())
+        .groupBy(F.format_string("%04d-%02d", F.year(day), F.month(day)).alias("month"), "source")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.coalesce(F.sum(F.when(ms > 0, ms)), F.lit(0)).cast("bigint").alias("listened_ms"),
+        )
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, TOP_CUSTOMERS, AnalysisWindow
+from cadence.functions.metrics import percent
 from cadence.functions.timestamps import (
     DIGITS_PATTERN,
     digits_to_timestamp,
@@ -50,9 +51,14 @@ def in_window(df: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, ts: str =
     return df.where(window.contains_instant(F.col(ts)))
 
 
-def sessions_in_window(sessions: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Normalised sessions of the analysis window, repeated rows kept."""
-    return in_window(normalize_sessions(sessions), window).select("session_id", "customer_id", START_TS)
+def sessions_in_window(
+    sessions: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Normalised sessions of the analysis window, repeated rows kept.
+
+    ``extra`` names further session columns to carry along.
+    """
+    return in_window(normalize_sessions(sessions), window).select("session_id", "customer_id", START_TS, *extra)
 
 
 def active_customers(windowed: DataFrame) -> DataFrame:
@@ -116,3 +122,24 @@ def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
     The input holds at most k rows, so the single-partition window is bounded.
     """
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def device_kind(device: Column) -> Column:
+    """Client kind trimmed and lower-cased ('iOS ' and 'ios' are one kind); null stays null."""
+    return F.lower(F.trim(device))
+
+
+def device_share(windowed_with_device: DataFrame) -> DataFrame:
+    """Sessions and distinct active customers per client kind in the window.
+
+    ``session_share_pct`` is the kind's share of the window's session rows, rounded
+    half up to 2 decimals.  A null device is a kind of its own.
+    """
+    per_kind = windowed_with_device.groupBy(device_kind(F.col("device")).alias("device")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    total = windowed_with_device.agg(F.count(F.lit(1))).scalar()
+    return per_kind.select(
+        "device", "sessions", "customers", percent(F.col("sessions"), total).alias("session_share_pct")
+    )

@@ -538,8 +538,23 @@ UNION ALL SELECT 'sessions_5m', (SELECT count(*) FROM closed)
 UNION ALL SELECT 'sessions_alerts', CASE WHEN (SELECT count(*) FROM closed) > 0 THEN 1 ELSE 0 END"""
 
 
+DEVICE_SHARE_SQL = f"""WITH {NORMALIZED},
+win AS (SELECT * FROM norm
+        WHERE CAST(session_start_ts AS DATE) BETWEEN DATE '2025-07-01' AND DATE '2025-08-31')
+SELECT lower(trim(device)) AS device, count(*) AS sessions, count(DISTINCT customer_id) AS customers,
+       {pct('count(*)', '(SELECT count(*) FROM win)')} AS session_share_pct
+FROM win GROUP BY 1"""
+
+LISTENING_BY_SOURCE_SQL = f"""WITH {CONFORMED}
+SELECT strftime(event_time, '%Y-%m') AS month, source, count(*) AS events, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(ms_played) FILTER (WHERE ms_played > 0), 0) AS BIGINT) AS listened_ms
+FROM conformed WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+
 # Report name -> reference SQL.
 EXPECTED_SQL = {
+    "device_share": DEVICE_SHARE_SQL,
+    "listening_by_source": LISTENING_BY_SOURCE_SQL,
     "normalize_session_times": NORMALIZE_SESSION_TIMES_SQL,
     "epoch_to_timestamp": EPOCH_TO_TIMESTAMP_SQL,
     "earliest_sessions": EARLIEST_SESSIONS_SQL,

@@ -120,6 +120,10 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
     return sessions.top_customers(_per_customer(spark, root))
 
 
+def device_share(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.device_share(sessions.sessions_in_window(_sessions(spark, root), DEFAULT_WINDOW, ("device",)))
+
+
 def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
     return sessions.frequency_distribution(_per_customer(spark, root))
 
@@ -350,6 +354,10 @@ def listen_events_conform(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_conformed_events(spark, _conformed(spark, root))
 
 
+def listening_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return playback.listening_by_source(_conformed(spark, root))
+
+
 def customer_listening_time(spark: SparkSession, root: str) -> DataFrame:
     return playback.customer_listening_time(_conformed(spark, root))
 
