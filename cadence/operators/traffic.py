@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import BASELINE_WINDOWS, SPIKE_PERCENTILE, TOP_N, WINDOW_MINUTES
 from cadence.functions.metrics import idiv, rate_per_unit
-from cadence.functions.timestamps import utc_date
+from cadence.functions.timestamps import tumbling_window_start, utc_date
 from cadence.operators.sessions import START_TS, normalize_sessions
 
 COUNT_COLUMNS = ("window_start", "window_end", "sessions", "customers")
@@ -29,18 +29,21 @@ def window_counts(timed: DataFrame, exact: bool = True, minutes: int = WINDOW_MI
     """Rows and distinct non-null customers per window of rows carrying an instant ``ts``.
 
     ``exact=False`` estimates customers with HyperLogLog++ at 5% relative error,
-    keeping the per-window state a fixed size.
+    keeping the per-window state a fixed size.  Rows without an instant form one
+    null group, dropped after the aggregate by a test on an aggregated value: a
+    filter on the instant or on the grouping key would be pushed below the
+    projection and evaluate the instant's (parsing) expression a second time.
     """
     customers = (
         F.count_distinct("customer_id") if exact else F.approx_count_distinct("customer_id")
     ).alias("customers")
     return (
-        timed.where(F.col(ts).isNotNull())
-        .groupBy(window_of(F.col(ts), minutes).alias("w"))
-        .agg(F.count(F.lit(1)).alias("sessions"), customers)
+        timed.groupBy(tumbling_window_start(F.col(ts), minutes).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("sessions"), customers, F.count(F.col(ts)).alias("_timed"))
+        .where(F.col("_timed") > 0)
         .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
             "sessions",
             F.col("customers").cast("bigint").alias("customers"),
         )
@@ -126,27 +129,43 @@ def peak_windows(counts: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def daily_session_traffic(sessions: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Per UTC day: rows, distinct sessions, distinct customers and the busiest window."""
-    timed = normalize_sessions(sessions).where(F.col(START_TS).isNotNull())
-    day = utc_date(F.col(START_TS)).alias("day")
-    totals = timed.groupBy(day).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_distinct("session_id").alias("distinct_sessions"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    per_window = timed.groupBy(window_of(F.col(START_TS), minutes).alias("w")).agg(F.count(F.lit(1)).alias("n"))
-    peaks = per_window.groupBy(utc_date(F.col("w.start")).alias("day")).agg(
-        F.min_by(F.struct(F.col("w.start").alias("ws"), F.col("n")), F.struct(-F.col("n"), F.col("w.start"))).alias(
-            "peak"
+    """Per UTC day: rows, distinct sessions, distinct customers and the busiest window.
+
+    Both the day totals and the per-window counts are derived from one aggregate by
+    (window, session, customer), so the sessions are scanned and their starts parsed
+    once; the two branches share that aggregate's shuffle.  Rows without a start form
+    null groups that are dropped after aggregating (see :func:`window_counts`).
+    """
+    timed = normalize_sessions(sessions)
+    cells = timed.groupBy(
+        tumbling_window_start(F.col(START_TS), minutes).alias("ws"), "session_id", "customer_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.count(F.col(START_TS)).alias("timed"))
+    totals = (
+        cells.groupBy(utc_date(F.col("ws")).alias("day"))
+        .agg(
+            F.sum("n").alias("sessions"),
+            F.count_distinct("session_id").alias("distinct_sessions"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("timed").alias("_timed"),
         )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
+    )
+    per_window = (
+        cells.groupBy("ws")
+        .agg(F.sum("n").alias("n"), F.sum("timed").alias("_timed"))
+        .where(F.col("_timed") > 0)
+    )
+    peaks = per_window.groupBy(utc_date(F.col("ws")).alias("day")).agg(
+        F.min_by(F.struct("ws", "n"), F.struct(-F.col("n"), F.col("ws"))).alias("peak")
     )
     return totals.join(peaks, "day").select(
         "day",
-        "sessions",
+        F.col("sessions").cast("bigint").alias("sessions"),
         "distinct_sessions",
         "customers",
         F.col("peak.ws").alias("peak_window_start"),
-        F.col("peak.n").alias("peak_sessions"),
+        F.col("peak.n").cast("bigint").alias("peak_sessions"),
     )
 
 
