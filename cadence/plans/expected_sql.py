@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""Expected results as SQL (DuckDB dialect): what each report returns.
 
 Each constant is a self-contained query over the raw tables registered as views
 under their own names (``sessions``, ``customers``, ``subscriptions``,
@@ -551,7 +551,7 @@ SELECT strftime(event_time, '%Y-%m') AS month, source, count(*) AS events, count
 FROM conformed WHERE event_time IS NOT NULL GROUP BY 1, 2"""
 
 
-# Report name -> reference SQL.
+# Report name -> expected SQL.
 EXPECTED_SQL = {
     "device_share": DEVICE_SHARE_SQL,
     "listening_by_source": LISTENING_BY_SOURCE_SQL,

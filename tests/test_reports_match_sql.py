@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what that SQL states."""
+"""Every report with expected SQL returns exactly what that SQL states."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name,folder", CASES)
-def test_report_matches_reference_sql(spark, duck, name, folder):
+def test_report_matches_expected_sql(spark, duck, name, folder):
     df = getattr(queries, name)(spark, data_dir(folder))
     got = df.collect()
     con = duck(folder)
