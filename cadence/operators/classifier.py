@@ -40,14 +40,23 @@ def split_bucket(customer_id: Column, seed: int = SPLIT_SEED) -> Column:
 
 
 def train_test_split(
-    labelled: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SPLIT_SEED
+    labelled: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SPLIT_SEED, method: str = "hash"
 ) -> DataFrame:
-    """Add ``split`` ('train' or 'test') by a hash of the customer key; null ids train."""
-    bucket = split_bucket(F.col("customer_id"), seed)
-    split = F.when(F.col("customer_id").isNull() | (bucket < train_percent), F.lit("train")).otherwise(
-        F.lit("test")
-    )
-    return labelled.withColumn("split", split)
+    """Add ``split`` ('train' or 'test').
+
+    ``method="hash"`` (the default) decides by an MD5 hash of the customer key, so
+    the split depends only on the key; null ids train.  ``method="random"`` draws a
+    seeded uniform number per row instead, as a random split does; its assignment
+    can change when the input is partitioned differently.
+    """
+    if method == "hash":
+        bucket = split_bucket(F.col("customer_id"), seed)
+        train = F.col("customer_id").isNull() | (bucket < train_percent)
+    elif method == "random":
+        train = F.rand(seed) * 100 < train_percent
+    else:
+        raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
+    return labelled.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test")))
 
 
 def training_rows(split: DataFrame) -> DataFrame:

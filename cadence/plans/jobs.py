@@ -135,13 +135,18 @@ def stream_session_counts(
     exact: bool = False,
     glob: str | None = SESSIONS_GLOB,
     paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamRun:
-    """Run the 5-minute stream over the session files available now and read its output."""
+    """Run the 5-minute stream over the session files available now and read its output.
+
+    ``max_files_per_trigger`` bounds the input of each micro-batch, so a large
+    backlog is processed in steps of predictable size.
+    """
     if paths is None:
         work = new_work_dir(spark, "sessions_5m")
         paths = StreamPaths(source=source_dir, output=f"{work}/sessions_5m", checkpoint=f"{work}/_checkpoint", glob=glob)
     schema = _session_schema(spark, source_dir, glob)
-    report = run_session_counts(spark, paths, schema, exact=exact)
+    report = run_session_counts(spark, paths, schema, exact=exact, max_files_per_trigger=max_files_per_trigger)
     return StreamRun(read_gold(spark, paths.output), paths, [report.appended])
 
 

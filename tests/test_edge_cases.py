@@ -281,3 +281,13 @@ def test_scores_divide_by_test_maximum(spark):
     model = spark.createDataFrame([(80.0,)], "threshold double")
     rows = classifier.scored_customers(test, model).collect()
     assert [r.probability_like for r in rows] == [0.0, 0.0]
+
+
+def test_random_split_option(spark):
+    labelled = _labelled(spark, list(range(2000)))
+    rows = classifier.train_test_split(labelled, method="random").groupBy("split").count().collect()
+    counts = {r.split: r["count"] for r in rows}
+    assert set(counts) == {"train", "test"}
+    assert 0.75 < counts["train"] / 2000 < 0.85
+    with pytest.raises(ValueError):
+        classifier.train_test_split(labelled, method="other")

@@ -83,3 +83,24 @@ def test_exact_and_approximate_streams_agree_on_small_windows(spark):
         .count()
     )
     assert sum(s for s, _ in outs[True].values()) == batch
+
+
+def test_bounded_micro_batches_give_the_same_windows(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "in")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for hour in range(10, 14):
+        rows = [
+            (hour * 100 + i, i % 4, f"2025-08-01 {hour}:{i:02d}:00", "ios", 1, dt.datetime(2025, 8, 1, hour, 59))
+            for i in range(0, 60, 3)
+        ]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    outs = []
+    for limit in (None, 1):
+        paths = StreamPaths(src, os.path.join(work, f"out{limit}"), os.path.join(work, f"chk{limit}"))
+        report = run_session_counts(spark, paths, schema, exact=True, max_files_per_trigger=limit)
+        outs.append((len(report.progress), sorted(spark.read.parquet(paths.output).collect())))
+    (batches_all, rows_all), (batches_one, rows_one) = outs
+    assert batches_one > batches_all
+    # Files arrive in event-time order, so nothing is late and both runs close the same windows.
+    assert rows_one == rows_all
