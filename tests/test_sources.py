@@ -44,3 +44,26 @@ def test_manifest_rows_sum_to_table(spark):
     manifest = validation.source_manifest(df).collect()
     assert sum(r.rows for r in manifest) == df.count()
     assert all(r.file.endswith(".parquet") for r in manifest)
+
+
+def test_read_conformed_tolerates_type_and_name_drift(spark):
+    from pyspark.sql import types as T
+
+    from cadence.sources.tables import read_conformed
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old, new = os.path.join(work, "old"), os.path.join(work, "new")
+    spark.createDataFrame([("7", "12.5", "x"), ("oops", None, "y")], "user_id string, value string, extra string").write.parquet(old)
+    spark.createDataFrame([(8, 3.0)], "customer_id bigint, value double").write.parquet(new)
+    schema = T.StructType(
+        [
+            T.StructField("customer_id", T.LongType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("missing", T.StringType()),
+        ]
+    )
+    df = read_conformed(spark, [old, new], schema, renames={"user_id": "customer_id"}, source_column="path")
+    rows = sorted((r.customer_id, r.value, r.missing, r.path.endswith("new")) for r in df.collect() if r.customer_id)
+    assert df.columns == ["customer_id", "value", "missing", "path"]
+    assert rows == [(7, 12.5, None, False), (8, 3.0, None, True)]
+    assert df.count() == 3
