@@ -67,8 +67,13 @@ def test_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "test")
 
 
-def candidate_thresholds(train: DataFrame, accuracy: int = 100) -> DataFrame:
-    """Approximate 5%..95% quantiles of the training counts (1/accuracy rank error)."""
+def candidate_thresholds(train: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate 5%..95% quantiles of the training counts, within 1% of n in rank.
+
+    Spark's quantile sketch can exceed its nominal error of 1/accuracy by a fraction
+    of a rank on small inputs, so the 1% bound is met with a sketch of 0.1%
+    relative error; its size still does not grow with the number of rows.
+    """
     quantiles = F.percentile_approx(F.col("sessions_in_window"), QUANTILE_PROBS, accuracy)
     return (
         train.agg(quantiles.alias("q"))
