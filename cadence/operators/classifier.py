@@ -5,7 +5,7 @@ the label is whether that count reaches the engagement cut-off, so a threshold
 model can reproduce the label exactly: the classifier rediscovers the cut-off.
 :func:`forward_labels` gives the predictive variant, labelling by the next month.
 
-Model selection never loops over candidates on the driver.  Training rows are
+Model selection never loops over candidates on the Spark driver.  Training rows are
 reduced to a histogram of (count, label); exact quantiles and every candidate's
 confusion cells come from running sums over that histogram, whose size is the
 number of distinct session counts, independent of the number of customers.

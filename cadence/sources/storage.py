@@ -1,7 +1,7 @@
 """Where jobs keep their working data: stream checkpoints, staged and gold tables.
 
 Work data lives under the shared folder the cluster names in
-``spark.checkpoint.dir``, so every executor and a restarted driver see the same
+``spark.checkpoint.dir``, so every executor and a restarted Spark driver see the same
 files.  When the setting is absent (a bare local session), the folder is placed
 under the session's warehouse directory and the setting is filled in for it.
 """
