@@ -285,9 +285,12 @@ def monthly_kpis(
     span = AnalysisWindow(min(w.first_day for w in windows), max(w.last_day for w in windows))
     day = utc_date(F.col(START_TS))
     month_key = F.format_string("%04d-%02d", F.year(day), F.month(day))
+    # Months of the span outside ``months`` (when they are not contiguous) fall away in
+    # the join with the month list below; filtering on the derived month here would be
+    # pushed below the projection and parse every start once more.
     windowed = in_window(normalize_sessions(sessions), span).select(
         "customer_id", "session_id", month_key.alias("month")
-    ).where(F.col("month").isin(*months))
+    )
     per_customer = windowed.groupBy("month", "customer_id").agg(
         F.count_distinct("session_id").alias("sessions_in_window")
     )

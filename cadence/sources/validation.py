@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 # Columns the KPI jobs need, per input table.
@@ -28,12 +29,12 @@ PROFILE_SCHEMA = "table string, column string, type string, present boolean, nul
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet input, or ``None`` when it cannot be resolved."""
+    """Read a Parquet input, or ``None`` when it cannot be resolved or its footers read."""
     try:
         df = spark.read.parquet(path)
         df.schema  # resolve footers now, so a broken input is reported here
         return df
-    except AnalysisException:
+    except (AnalysisException, Py4JJavaError):
         return None
 
 
