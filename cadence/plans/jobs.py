@@ -290,23 +290,39 @@ class UpsertResult:
 
 
 def upsert_sessions(
-    spark: SparkSession, batches: Sequence[DataFrame], location: str | None = None
+    spark: SparkSession,
+    batches: Sequence[DataFrame],
+    location: str | None = None,
+    buckets: int = 64,
+    database: str = "default",
 ) -> UpsertResult:
     """Merge each incoming batch into the curated sessions table keyed by session_id.
 
-    Each merge writes a new version of the table and the next merge reads it, so a
-    stored row changes only when a later-ingested delivery arrives; merging the
-    same rows again reproduces the same table.
+    Each merge writes a new version of the table, bucketed and sorted by
+    ``session_id`` into ``buckets`` files per version and registered in the catalog,
+    and the next merge reads it: the join on ``session_id`` then reuses the stored
+    bucketing and shuffles only the batch.  A stored row changes only when a
+    later-ingested delivery arrives; merging the same rows again reproduces the
+    same table.  ``buckets`` should be at least the session's shuffle partitions.
     """
     location = location or new_work_dir(spark, "sessions_curated")
+    run = location.rstrip("/").split("/")[-1].replace("-", "_")
     current: DataFrame | None = None
     skipped = []
+    path = location
     for i, batch in enumerate(batches):
         skipped.append(int(curation.skipped_for_null_id(batch).first()["skipped_rows"]))
-        merged = curation.merge_sessions(current, batch)
+        merged = curation.merge_sessions(current, batch, partitions=buckets)
         path = f"{location}/v{i:05d}"
-        merged.write.mode("errorifexists").parquet(path)
-        current = read_gold(spark, path)
+        table = f"{database}.sessions_curated_{run}_v{i:05d}"
+        (
+            merged.write.mode("errorifexists")
+            .bucketBy(buckets, "session_id")
+            .sortBy("session_id")
+            .option("path", path)
+            .saveAsTable(table)
+        )
+        current = spark.table(table)
     if current is None:
         raise ValueError("no batches to merge")
     return UpsertResult(current, path, skipped)

@@ -82,3 +82,19 @@ def test_gold_publish_twice_is_not_doubled(spark):
     assert counts["kpi_summary"] == 3
     assert counts["sessions_alerts"] in (0, 1)
     assert counts["sessions_5m"] > 0
+
+
+def test_merge_shuffles_only_the_batch(spark):
+    from cadence.operators import curation
+
+    raw = TableSource(data_dir("sf0.01")).read(spark, "sessions")
+    first = jobs.upsert_sessions(spark, [raw.where(F.col("ingested_at") < "2025-08-01")], location=os.path.join(_fresh(), "m"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        merged = curation.merge_sessions(first.table, raw.where(F.col("ingested_at") >= "2025-08-01"), partitions=64)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("Exchange") == 1
+    assert "sessions_curated" in plan
