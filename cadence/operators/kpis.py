@@ -184,10 +184,11 @@ def _first_days(
     first_seen = days.groupBy("customer_id", "session_id").agg(F.min("day").alias("day"))
     active_day = first_seen.groupBy("customer_id").agg(F.min("day").alias("active_day"))
     running = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # count(session_id) skips the null-session pair; a filter here would be pushed
+    # below the shared aggregate and split it into a second scan of the sessions.
     engaged_day = (
-        first_seen.where(F.col("session_id").isNotNull())
-        .groupBy("customer_id", "day")
-        .agg(F.count(F.lit(1)).alias("new_sessions"))
+        first_seen.groupBy("customer_id", "day")
+        .agg(F.count("session_id").alias("new_sessions"))
         .withColumn("cumulative", F.sum("new_sessions").over(running))
         .where(F.col("cumulative") >= min_sessions)
         .groupBy("customer_id")
@@ -231,16 +232,23 @@ def daily_kpis(
 ) -> DataFrame:
     """For each day d of ``window``, the three KPIs over the window start through d."""
     firsts = _first_days(sessions, subscriptions, window, min_sessions)
+    # Each customer contributes up to three (day, kind) events in one pass over its row.
+    firsts_as_events = F.explode(
+        F.array(
+            *(
+                F.struct(F.col(column).alias("day"), F.lit(kind).alias("kind"))
+                for column, kind in (("active_day", "active"), ("engaged_day", "engaged"), ("paid_active_day", "paid"))
+            )
+        )
+    )
     events = (
-        firsts.select(F.col("active_day").alias("day"), F.lit("active").alias("kind"))
-        .unionByName(firsts.select(F.col("engaged_day").alias("day"), F.lit("engaged").alias("kind")))
-        .unionByName(firsts.select(F.col("paid_active_day").alias("day"), F.lit("paid").alias("kind")))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
+        firsts.select(firsts_as_events.alias("e"))
+        .where(F.col("e.day").isNotNull())
+        .groupBy(F.col("e.day").alias("day"))
         .agg(
-            F.count_if(F.col("kind") == "active").alias("new_active"),
-            F.count_if(F.col("kind") == "engaged").alias("new_engaged"),
-            F.count_if(F.col("kind") == "paid").alias("new_paid"),
+            F.count_if(F.col("e.kind") == "active").alias("new_active"),
+            F.count_if(F.col("e.kind") == "engaged").alias("new_engaged"),
+            F.count_if(F.col("e.kind") == "paid").alias("new_paid"),
         )
     )
     spine = customers.sparkSession.range(1).select(
