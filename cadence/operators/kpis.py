@@ -310,13 +310,14 @@ def monthly_kpis(
     )
     subs = normalize_subscriptions(subscriptions)
     start, end = F.col("sub_start_ts"), F.col("sub_end_ts")
-    qualifying = subs.where(
-        start.isNotNull() & is_paid(F.col("subscription_type"), F.col("amount_paid")) & is_live(F.col("status"))
-    ).select(
-        "customer_id",
-        F.explode(
-            F.filter(month_bounds, lambda b: (start <= b["e"]) & (F.coalesce(end, b["e"]) >= b["s"]))
-        ).alias("b"),
+    # Each paid, live plan is paired with the fixed list of months (a generator, not a
+    # join) and kept for the months it overlaps.
+    qualifying = (
+        subs.where(
+            start.isNotNull() & is_paid(F.col("subscription_type"), F.col("amount_paid")) & is_live(F.col("status"))
+        )
+        .select("customer_id", "sub_start_ts", "sub_end_ts", F.explode(month_bounds).alias("b"))
+        .where((start <= F.col("b.e")) & (F.coalesce(end, F.col("b.e")) >= F.col("b.s")))
     )
     paid = qualifying.select(F.col("b.month").alias("month"), "customer_id").distinct()
     flagged = per_customer.join(

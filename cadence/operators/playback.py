@@ -139,6 +139,7 @@ def top_tracks(
     )
     order = [F.col("plays").desc(), F.col("track_id").asc()]
     top = plays.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    # Track ids are unique in the catalog, so the broadcast side holds at most n rows.
     catalog = tracks.select("track_id", "title", "artist_id")
     names = artists.select("artist_id", F.col("name").alias("artist_name"))
     return (
