@@ -56,6 +56,15 @@ class AnalysisWindow:
     def contains_day(self, day: Column) -> Column:
         return (day >= self.first_lit()) & (day <= self.last_lit())
 
+    def contains_stored_instant(self, ts: Column) -> Column:
+        """Whether a stored timestamp column falls on a UTC day of the window.
+
+        Plain comparisons with constant instants, which Parquet scans can use to skip
+        row groups when ``ts`` is a column of the file.
+        """
+        end = _midnight(self.last_day + dt.timedelta(days=1))
+        return (ts >= self.start_instant()) & (ts < end)
+
     def contains_instant(self, ts: Column) -> Column:
         """Whether an instant falls on a UTC day of the window; null stays null.
 

@@ -102,7 +102,7 @@ def conformed_events(events: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def events_in_window(conformed: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    return conformed.where(window.contains_instant(F.col("event_time")))
+    return conformed.where(window.contains_stored_instant(F.col("event_time")))
 
 
 def customer_listening_time(conformed: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:

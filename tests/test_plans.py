@@ -73,3 +73,18 @@ def test_window_filter_parses_once(spark):
     total = df._jdf.queryExecution().optimizedPlan().toString().count("start_timestamp#")
     # One parse in the filter and one in the projection, plus the scan's attribute list.
     assert total <= 2 * per_parse + 2
+
+
+def test_stored_columns_filters_reach_the_scan(spark):
+    from cadence.config import DEFAULT_WINDOW
+    from cadence.operators import playback
+    from cadence.sources.tables import TableSource
+
+    text = plan_text(queries.weekday_traffic(spark, data_dir("sf0.01")))
+    assert "PushedFilters: [IsNotNull(calendar_date), GreaterThanOrEqual(calendar_date" in text
+    src = TableSource(data_dir("sf0.01"))
+    scan = playback.events_in_window(
+        playback.conformed_scan(src.read(spark, "listen_events"), src.read(spark, "listen_events_legacy")),
+        DEFAULT_WINDOW,
+    )
+    assert "GreaterThanOrEqual(event_time" in plan_text(scan)
