@@ -22,8 +22,9 @@ HEAVY = {
 # Heavy jobs also checked on the odd table set.
 ODD_HEAVY = {"stream_session_counts_exact", "sessions_monthly_layout"}
 
-CASES = [(name, "sf0.01") for name in sorted(EXPECTED_SQL) if hasattr(queries, name)] + [(name, "odd") for name in sorted(HEAVY) if name in EXPECTED_SQL and hasattr(queries, name) and name in ODD_HEAVY] + [
-    (name, "odd") for name in sorted(EXPECTED_SQL) if hasattr(queries, name) and name not in HEAVY
+REPORTS = sorted(name for name in EXPECTED_SQL if hasattr(queries, name))
+CASES = [(name, "sf0.01") for name in REPORTS] + [
+    (name, "odd") for name in REPORTS if name not in HEAVY or name in ODD_HEAVY
 ]
 
 
