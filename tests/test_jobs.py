@@ -98,3 +98,15 @@ def test_merge_shuffles_only_the_batch(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert plan.count("Exchange") == 1
     assert "sessions_curated" in plan
+
+
+def test_publish_registers_catalog_tables(spark):
+    from cadence.sources.sinks import publish
+
+    location = os.path.join(_fresh(), "catalog")
+    one = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    two = spark.createDataFrame([(2, "b"), (3, "c")], "k bigint, v string")
+    publish({"gold_probe": one}, location, database="default")
+    assert spark.table("default.gold_probe").count() == 1
+    publish({"gold_probe": two}, location, database="default")
+    assert sorted(r.k for r in spark.table("default.gold_probe").collect()) == [2, 3]
