@@ -360,6 +360,54 @@ def window_kpis(
     return {"kpi1": k1, "kpi2": k2, "kpi3": k3, "kpi_summary": kpi_summary(k1, k2, k3, min_sessions)}
 
 
+def _month_text(ts: Column) -> Column:
+    """UTC month of an instant as 'yyyy-MM'; null stays null."""
+    day = utc_date(ts)
+    return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
+
+
+def cohort_retention(
+    customers: DataFrame, sessions: DataFrame, months: Sequence[str] = SESSION_MONTHS
+) -> DataFrame:
+    """Share of each signup-month cohort active in each later month of the span.
+
+    A customer's cohort is the UTC month of its earliest ``signup_ts`` (null when it
+    has none, a cohort of its own).  For every cohort and every month in ``months``
+    from the cohort's month on (every month for the null cohort): the cohort's
+    customers, those with a session that month, and the percentage.  Sessions of ids
+    unknown to customers are not counted.
+    """
+    spark = customers.sparkSession
+    cohorts = customers.groupBy("customer_id").agg(_month_text(F.min("signup_ts")).alias("cohort"))
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    month_list = spark.range(1).select(F.explode(F.array(*(F.lit(m) for m in months))).alias("month"))
+    visits = (
+        normalize_sessions(sessions)
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", _month_text(F.col(START_TS)).alias("month"))
+        .distinct()
+        .join(month_list, "month", "left_semi")
+    )
+    active = visits.join(cohorts, "customer_id").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    grid = sizes.select("cohort", "cohort_customers", F.explode(F.array(*(F.lit(m) for m in months))).alias("month"))
+    grid = grid.where(F.col("cohort").isNull() | (F.col("month") >= F.col("cohort")))
+    joined = grid.join(
+        active.withColumnRenamed("cohort", "a_cohort").withColumnRenamed("month", "a_month"),
+        grid["cohort"].eqNullSafe(F.col("a_cohort")) & (grid["month"] == F.col("a_month")),
+        "left",
+    )
+    count = F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "cohort",
+        "month",
+        "cohort_customers",
+        count.alias("active_customers"),
+        percent(count, F.col("cohort_customers")).alias("retention_pct"),
+    )
+
+
 __all__ = [
     "adoption_rate",
     "engaged_share",

@@ -220,6 +220,11 @@ def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpis.monthly_kpis(_sessions(spark, root), _customers(spark, root), _subscriptions(spark, root))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each signup-month cohort with a session in each later month of the span."""
+    return kpis.cohort_retention(_customers(spark, root), _sessions(spark, root))
+
+
 def daily_kpi_publish(spark: SparkSession, root: str) -> DataFrame:
     """The three KPIs from the window start through each day, as written to the daily KPI table."""
     return jobs.publish_daily_kpis(

@@ -65,8 +65,8 @@ def land_monthly(sessions: DataFrame, root: str, staging: str) -> None:
     keyed = normalize_sessions(sessions).select(
         *columns,
         START_TS,
-        F.coalesce(F.format_string("%04d", year), F.lit(UNPARSED_FOLDER)).alias("_y"),
-        F.coalesce(F.format_string("%02d", month), F.lit("")).alias("_m"),
+        F.when(year.isNotNull(), F.format_string("%04d", year)).otherwise(F.lit(UNPARSED_FOLDER)).alias("_y"),
+        F.when(month.isNotNull(), F.format_string("%02d", month)).otherwise(F.lit("")).alias("_m"),
     )
     # Range-partitioning by the start instant gives each task a contiguous stretch of
     # time, so it writes one or two month folders instead of a small file in every

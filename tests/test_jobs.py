@@ -69,6 +69,9 @@ def test_monthly_landing_keeps_every_row_once(spark):
     assert sum(r.rows for r in folders) == raw.count()
     assert any(r.year is None and r.month is None for r in folders)
     assert {(r.year, r.month) for r in folders if r.year} >= {(2025, 7), (2025, 8)}
+    unparsed = spark.read.parquet(os.path.join(landing.root, "unparsed"))
+    assert unparsed.count() == [r.rows for r in folders if r.year is None][0]
+    assert not os.path.exists(os.path.join(landing.root, "null"))
     back = read_recursive(spark, landing.root)
     assert back.columns == list(SESSION_COLUMNS)
     assert _same(back, raw)
