@@ -291,3 +291,27 @@ def test_random_split_option(spark):
     assert 0.75 < counts["train"] / 2000 < 0.85
     with pytest.raises(ValueError):
         classifier.train_test_split(labelled, method="other")
+
+
+@pytest.mark.parametrize(
+    "sql_type,value",
+    [
+        ("bigint", "CAST(1751328000 AS BIGINT)"),
+        ("date", "DATE '2025-07-01'"),
+        ("timestamp", "TIMESTAMP '2025-07-01 00:00:00 UTC'"),
+        ("timestamp_ntz", "TIMESTAMP_NTZ '2025-07-01 00:00:00'"),
+        ("string", "'2025-07-01 00:00:00'"),
+    ],
+)
+@pytest.mark.parametrize(
+    "name", ["session_start", "start_time", "started_at", "session_ts", "ts", "timestamp", "start_timestamp"]
+)
+def test_start_column_of_any_type_and_name(spark, sql_type, value, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql(f"SELECT 1 AS session_id, 7 AS customer_id, {value} AS `{name}`")
+        got = sessions.normalize_sessions(df).select(F.unix_micros("session_start_ts")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == 1751328000 * 1_000_000
