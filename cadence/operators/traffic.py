@@ -159,7 +159,11 @@ def daily_session_traffic(sessions: DataFrame, minutes: int = WINDOW_MINUTES) ->
     peaks = per_window.groupBy(utc_date(F.col("ws")).alias("day")).agg(
         F.min_by(F.struct("ws", "n"), F.struct(-F.col("n"), F.col("ws"))).alias("peak")
     )
-    return totals.join(peaks, "day").select(
+    # A null-safe key keeps Catalyst from inferring "day IS NOT NULL" and pushing it
+    # down to the scan, where it would parse every start once more; null days are
+    # already gone.
+    peaks = peaks.withColumnRenamed("day", "peak_day")
+    return totals.join(peaks, totals["day"].eqNullSafe(peaks["peak_day"])).select(
         "day",
         F.col("sessions").cast("bigint").alias("sessions"),
         "distinct_sessions",
@@ -177,8 +181,10 @@ def weekday_traffic(windowed: DataFrame, dates: DataFrame, first_day, last_day)
     calendar = dates.where(
         (F.col("calendar_date") >= F.lit(first_day)) & (F.col("calendar_date") <= F.lit(last_day))
     ).select("calendar_date", "day_of_week", "day_name")
+    # Null-safe for the same reason as in daily_session_traffic.
+    per_day = per_day.withColumnRenamed("calendar_date", "session_day")
     return (
-        calendar.join(per_day, "calendar_date", "left")
+        calendar.join(per_day, calendar["calendar_date"].eqNullSafe(per_day["session_day"]), "left")
         .groupBy("day_of_week", "day_name")
         .agg(
             F.count(F.lit(1)).cast("int").alias("days"),
