@@ -331,7 +331,9 @@ def monthly_kpis(
         F.count_if(F.col("paid_month").isNotNull()).alias("paid"),
     )
     spine = customers.sparkSession.range(1).select(F.explode(F.array(*(F.lit(m) for m in months))).alias("month"))
-    joined = spine.join(counts, "month", "left").select(
+    # Null-safe, so no "month IS NOT NULL" is inferred and pushed down to re-parse starts.
+    counts = counts.withColumnRenamed("month", "counted_month")
+    joined = spine.join(counts, spine["month"].eqNullSafe(counts["counted_month"]), "left").select(
         "month",
         *(F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in ("active", "engaged", "paid")),
         distinct_customer_count(customers).alias("all_customers"),
@@ -386,8 +388,10 @@ def cohort_retention(
         .where(F.col("customer_id").isNotNull())
         .select("customer_id", _month_text(F.col(START_TS)).alias("month"))
         .distinct()
-        .join(month_list, "month", "left_semi")
     )
+    # Null-safe semi join: an inferred "month IS NOT NULL" would be pushed down to the
+    # scan and parse every start once more.
+    visits = visits.join(month_list, visits["month"].eqNullSafe(month_list["month"]), "left_semi")
     active = visits.join(cohorts, "customer_id").groupBy("cohort", "month").agg(
         F.count(F.lit(1)).alias("active_customers")
     )
