@@ -139,7 +139,8 @@ def device_share(windowed_with_device: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    total = windowed_with_device.agg(F.count(F.lit(1))).scalar()
+    # The denominator sums the per-kind counts, so the sessions are read and parsed once.
+    total = per_kind.agg(F.sum("sessions")).scalar()
     return per_kind.select(
         "device", "sessions", "customers", percent(F.col("sessions"), total).alias("session_share_pct")
     )
