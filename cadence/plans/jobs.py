@@ -287,13 +287,14 @@ class UpsertResult:
     table: DataFrame
     path: str
     skipped: list[int]
+    buckets: int
 
 
 def upsert_sessions(
     spark: SparkSession,
     batches: Sequence[DataFrame],
     location: str | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
     database: str = "default",
 ) -> UpsertResult:
     """Merge each incoming batch into the curated sessions table keyed by session_id.
@@ -303,8 +304,12 @@ def upsert_sessions(
     and the next merge reads it: the join on ``session_id`` then reuses the stored
     bucketing and shuffles only the batch.  A stored row changes only when a
     later-ingested delivery arrives; merging the same rows again reproduces the
-    same table.  ``buckets`` should be at least the session's shuffle partitions.
+    same table.  ``buckets`` defaults to the session's shuffle partitions, so bucket
+    files grow with the partitioning chosen for the data; keep it fixed for the life
+    of a table.
     """
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     location = location or new_work_dir(spark, "sessions_curated")
     run = location.rstrip("/").split("/")[-1].replace("-", "_")
     current: DataFrame | None = None
@@ -325,7 +330,7 @@ def upsert_sessions(
         current = spark.table(table)
     if current is None:
         raise ValueError("no batches to merge")
-    return UpsertResult(current, path, skipped)
+    return UpsertResult(current, path, skipped, buckets)
 
 
 @dataclass

@@ -95,7 +95,9 @@ def test_merge_shuffles_only_the_batch(spark):
     before = spark.conf.get("spark.sql.adaptive.enabled")
     try:
         spark.conf.set("spark.sql.adaptive.enabled", "false")
-        merged = curation.merge_sessions(first.table, raw.where(F.col("ingested_at") >= "2025-08-01"), partitions=64)
+        merged = curation.merge_sessions(
+            first.table, raw.where(F.col("ingested_at") >= "2025-08-01"), partitions=first.buckets
+        )
         plan = merged._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
