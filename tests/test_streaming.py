@@ -104,3 +104,44 @@ def test_bounded_micro_batches_give_the_same_windows(spark):
     assert batches_one > batches_all
     # Files arrive in event-time order, so nothing is late and both runs close the same windows.
     assert rows_one == rows_all
+
+
+def test_late_row_model_matches_brute_force(spark):
+    from collections import Counter
+
+    from cadence.operators.sessions import normalize_sessions
+    from cadence.sources.tables import TableSource
+
+    from .conftest import data_dir
+
+    raw = TableSource(data_dir("odd")).read(spark, "sessions")
+    rows = (
+        normalize_sessions(raw)
+        .select(
+            "session_id",
+            "ingested_at",
+            F.unix_micros("session_start_ts").alias("t"),
+            F.unix_micros("ingested_at").alias("landed"),
+        )
+        .collect()
+    )
+    minute, window, delay = 60_000_000, 300_000_000, 3_600_000_000
+    batch_max = {}
+    for r in rows:
+        if r.t is not None:
+            b = r.landed // minute
+            batch_max[b] = max(batch_max.get(b, r.t), r.t)
+    watermark, running = {}, None
+    for b in sorted(batch_max):
+        watermark[b] = None if running is None else running - delay
+        running = batch_max[b] if running is None else max(running, batch_max[b])
+    expected = Counter(
+        (r.session_id, r.ingested_at)
+        for r in rows
+        if r.t is not None
+        and watermark[r.landed // minute] is not None
+        and (r.t - r.t % window) + window <= watermark[r.landed // minute]
+    )
+    got = Counter((r.session_id, r.ingested_at) for r in stream_late_rows(raw, trigger_minutes=1).collect())
+    assert got == expected
+    assert sum(expected.values()) > 0
