@@ -88,6 +88,7 @@ def _search_pairs(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         return search(np.stack(left.vector), left.id.to_numpy(), np.stack(right.vector), right.id.to_numpy(), left.floor.to_numpy(), k)
 
     key = ("size", "shard", "block")
+    vectors = vectors.select(*[F.col(c).alias(c) for c in vectors.columns])  # both sides stem from one table
     return queries.groupBy(*key).cogroup(vectors.groupBy(*key)).applyInPandas(run, FOUND)
 
 
