@@ -30,9 +30,13 @@ def load_ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 
 class Memo(dict):
-    """``make(key)`` by key, kept for at most ``limit`` keys; it starts afresh when full."""
+    """``make(key)`` by key, kept for at most ``limit`` keys; it starts afresh when full.
 
-    def __init__(self, make: Callable, limit: int):
+    A Python worker may run several operators in turn and keep a memo for each, so one memo with
+    short keys should stay within a few tens of megabytes.
+    """
+
+    def __init__(self, make: Callable, limit: int = 150_000):
         super().__init__()
         self._make, self._limit = make, limit
 
@@ -50,8 +54,8 @@ class TextEncoder:
     text may be cut there and each stretch, usually a word with its punctuation, looked up.
     """
 
-    def __init__(self, encode_stretch: Callable[[str], bytes], limit: int = 400_000):
-        self._ids = Memo(encode_stretch, limit)
+    def __init__(self, encode_stretch: Callable[[str], bytes]):
+        self._ids = Memo(encode_stretch)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
@@ -83,11 +87,11 @@ class PrefixTable:
     and an edit touches only the entries near it.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pair_limit: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._valid = Memo(self._check, pair_limit)
+        self._valid = Memo(self._check)
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the neighbours of lowest rank, leftmost first, until none can be joined."""
@@ -144,5 +148,5 @@ def prefix_encoder(vocabulary: bytes) -> tuple[TextEncoder, PrefixTable]:
     """Encoder that fills a prefix table for every distinct match of the split pattern."""
     table = PrefixTable(load_ranks(vocabulary))
     split = regex.compile(PATTERN)
-    matches = Memo(lambda match: np.array(table.encode(match.encode("utf-8", "surrogatepass")), "<u4").tobytes(), 400_000)
+    matches = Memo(lambda match: np.array(table.encode(match.encode("utf-8", "surrogatepass")), "<u4").tobytes())
     return TextEncoder(lambda stretch: b"".join([matches[m] for m in split.findall(stretch)])), table

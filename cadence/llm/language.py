@@ -25,7 +25,7 @@ from cadence.llm.vocabulary import Vocabulary
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
 #: Expected number of labelled documents that a model is fitted on.
-TRAIN_DOCUMENTS = 20_000
+TRAIN_DOCUMENTS = 5_000
 #: Letters scored at once; a longer word counts as several.
 SPAN = 24
 LONGEST = 12
@@ -104,7 +104,7 @@ def fit(
         for batch in batches:
             for lang, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
                 words[lang].update(letters(text))
-        uses = Memo(lambda word: expected_pieces(word, pieces), 100_000)
+        uses = Memo(lambda word: expected_pieces(word, pieces))
         for lang, counted in words.items():
             total: dict[str, float] = defaultdict(float)
             for word, n in counted.items():
@@ -128,24 +128,24 @@ def fit(
 def _scorer(model: LanguageModel) -> Memo:
     """Log probabilities of a word under every language, as float64 bytes."""
     n = len(model.languages)
-    rows = dict(zip(model.pieces, np.frombuffer(model.table, "<f8").reshape(-1, n), strict=True))
-    unseen = np.full(n, 1e-7)
+    rows = dict(zip(model.pieces, np.frombuffer(model.table, "<f8").reshape(-1, n).tolist(), strict=True))
+    unseen = [1e-7] * n
 
     def score(word: str) -> bytes:
-        text = " " + "".join(c for c in word if c.isalpha())
-        if text == " ":
+        text = word if word.isalpha() else "".join(c for c in word if c.isalpha())
+        if not text:
             return np.zeros(n).tobytes()
-        ahead = [np.ones(n)]
+        text, ahead = " " + text, [[1.0] * n]
         for end in range(1, len(text) + 1):
-            total = ahead[end - 1] * rows.get(text[end - 1 : end], unseen)
+            total = [a * p for a, p in zip(ahead[end - 1], rows.get(text[end - 1], unseen), strict=True)]
             for start in range(max(0, end - LONGEST), end - 1):
                 piece = rows.get(text[start:end])
                 if piece is not None:
-                    total = total + ahead[start] * piece
+                    total = [t + a * p for t, a, p in zip(total, ahead[start], piece, strict=True)]
             ahead.append(total)
         return np.log(ahead[-1]).tobytes()
 
-    return Memo(score, 400_000)
+    return Memo(score)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

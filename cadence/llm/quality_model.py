@@ -24,18 +24,24 @@ from cadence.llm.encoding import Memo
 from cadence.llm.text import split_words
 
 #: Expected number of documents that the linear scorer is fitted on.
-TRAIN_DOCUMENTS = 20_000
+TRAIN_DOCUMENTS = 5_000
 BUCKETS = 1 << 16
 #: Feature of the words that repeat the word before them; it is 1 from a tenth of the text on.
 ECHO = BUCKETS
 
 SYMBOL, CAPITAL, FUNCTION, ORDINARY = 1, 2, 4, 8
 FUNCTION_WORDS = frozenset(
-    "the and of to in that is for with was a on der die und das den von mit ist ein zu le la les et des une est que "
-    "pour dans el los las y en de un una por con".split()
+    b"the and of to in that is for with was a on der die und das den von mit ist ein zu le la les et des une est que "
+    b"pour dans el los las y en de un una por con".split()
 )
-
-ORDINARY_WORD = re.compile(r"([^\W\d_]+[.,;:!?)]?|\d+[.,]?)\Z")
+SYMBOLS = b"#*$%&|<>"
+#: Classes of bytes in a word's shape: capitals, other letters (all of non-ASCII text) and digits.
+SHAPES = bytes(
+    ord("A") if 65 <= c <= 90 else ord("a") if 97 <= c <= 122 or c > 127 else ord("0") if 48 <= c <= 57 else c
+    for c in range(256)
+)
+RUN = re.compile(rb"(.)\1+", re.DOTALL)
+ORDINARY_SHAPE = re.compile(rb"(A?a?|0)[.,;:!?)]?\Z")
 
 #: Per labeller the share of words that it looks at, above which it votes bad, and the share
 #: below which it votes good, if it ever does; otherwise it abstains.
@@ -43,6 +49,7 @@ LABELLERS = (
     ("symbols in them", 0.05, None),
     ("all capitals", 0.05, None),
     ("equal to the word before", 0.06, None),
+    ("equal to both words before", 0.02, 0.01),
     ("not a function word", 0.92, 0.88),
     ("not an ordinary word", 0.10, 0.04),
 )
@@ -52,20 +59,18 @@ ABSTAIN, BAD, GOOD = 0, 1, 2
 
 def _describe(word: bytes) -> bytes:
     """Hash buckets of a word and of its shape, and its flags, as three 32-bit numbers."""
-    text = word.decode("utf-8", "replace")
-    low = text.lower()
-    shape = re.sub(r"(.)\1+", r"\1", "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in text))
-    capital = text.isupper() and len(text) > 1
-    flags = SYMBOL * any(c in "#*$%&|<>" for c in text) + CAPITAL * capital
-    flags += FUNCTION * (low.strip(".,;:!?") in FUNCTION_WORDS)
-    flags += ORDINARY * (not capital and bool(ORDINARY_WORD.match(text)))
-    buckets = [xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace")) % BUCKETS for x in ("w" + low, "s" + shape)]
+    low, shape = word.lower(), RUN.sub(rb"\1", word.translate(SHAPES))
+    capital = word.isupper() and len(word) > 1
+    flags = SYMBOL * (len(word.translate(None, SYMBOLS)) < len(word)) + CAPITAL * capital
+    flags += FUNCTION * (low.strip(b".,;:!?") in FUNCTION_WORDS)
+    flags += ORDINARY * (not capital and bool(ORDINARY_SHAPE.match(shape)) and word[-2:] != b"!!")
+    buckets = [xxhash.xxh3_64_intdigest(text, seed) % BUCKETS for seed, text in enumerate((low, shape))]
     return np.array([*buckets, flags], "<u4").tobytes()
 
 
 @functools.cache
 def _words() -> Memo:
-    return Memo(_describe, 400_000)
+    return Memo(_describe)
 
 
 @dataclass(frozen=True)
@@ -82,11 +87,12 @@ class Document:
             return None
         table = np.frombuffer(b"".join(map(_words().__getitem__, words)), "<u4").reshape(-1, 3)
         flags, n = table[:, 2], len(words)
-        echoes = float((table[1:, 0] == table[:-1, 0]).sum()) / n
+        echo = table[1:, 0] == table[:-1, 0]
+        echoes, runs = float(echo.sum()) / n, float((echo[1:] & echo[:-1]).sum()) / n
         symbols, capitals, function, ordinary = (
             float(((flags & flag) > 0).sum()) / n for flag in (SYMBOL, CAPITAL, FUNCTION, ORDINARY)
         )
-        return Document(table[:, :2], (symbols, capitals, echoes, 1 - function, 1 - ordinary))
+        return Document(table[:, :2], (symbols, capitals, echoes, runs, 1 - function, 1 - ordinary))
 
     def votes(self) -> int:
         """The labellers' votes as one number in base 3."""

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
 from cadence.llm.repeats import BASE, window_hashes
-from cadence.llm.text import split_words
 from cadence.sources.storage import new_work_dir
 
 #: A shingle is frequent when it is repeated this often within single tasks, summed over all.
@@ -38,8 +37,7 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
     A text with fewer words than ``width`` is one shingle, one without words has none.
     """
-    words = split_words(text)
-    words = b" ".join(words).lower().split() if words else words
+    words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     found = window_hashes(words, min(width, max(len(words), 1)))
     return np.unique(found if len(words) >= width else found * BASE + np.uint64(len(words)))
 
@@ -134,25 +132,19 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_col: str)
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent = set()
         for batch in batches:
+            posts = []
             for text in batch.iloc[:, 0]:
                 found = shingles(text, width)
                 node = node_of(found)
                 if len(found) and node not in sent:
                     sent.add(node)
-                    yield pd.DataFrame({"sig": signatures(found, frequent, percent).view(np.int64), "node": node, "size": len(found)})
-
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, n = [], 0
-        for frame in post(batches):
-            rows.append(frame)
-            n += len(frame)
-            if n > 100_000:
-                yield pd.concat(rows)
-                rows, n = [], 0
-        if rows:
-            yield pd.concat(rows)
-
-    posted = docs.select(text_col).mapInPandas(joined, "sig long, node long, size int")
+                    posts.append((signatures(found, frequent, percent), node, len(found)))
+            if posts:
+                lengths = [len(s) for s, _, _ in posts]
+                columns = {k: np.repeat([p[i] for p in posts], lengths) for k, i in (("node", 1), ("size", 2))}
+                yield pd.DataFrame({"sig": np.concatenate([s for s, _, _ in posts]).view(np.int64), **columns})
+
+    posted = docs.select(text_col).mapInPandas(post, "sig long, node long, size int")
     same = Window.partitionBy("sig")
     return (
         posted.withColumns({"hub": F.min(F.struct("node", "size")).over(same), "last": F.max("node").over(same)})
@@ -219,7 +211,7 @@ def similar_groups(
 
     chosen = nodes.groupBy("node").agg(F.min("id").alias("id")).join(shared.select("node").distinct(), "node")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("node", "text")
-    texts = _store(texts.dropDuplicates(["node"]), "similar_texts")
+    texts = _store(texts, "similar_texts")
 
     tried = shared.where("node != hub").where(_alike("size", "hub_size", percent)).selectExpr("hub AS a", "node AS b").distinct()
     groups = connected_components(verified(tried, texts, width, percent))
