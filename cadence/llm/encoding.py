@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -30,20 +31,31 @@ def load_ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 
 class Memo(dict):
-    """``make(key)`` by key, kept for at most ``limit`` keys; it starts afresh when full.
+    """``make(key)`` by key.
 
-    A Python worker may run several operators in turn and keep a memo for each, so one memo with
-    short keys should stay within a few tens of megabytes.
+    A Python worker may run several operators in turn, each with memos of its own.  Together they
+    hold at most ``LIMIT`` keys; then all of them start afresh.
     """
 
-    def __init__(self, make: Callable, limit: int = 150_000):
+    LIMIT = 250_000
+    _all: weakref.WeakSet = weakref.WeakSet()
+    _keys = 0
+
+    __hash__ = object.__hash__
+
+    def __init__(self, make: Callable):
         super().__init__()
-        self._make, self._limit = make, limit
+        self._make = make
+        Memo._all.add(self)
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._make(key)
+        value = self._make(key)
+        if Memo._keys >= Memo.LIMIT:
+            for memo in Memo._all:
+                memo.clear()
+            Memo._keys = 0
+        Memo._keys += 1
+        self[key] = value
         return value
 
 

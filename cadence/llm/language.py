@@ -46,6 +46,9 @@ def pieces_of(vocabulary: bytes) -> frozenset[str]:
 def letters(text: str | None) -> list[str]:
     """The words of a text in lower case: runs of letters, cut into spans."""
     found = WORD.findall(text.lower()) if text else []
+    if not all(map(str.isalpha, found)):  # numerals such as fractions count as word characters
+        found = ["".join(filter(str.isalpha, w)) for w in found]
+        found = [w for w in found if w]
     if any(len(w) > SPAN for w in found):
         found = [w[i : i + SPAN] for w in found for i in range(0, len(w), SPAN)]
     return found
@@ -124,28 +127,28 @@ def fit(
     return LanguageModel(tuple(map(str, table.columns)), tuple(table.index), smoothed.to_numpy("<f8").tobytes())
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _scorer(model: LanguageModel) -> Memo:
-    """Log probabilities of a word under every language, as float64 bytes."""
+    """Probabilities of a word's beginning under every language, summed over its segmentations.
+
+    The beginnings of a word are looked up in turn, so words that start alike share the work.
+    """
     n = len(model.languages)
     rows = dict(zip(model.pieces, np.frombuffer(model.table, "<f8").reshape(-1, n).tolist(), strict=True))
-    unseen = [1e-7] * n
+    unseen = (1e-7,) * n
 
-    def score(word: str) -> bytes:
-        text = word if word.isalpha() else "".join(c for c in word if c.isalpha())
+    def ahead(text: str) -> tuple[float, ...]:
         if not text:
-            return np.zeros(n).tobytes()
-        text, ahead = " " + text, [[1.0] * n]
-        for end in range(1, len(text) + 1):
-            total = [a * p for a, p in zip(ahead[end - 1], rows.get(text[end - 1], unseen), strict=True)]
-            for start in range(max(0, end - LONGEST), end - 1):
-                piece = rows.get(text[start:end])
-                if piece is not None:
-                    total = [t + a * p for t, a, p in zip(total, ahead[start], piece, strict=True)]
-            ahead.append(total)
-        return np.log(ahead[-1]).tobytes()
+            return (1.0,) * n
+        total = [a * p for a, p in zip(known[text[:-1]], rows.get(text[-1], unseen), strict=True)]
+        for start in range(max(0, len(text) - LONGEST), len(text) - 1):
+            piece = rows.get(text[start:])
+            if piece is not None:
+                total = [t + a * p for t, a, p in zip(total, known[text[:start]], piece, strict=True)]
+        return tuple(total)
 
-    return Memo(score)
+    known = Memo(ahead)
+    return known
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
@@ -161,8 +164,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
         for texts in batches:
             rows = []
             for value in texts:
-                total = np.frombuffer(b"".join(map(words.__getitem__, letters(value))), "<f8").reshape(-1, max(n, 1)).sum(0)
-                if not n or not total.any():
+                found = [" " + word for word in letters(value)] if n else []
+                total = np.log(np.array([words[word] for word in found])).sum(0) if found else None
+                if total is None:
                     rows.append((UNDETERMINED, 0.0))
                     continue
                 best = int(total.argmax())

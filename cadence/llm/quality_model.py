@@ -156,8 +156,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_d
 
     def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = [Document.of(t) for t in texts]
-            yield pd.Series([-1 if d is None else d.votes() for d in found])
+            yield pd.Series([-1 if d is None else d.votes() for d in map(Document.of, texts)], dtype="int32")
 
     votes = docs.select(F.pandas_udf(vote, "int")(text_col).alias("votes")).groupBy("votes").count().collect()
     counts = {r["votes"]: r["count"] for r in votes if r["votes"] >= 0}

@@ -25,7 +25,7 @@ from cadence.llm.text import split_words
 WIDTH = 13
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Windows that a task handles at once, which bounds its memory.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 LOW = np.uint64(48)
 
 FOUND = "part int, answered boolean, ids binary, counts binary, codes binary"
@@ -140,7 +140,7 @@ def _by_document(ids: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
 
 def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For one part: the windows of each document that a document with a smaller id has too."""
-    asked = []
+    asked, found = [], []
     for batch in batches:
         for row in batch[batch.answered].itertuples():
             ids = np.repeat(np.frombuffer(row.ids, np.int64), np.frombuffer(row.counts, np.int32))
@@ -148,10 +148,15 @@ def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not batch.answered.all():
             asked.append((batch.part[~batch.answered].iloc[0], *_unpack(batch[~batch.answered])))
     if asked:
-        ids, codes = (np.concatenate([a[k] for a in asked]) for k in (1, 2))
-        later, _ = _later(codes, ids)
-        if later.any():
-            yield _by_document(ids[later], codes[later] | (np.uint64(asked[0][0]) << LOW))
+        part = np.uint64(asked[0][0]) << LOW
+        for some in range(8):  # equal codes have equal low bits, so an eighth can be compared by itself
+            chosen = [codes % np.uint64(8) == some for _, _, codes in asked]
+            ids, codes = (np.concatenate([a[k][c] for a, c in zip(asked, chosen, strict=True)]) for k in (1, 2))
+            later, _ = _later(codes, ids)
+            found.append((ids[later], codes[later] | part))
+        ids, codes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+        if len(ids):
+            yield _by_document(ids, codes)
 
 
 def repeated_windows(docs: DataFrame, width: int, parts: int, id_col: str, text_col: str) -> DataFrame:

@@ -101,10 +101,12 @@ def frequent_shingles(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = {x.tobytes() for x in (shingles(t, width) for t in batch.iloc[:, 0])}
-            found, counts = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
-            often = counts >= 4
-            yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": counts[often]})
+            sets = {node_of(found): found for found in (shingles(t, width) for t in batch.iloc[:, 0])}
+            found = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
+            del sets
+            found.sort()
+            often, more = np.unique(found[3:][found[3:] == found[:-3]], return_counts=True)  # four times or more
+            yield pd.DataFrame({"shingle": often.view(np.int64), "n": more + 3})
 
     table = (
         docs.select(text_col).mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
