@@ -20,6 +20,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+#: Token pairs whose compatibility a prefix table remembers.
+PAIRS = 500_000
+
 _SPACE_RUN = re.compile(r"\s\s|\s\Z")
 _AFTER_WORD = re.compile(r"(?<=\S)(?= )")
 
@@ -103,7 +106,7 @@ class PrefixTable:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._valid = Memo(self._check)
+        self._valid: dict[int, bool] = {}
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the neighbours of lowest rank, leftmost first, until none can be joined."""
@@ -115,15 +118,22 @@ class PrefixTable:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _check(self, pair: tuple[bytes, bytes]) -> bool:
-        return self._merge(pair[0] + pair[1]) == [token for token in pair if token]
+    def _fits(self, before: bytes, token: bytes) -> bool:
+        """Whether the two tokens are the encoding of their bytes; ``before`` is empty at the start."""
+        key = (self.ranks[before] + 1 if before else 0) << 32 | self.ranks[token]
+        fits = self._valid.get(key)
+        if fits is None:
+            if len(self._valid) >= PAIRS:
+                self._valid.clear()
+            fits = self._valid[key] = self._merge(before + token) == ([before, token] if before else [token])
+        return fits
 
     def extend(self, data: bytes, last: list[bytes], upto: int | None = None) -> list[bytes]:
         """Fill ``last``, the last tokens of the prefixes of ``data``, up to prefix ``upto``."""
         for end in range(len(last) + 1, (len(data) if upto is None else upto) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = data[start:end]
-                if token in self.ranks and self._valid[last[start - 1] if start else b"", token]:
+                if token in self.ranks and self._fits(last[start - 1] if start else b"", token):
                     last.append(token)
                     break
             else:

@@ -22,6 +22,7 @@ from cadence.llm import (
     vector_search,
 )
 from cadence.llm.encoding import RANK_FILE
+from cadence.llm.text import use_small_batches
 from cadence.llm.vocabulary import Vocabulary
 from cadence.sources.tables import TableSource
 
@@ -29,6 +30,7 @@ SHARDS = 16
 
 
 def _read(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
+    use_small_batches(spark)
     return TableSource(tables).read(spark, name).select(*columns)
 
 

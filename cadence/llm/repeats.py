@@ -97,8 +97,8 @@ def _questions(width: int, parts: int):
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: dict[bytes, int] = {}
+        chunk, size = [], 0
         for batch in batches:
-            chunk, size = [], 0
             for doc_id, text in zip(batch.iloc[:, 0].tolist(), batch.iloc[:, 1].tolist(), strict=True):
                 words = split_words(text)
                 if len(words) < width:
@@ -112,8 +112,8 @@ def _questions(width: int, parts: int):
                 if size >= CHUNK:
                     yield pd.DataFrame(_ask(chunk, width, parts), columns=columns)
                     chunk, size = [], 0
-            if chunk:
-                yield pd.DataFrame(_ask(chunk, width, parts), columns=columns)
+        if chunk:
+            yield pd.DataFrame(_ask(chunk, width, parts), columns=columns)
 
     return ask
 

@@ -25,6 +25,8 @@ from cadence.sources.storage import new_work_dir
 
 #: A shingle is frequent when it is repeated this often within single tasks, summed over all.
 FREQUENT = 16
+#: Shingles that a task counts at once.
+COUNTED = 3_000_000
 #: The most frequent shingles kept in the table that every task gets (8 bytes each).  The table
 #: steers which signatures are used; links do not depend on it.
 TABLE = 1 << 19
@@ -99,14 +101,23 @@ def signatures(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
 def frequent_shingles(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
     """The most frequent shingles of the corpus, counted over all documents."""
 
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def repeated(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+        found = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
+        found.sort()
+        often, more = np.unique(found[3:][found[3:] == found[:-3]], return_counts=True)  # four times or more
+        return pd.DataFrame({"shingle": often.view(np.int64), "n": more + 3})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets, size = {}, 0
         for batch in batches:
-            sets = {node_of(found): found for found in (shingles(t, width) for t in batch.iloc[:, 0])}
-            found = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
-            del sets
-            found.sort()
-            often, more = np.unique(found[3:][found[3:] == found[:-3]], return_counts=True)  # four times or more
-            yield pd.DataFrame({"shingle": often.view(np.int64), "n": more + 3})
+            for text in batch.iloc[:, 0]:
+                found = shingles(text, width)
+                size += len(found)
+                sets[node_of(found)] = found
+            if size > COUNTED:
+                yield repeated(sets)
+                sets, size = {}, 0
+        yield repeated(sets)
 
     table = (
         docs.select(text_col).mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
