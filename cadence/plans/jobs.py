@@ -19,7 +19,7 @@ from cadence.operators import classifier, curation, kpis, sessions, subscription
 from cadence.sources.sinks import folder_counts, land_monthly, publish, read_gold
 from cadence.sources.storage import materialize, new_work_dir
 from cadence.sources.tables import read_table
-from cadence.streaming.session_stream import StreamPaths, run_session_counts
+from cadence.streaming.session_stream import StreamPaths, entries_of, run_session_counts
 
 SESSIONS_GLOB = "sessions.parquet"
 
@@ -151,10 +151,7 @@ def stream_session_counts(
 
 
 def _session_schema(spark: SparkSession, source_dir: str, glob: str | None):
-    reader = spark.read
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_dir).schema
+    return read_table(spark, entries_of(source_dir, glob), recursive=True).schema
 
 
 def stream_restart(spark: SparkSession, source_dir: str, runs: int = 2, exact: bool = True) -> StreamRun:

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cadence.operators.curation import stream_late_rows
+from cadence.plans.jobs import stream_session_counts
 from cadence.sources.tables import SESSION_COLUMNS
 from cadence.streaming.session_stream import StreamPaths, dropped_rows, run_session_counts
 
@@ -145,3 +146,15 @@ def test_late_row_model_matches_brute_force(spark):
     got = Counter((r.session_id, r.ingested_at) for r in stream_late_rows(raw, trigger_minutes=1).collect())
     assert got == expected
     assert sum(expected.values()) > 0
+
+
+def test_tables_stored_as_one_file_or_as_nested_folders_stream_alike(spark):
+    rows = spark.createDataFrame(_rows(["08:00", "08:01", "12:00"], dt.datetime(2025, 8, 1, 13), 1), SCHEMA)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows.repartition(3).write.parquet(f"{root}/folder/sessions.parquet/2025/08")
+    rows.coalesce(1).write.parquet(f"{root}/staged")
+    os.mkdir(f"{root}/file")
+    part = next(name for name in os.listdir(f"{root}/staged") if name.endswith(".parquet"))
+    os.link(f"{root}/staged/{part}", f"{root}/file/sessions.parquet")
+    found = [_windows(spark, stream_session_counts(spark, f"{root}/{kind}").paths.output) for kind in ("folder", "file")]
+    assert found == [{("08:00", 2)}] * 2
