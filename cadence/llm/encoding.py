@@ -20,8 +20,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Token pairs whose compatibility a prefix table remembers.
+#: Token pairs whose compatibility a prefix table remembers, and prefixes whose last token it remembers.
 PAIRS = 500_000
+PREFIXES = 250_000
+#: Up to this many bytes, a string's prefixes are looked up when needed, not filled in one by one.
+SHORT = 64
 
 _SPACE_RUN = re.compile(r"\s\s|\s\Z")
 _AFTER_WORD = re.compile(r"(?<=\S)(?= )")
@@ -98,8 +101,8 @@ class PrefixTable:
     A token sequence is the BPE encoding of its bytes exactly when every pair of neighbours is
     the encoding of the pair's bytes.  Each prefix of a byte string therefore has one valid last
     token: the one that is compatible with the last token of the prefix before it.  The table
-    stores that token's length and id per prefix, so bytes can be appended without re-encoding,
-    and an edit touches only the entries near it.
+    stores that token per prefix, so bytes can be appended without re-encoding, and an edit
+    touches only the entries near it.  Short strings share the entries of their common prefixes.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -107,15 +110,21 @@ class PrefixTable:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
         self._valid: dict[int, bool] = {}
+        self._last: dict[bytes, bytes] = {b"": b""}
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the neighbours of lowest rank, leftmost first, until none can be joined."""
+        rank, never = self.ranks.get, 1 << 62
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == 1 << 62:
-                break
+        joined = [rank(data[i : i + 2], never) for i in range(len(data) - 1)]
+        while joined and (least := min(joined)) < never:
+            at = joined.index(least)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(joined):
+                joined[at] = rank(parts[at] + parts[at + 1], never)
         return parts
 
     def _fits(self, before: bytes, token: bytes) -> bool:
@@ -161,8 +170,30 @@ class PrefixTable:
             end -= len(last[end - 1])
         return ids[::-1]
 
+    def last_token(self, data: bytes) -> bytes:
+        """The valid last token of a short string; only prefixes that a token leads back to are looked at."""
+        found = self._last.get(data)
+        if found is None:
+            for start in range(max(0, len(data) - self.longest), len(data)):
+                found = data[start:]
+                if found in self.ranks and self._fits(self.last_token(data[:start]), found):
+                    break
+            else:
+                raise ValueError("no token ends the string; the vocabulary lacks single bytes")
+            if len(self._last) >= PREFIXES:
+                self._last = {b"": b""}
+            self._last[data] = found
+        return found
+
     def encode(self, data: bytes) -> list[int]:
-        return self.read(self.extend(data, []))
+        if len(data) > SHORT:
+            return self.read(self.extend(data, []))
+        ids = []
+        while data:
+            token = self.last_token(data)
+            ids.append(self.ranks[token])
+            data = data[: -len(token)]
+        return ids[::-1]
 
 
 @functools.cache

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from cadence.llm import bpe_codec, packing
-from cadence.llm.encoding import PATTERN, RANK_FILE, library_encoder, load_ranks, prefix_encoder
+from cadence.llm.encoding import PATTERN, RANK_FILE, PrefixTable, library_encoder, load_ranks, prefix_encoder
 from cadence.llm.vocabulary import Vocabulary
 
 VOCABULARY = Vocabulary(RANK_FILE)
@@ -86,3 +86,9 @@ def test_packing(spark, reference):
     assert packing.pack_documents(docs.limit(0), VOCABULARY).count() == 0
 
 
+
+
+def test_short_strings_encode_alike_with_shared_and_with_own_prefix_tables():
+    table = PrefixTable(load_ranks(VOCABULARY.read()))
+    for data in (b"", b"a", b" unbelievable", b" unbelievably", b"aaaaaaaaaaaaaaaa", b"\xff\xfe\x00", b" \xc3\xa9t\xc3\xa9s", b"x" * 65):
+        assert table.encode(data) == table.read(table.extend(data, []))
