@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
@@ -139,7 +139,11 @@ def _alike(size_a: str, size_b: str, percent: int):
 
 
 def shared_signatures(docs: DataFrame, width: int, percent: int, text_col: str) -> DataFrame:
-    """Rows (sig, node, size, hub, hub_size) of the signatures that several nodes have; the hub is the smallest."""
+    """Rows (sig, node, size, hub, hub_size) of the signatures that several nodes have; the hub is the smallest.
+
+    Hubs are found by an aggregate and joined back, so a signature with very many nodes may be
+    dealt to several tasks.
+    """
     frequent = frequent_shingles(docs, width, text_col)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,14 +161,10 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_col: str)
                 columns = {k: np.repeat([p[i] for p in posts], lengths) for k, i in (("node", 1), ("size", 2))}
                 yield pd.DataFrame({"sig": np.concatenate([s for s, _, _ in posts]).view(np.int64), **columns})
 
-    posted = docs.select(text_col).mapInPandas(post, "sig long, node long, size int")
-    same = Window.partitionBy("sig")
-    return (
-        posted.withColumns({"hub": F.min(F.struct("node", "size")).over(same), "last": F.max("node").over(same)})
-        .where("hub.node < last")
-        .select("sig", "node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
-        .distinct()
-    )
+    posted = _store(docs.select(text_col).mapInPandas(post, "sig long, node long, size int"), "similar_postings")
+    ends = posted.groupBy("sig").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("last"))
+    hubs = ends.where("hub.node < last").select("sig", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
+    return posted.join(_store(hubs, "similar_hubs"), "sig").select("sig", "node", "size", "hub", "hub_size").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
