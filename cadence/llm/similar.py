@@ -4,8 +4,10 @@ Documents with equal shingle sets are one node.  Two sets that are similar enoug
 signature from their prefixes in one global order, rare shingles first.  A rare shingle is a
 signature by itself.  Frequent ones, such as those of widespread passages, count only in pairs
 from the same hash group, for which the prefix is extended.  Candidates are verified on the whole
-sets, first against one hub per signature and then between the groups that this left apart, so
-a large group of near copies needs about one comparison per member and signature, not all pairs.
+sets: a document first with the hub it shares most signatures with, then with the other hubs of
+its signatures, then with the rest, each time only across the groups that were left apart.  So a
+large group of near copies needs about one comparison per member, not all pairs.  A bound from
+small parity vectors rules out most other candidates before their texts are read.
 """
 
 from __future__ import annotations
@@ -44,6 +46,15 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(found if len(words) >= width else found * BASE + np.uint64(len(words)))
 
 
+def parity_of(found: np.ndarray) -> np.ndarray:
+    """1,024 bits, each the parity of the number of shingles dealt to it.
+
+    The bits in which two vectors differ are at most as many as the shingles that only one set has.
+    """
+    odd = np.bincount((found & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def node_of(found: np.ndarray) -> int:
     """The id of a shingle set: equal sets are one node."""
     return xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63
@@ -168,7 +179,11 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_col: str)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar."""
+    """The pairs (a, b) whose shingle sets are similar, written to storage."""
+    side = lambda k, column: texts.select(F.col("node").alias(k), F.col(column).alias(f"{column}_{k}"))
+    bits = F.aggregate(F.zip_with("set_a.parity", "set_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    near = bits * (100 + percent) <= (F.col("set_a.size") + F.col("set_b.size")) * (100 - percent)
+    pairs = _store(pairs.join(side("b", "set"), "b").join(side("a", "set"), "a").where(near).select("a", "b"), "similar_candidates")
 
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         recent = functools.lru_cache(64)(lambda text: shingles(text, width))
@@ -179,8 +194,15 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                 verdicts.append(100 * common >= percent * (len(a) + len(b) - common))
             yield pd.Series(verdicts, dtype=bool)
 
-    a, b = (texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-    return pairs.join(b, "b").join(a, "a").where(F.pandas_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
+    both = pairs.join(side("b", "text"), "b").join(side("a", "text"), "a")
+    return _store(both.where(F.pandas_udf(similar, "boolean")("text_a", "text_b")).select("a", "b"), "similar_links")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose nodes are not in one group."""
+    group_of = lambda k: groups.select(F.col("node").alias(k), F.col("component").alias(f"of_{k}"))
+    both = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    return both.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -216,18 +238,29 @@ def similar_groups(
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = [shingles(t, width) for t in texts]
-            yield pd.DataFrame({"node": [node_of(f) for f in found], "size": [len(f) for f in found]})
+            sets = {"node": map(node_of, found), "size": map(len, found), "parity": map(parity_of, found)}
+            yield pd.DataFrame({name: list(values) for name, values in sets.items()})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.pandas_udf(describe, "node long, size long")(text_col).alias("s"))
-    nodes = _store(rows.select("id", "s.node", "s.size"), "similar_nodes")
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
+    rows = source.select("id", "digest", F.pandas_udf(describe, "node long, size long, parity array<long>")("text").alias("s"))
+    nodes = _store(rows.select("id", "digest", "s.*"), "similar_nodes")
     shared = _store(shared_signatures(docs, width, percent, text_col), "similar_signatures")
 
-    chosen = nodes.groupBy("node").agg(F.min("id").alias("id")).join(shared.select("node").distinct(), "node")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("node", "text")
-    texts = _store(texts, "similar_texts")
-
-    tried = shared.where("node != hub").where(_alike("size", "hub_size", percent)).selectExpr("hub AS a", "node AS b").distinct()
-    groups = connected_components(verified(tried, texts, width, percent))
+    # One row stands for a node; ids may repeat, so its text is found by id and digest.
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")
+    chosen = nodes.join(shared.select("node").distinct(), "node").groupBy("node").agg(
+        F.min(row).alias("row"), F.struct(F.first("size").alias("size"), F.first("parity").alias("parity")).alias("set")
+    )
+    same_row = (F.col("row.digest") == F.col("digest")) & F.col("row.id").eqNullSafe(F.col("id"))
+    texts = _store(source.join(chosen, same_row).select("node", "set", "text"), "similar_texts")
+
+    hubs = shared.where("node != hub").where(_alike("size", "hub_size", percent)).groupBy("node", "hub").agg(F.count("*").alias("n"))
+    hubs = _store(hubs, "similar_hub_pairs")
+    nearest = hubs.groupBy("node").agg(F.max(F.struct("n", "hub"))["hub"].alias("a")).select("a", F.col("node").alias("b"))
+    links = verified(nearest, texts, width, percent)
+    tried = hubs.selectExpr("hub AS a", "node AS b")
+    others = _apart(tried, connected_components(links)).join(nearest, ["a", "b"], "left_anti")
+    groups = connected_components(links.unionByName(verified(others, texts, width, percent)))
     apart = _across(shared, groups, percent).join(tried, ["a", "b"], "left_anti")
     found = verified(apart, texts, width, percent)
     group_of = lambda k: groups.select(F.col("node").alias(k), F.col("component").alias(f"of_{k}"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cadence.llm.similar import shingles, signatures, similar_groups
+from cadence.llm.similar import parity_of, shingles, signatures, similar_groups
 
 
 def brute_force(docs, width, percent):
@@ -71,3 +71,23 @@ def test_similar_sets_share_a_signature(percent):
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert len(shingles(None, 4)) == 0
+
+
+def test_parity_bits_differ_in_no_more_places_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 50, 5000):
+        base = rng.integers(0, 2**63, size + 20).astype(np.uint64)
+        a, b = np.unique(base[:size]), np.unique(base[size // 10 :])
+        bits = sum(int(x).bit_count() for x in (parity_of(a) ^ parity_of(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_repeated_ids_keep_their_own_texts(spark):
+    """Made-up texts; two different texts share id 1, and one of them has a near copy."""
+    long = " ".join(f"w{i}" for i in range(200))
+    other = " ".join(f"v{i}" for i in range(200))
+    rows = [(1, long), (1, other), (2, long + " end"), (None, other + " end"), (3, None), (3, None)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [
+        (0, 197, 1), (1, 196, 1), (1, 196, 1), (2, 197, 1), (3, 0, 3), (3, 0, 3)
+    ]
