@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, AnalysisWindow
 from cadence.operators import classifier, curation, kpis, sessions, subscriptions, traffic
 from cadence.sources.sinks import folder_counts, land_monthly, publish, read_gold
-from cadence.sources.storage import materialize, new_work_dir
+from cadence.sources.storage import child_folders, materialize, new_work_dir
 from cadence.sources.tables import read_table
 from cadence.streaming.session_stream import StreamPaths, entries_of, run_session_counts
 
@@ -287,6 +287,23 @@ class UpsertResult:
     buckets: int
 
 
+def _curated_table(location: str, version: str, database: str) -> str:
+    run = location.rstrip("/").split("/")[-1].replace("-", "_")
+    return f"{database}.sessions_curated_{run}_{version}"
+
+
+def curated_sessions(spark: SparkSession, location: str, database: str = "default") -> DataFrame | None:
+    """The latest complete version of the curated table at ``location``; None before the first merge.
+
+    Where the catalog knows the version its bucketing is used, otherwise its files are read.
+    """
+    complete = child_folders(spark, location, "v[0-9]*/_SUCCESS")
+    if not complete:
+        return None
+    table = _curated_table(location, complete[-1], database)
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(f"{location}/{complete[-1]}")
+
+
 def upsert_sessions(
     spark: SparkSession,
     batches: Sequence[DataFrame],
@@ -294,40 +311,44 @@ def upsert_sessions(
     buckets: int | None = None,
     database: str = "default",
 ) -> UpsertResult:
-    """Merge each incoming batch into the curated sessions table keyed by session_id.
-
-    Each merge writes a new version of the table, bucketed and sorted by
-    ``session_id`` into ``buckets`` files per version and registered in the catalog,
-    and the next merge reads it: the join on ``session_id`` then reuses the stored
-    bucketing and shuffles only the batch.  A stored row changes only when a
-    later-ingested delivery arrives; merging the same rows again reproduces the
-    same table.  ``buckets`` defaults to the session's shuffle partitions, so bucket
-    files grow with the partitioning chosen for the data; keep it fixed for the life
-    of a table.
+    """Merge each incoming batch into the curated sessions table stored at ``location``.
+
+    Each merge reads the latest complete version there and writes the next one, bucketed
+    and sorted by ``session_id`` into ``buckets`` files and registered in the catalog: the
+    join on ``session_id`` then reuses the stored bucketing and shuffles only the batch.  A
+    version counts once it is complete, so a failed merge changes nothing for readers.  A
+    stored row changes only when a later-ingested delivery arrives; merging the same rows
+    again reproduces the same table.  Earlier versions stay until their owner removes them.
+
+    ``{location}/merges`` gets a row per merge: the version, the batch's rows and those
+    skipped for a null session id.  ``buckets`` defaults to the session's shuffle
+    partitions; keep it fixed for the life of a table.
     """
+    if not batches:
+        raise ValueError("no batches to merge")
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    location = location or new_work_dir(spark, "sessions_curated")
-    run = location.rstrip("/").split("/")[-1].replace("-", "_")
-    current: DataFrame | None = None
+    location = (location or new_work_dir(spark, "sessions_curated")).rstrip("/")
     skipped = []
-    path = location
-    for i, batch in enumerate(batches):
-        skipped.append(int(curation.skipped_for_null_id(batch).first()["skipped_rows"]))
-        merged = curation.merge_sessions(current, batch, partitions=buckets)
-        path = f"{location}/v{i:05d}"
-        table = f"{database}.sessions_curated_{run}_v{i:05d}"
+    for batch in batches:
+        begun = child_folders(spark, location, "v[0-9]*/*")
+        version = f"v{int(begun[-1][1:]) + 1 if begun else 0:05d}"
+        counts = Observation()
+        observed = batch.observe(
+            counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("session_id").isNull()).alias("skipped_rows")
+        )
+        merged = curation.merge_sessions(curated_sessions(spark, location, database), observed, partitions=buckets)
         (
             merged.write.mode("errorifexists")
             .bucketBy(buckets, "session_id")
             .sortBy("session_id")
-            .option("path", path)
-            .saveAsTable(table)
+            .option("path", f"{location}/{version}")
+            .saveAsTable(_curated_table(location, version, database))
         )
-        current = spark.table(table)
-    if current is None:
-        raise ValueError("no batches to merge")
-    return UpsertResult(current, path, skipped, buckets)
+        skipped.append(counts.get["skipped_rows"])
+        log = [(version, counts.get["rows"], skipped[-1])]
+        spark.createDataFrame(log, "version string, rows bigint, skipped_rows bigint").write.mode("append").parquet(f"{location}/merges")
+    return UpsertResult(curated_sessions(spark, location, database), f"{location}/{version}", skipped, buckets)
 
 
 @dataclass
@@ -337,8 +358,11 @@ class Landing:
 
 
 def land_sessions_monthly(spark: SparkSession, raw_sessions: DataFrame, location: str | None = None) -> Landing:
-    """Land raw sessions under ``sessions/YYYY/MM/`` and report rows per folder."""
+    """Add raw sessions to the folders ``sessions/YYYY/MM/`` and report the rows of each folder.
+
+    A further delivery to the same ``location`` leaves the rows landed before as they are.
+    """
     location = location or new_work_dir(spark, "landing")
     root = f"{location}/sessions"
-    land_monthly(raw_sessions, root, f"{location}/_staging")
+    land_monthly(raw_sessions, root, new_work_dir(spark, "landing_staged"))
     return Landing(folder_counts(spark, root), root)

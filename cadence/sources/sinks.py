@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.curation import month_folder
 from cadence.operators.sessions import START_TS, normalize_sessions
+from cadence.sources.storage import child_folders
 
 UNPARSED_FOLDER = "unparsed"
 
@@ -52,47 +53,20 @@ def read_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 
 
 def land_monthly(sessions: DataFrame, root: str, staging: str) -> None:
-    """Write every session row, unchanged, under ``root/YYYY/MM/`` by its UTC start.
+    """Add every session row, unchanged, to the files under ``root/YYYY/MM/`` by its UTC start.
 
-    Rows whose start cannot be parsed go under ``root/unparsed/``.  The rows are
-    written once, partitioned by year and month into ``staging``; each partition
-    folder is then renamed into place with the Hadoop file system, a metadata-only
-    step per month.
+    Rows whose start cannot be parsed go under ``root/unparsed/``.  The rows are staged by
+    month in one pass, large months spread over several tasks, and each month is then
+    appended to its folder by Spark; no file is moved, which object stores would copy.
     """
     spark = sessions.sparkSession
     year, month = month_folder(F.col(START_TS))
-    columns = sessions.columns
-    keyed = normalize_sessions(sessions).select(
-        *columns,
-        START_TS,
-        F.when(year.isNotNull(), F.format_string("%04d", year)).otherwise(F.lit(UNPARSED_FOLDER)).alias("_y"),
-        F.when(month.isNotNull(), F.format_string("%02d", month)).otherwise(F.lit("")).alias("_m"),
-    )
-    # Range-partitioning by the start instant gives each task a contiguous stretch of
-    # time, so it writes one or two month folders instead of a small file in every
-    # month (and in the rare clock-reset and unparsed folders) it happens to touch.
-    ordered = keyed.repartitionByRange(F.col(START_TS)).drop(START_TS) if START_TS in keyed.columns else keyed
-    ordered.write.mode("errorifexists").partitionBy("_y", "_m").parquet(staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_root = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src_root.getFileSystem(conf)
-    dst_root = root.rstrip("/")
-    for year_status in fs.listStatus(src_root):
-        year_dir = year_status.getPath()
-        if not year_status.isDirectory() or not year_dir.getName().startswith("_y="):
-            continue
-        year_name = year_dir.getName()[3:]
-        for month_status in fs.listStatus(year_dir):
-            month_dir = month_status.getPath()
-            if not month_status.isDirectory():
-                continue
-            month_name = month_dir.getName()[3:]
-            target = f"{dst_root}/{year_name}" + (f"/{month_name}" if month_name and month_name != "__HIVE_DEFAULT_PARTITION__" else "")
-            target_path = jvm.org.apache.hadoop.fs.Path(target)
-            fs.mkdirs(target_path.getParent())
-            if not fs.rename(month_dir, target_path):
-                raise OSError(f"could not move {month_dir} to {target}")
+    folder = F.when(year.isNotNull(), F.format_string("%04d-%02d", year, month)).otherwise(F.lit(UNPARSED_FOLDER))
+    keyed = normalize_sessions(sessions).select(*sessions.columns, folder.alias("_folder"))
+    keyed.hint("rebalance", F.col("_folder")).write.partitionBy("_folder").parquet(staging)
+    for name in child_folders(spark, staging, "_folder=*/*"):
+        target = name.removeprefix("_folder=").replace("-", "/")
+        spark.read.parquet(f"{staging}/{name}").write.mode("append").parquet(f"{root.rstrip('/')}/{target}")
 
 
 def folder_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{name}/{uuid.uuid4().hex}"
 
 
+def child_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Sorted names of the folders under ``root`` that hold a path matching ``pattern`` (``folder/entry``)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted({status.getPath().getParent().getName() for status in found or []})
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder.
 

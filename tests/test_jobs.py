@@ -36,6 +36,27 @@ def test_upsert_is_order_free_and_idempotent(spark):
     assert whole.skipped == [raw.where(F.col("session_id").isNull()).count()]
 
 
+def test_separate_merges_build_on_the_stored_table(spark):
+    raw = TableSource(data_dir("odd")).read(spark, "sessions")
+    early, late = raw.where(F.col("ingested_at") < "2025-08-01"), raw.where(F.col("ingested_at") >= "2025-08-01")
+    location = os.path.join(_fresh(), "merged")
+    for batch in (early, late, late):
+        merged = jobs.upsert_sessions(spark, [batch], location=location)
+        assert merged.skipped == [batch.where(F.col("session_id").isNull()).count()]
+    assert _same(merged.table, jobs.upsert_sessions(spark, [raw], location=os.path.join(_fresh(), "whole")).table)
+    log = spark.read.parquet(os.path.join(location, "merges")).orderBy("version").collect()
+    assert [r.rows for r in log] == [early.count(), late.count(), late.count()]
+
+
+def test_a_second_delivery_adds_to_the_landed_rows(spark):
+    raw = TableSource(data_dir("odd")).read(spark, "sessions")
+    location = os.path.join(_fresh(), "land")
+    jobs.land_sessions_monthly(spark, raw.where("session_id % 2 = 0"), location=location)
+    landing = jobs.land_sessions_monthly(spark, raw.where("(session_id % 2 = 0) IS NOT TRUE"), location=location)
+    assert _same(read_recursive(spark, landing.root), raw)
+    assert sum(r.rows for r in landing.folders.collect()) == raw.count()
+
+
 def test_kpi_publish_replaces_on_rerun(spark):
     src = TableSource(data_dir("sf0.01"))
     location = os.path.join(_fresh(), "gold")
