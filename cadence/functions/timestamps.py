@@ -69,9 +69,7 @@ def require_time_column(df: DataFrame, explicit: str | None = None) -> str:
     found = detect_time_column(df.columns, explicit)
     if found is None:
         wanted = explicit if explicit is not None else ", ".join(TIME_COLUMN_CANDIDATES)
-        raise ValueError(
-            f"No session start column found (looked for: {wanted}). Available: {df.columns}"
-        )
+        raise ValueError(f"cannot tell when sessions start: none of {wanted} is among the columns {df.columns}")
     return found
 
 

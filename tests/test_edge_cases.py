@@ -81,7 +81,7 @@ def test_time_column_choice_and_error(spark):
     assert detect_time_column(["id", "ts"], explicit="id") == "id"
     assert detect_time_column(["id", "value"]) is None
     df = spark.createDataFrame([(1, 2)], "id int, value int")
-    with pytest.raises(ValueError, match="Available"):
+    with pytest.raises(ValueError, match="cannot tell when sessions start"):
         require_time_column(df)
 
 
