@@ -208,16 +208,11 @@ def scored_customers(test: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def forward_labels(
-    feature_counts: DataFrame, label_counts: DataFrame, label_min_sessions: int = FORWARD_MIN_SESSIONS
-) -> DataFrame:
+def forward_labels(counts: DataFrame, label_min_sessions: int = FORWARD_MIN_SESSIONS) -> DataFrame:
     """Window counts paired with next-period counts; label 1 when those reach the cut-off."""
-    future = label_counts.select(F.col("customer_id").alias("future_id"), F.col("sessions_in_window").alias("future"))
-    joined = feature_counts.join(future, feature_counts["customer_id"].eqNullSafe(future["future_id"]), "left")
-    future_sessions = F.coalesce(F.col("future"), F.lit(0)).cast("bigint")
-    return joined.select(
+    return counts.select(
         "customer_id",
         "sessions_in_window",
-        future_sessions.alias("future_sessions"),
-        (future_sessions >= label_min_sessions).cast("int").alias("label"),
+        F.col("next_sessions").alias("future_sessions"),
+        (F.col("next_sessions") >= label_min_sessions).cast("int").alias("label"),
     )

@@ -27,14 +27,13 @@ from cadence.functions.subscriptions import is_live, is_paid
 from cadence.functions.timestamps import utc_date, utc_midnight
 from cadence.operators.sessions import (
     START_TS,
-    active_customers,
-    engaged_customers,
     in_window,
     normalize_sessions,
     sessions_in_window,
     sessions_per_customer,
 )
 from cadence.operators.subscriptions import normalize_subscriptions, paid_customers, subscription_flags
+from cadence.sources.storage import materialize
 
 ADOPTION_METRIC = "Session Adoption Rate (%)"
 PAID_METRIC = "Paid Share (%)"
@@ -72,9 +71,10 @@ def engaged_share(per_customer: DataFrame, min_sessions: int = ENGAGED_MIN_SESSI
     ).withColumn("engaged_users_pct", percent(F.col("engaged_users"), F.col("active_users")))
 
 
-def paid_active(active: DataFrame, paid: DataFrame) -> DataFrame:
-    """Active customers that are also paid customers; a null id matches a null id."""
-    return active.join(paid, active["customer_id"].eqNullSafe(paid["customer_id"]), "left_semi")
+def with_paid(active: DataFrame, paid: DataFrame) -> DataFrame:
+    """Active customers with ``is_paid``, true for paid customers and null for others; a null id matches a null id."""
+    flags = paid.select(F.col("customer_id").alias("paid_id"), F.lit(True).alias("is_paid"))
+    return active.join(flags, active["customer_id"].eqNullSafe(flags["paid_id"]), "left").drop("paid_id")
 
 
 def paid_share(active: DataFrame, paid: DataFrame, scope: str = "active") -> DataFrame:
@@ -84,31 +84,16 @@ def paid_share(active: DataFrame, paid: DataFrame, scope: str = "active") -> Dat
     ``scope="all"`` counts every paid customer, active or not.
     """
     if scope == "active":
-        numerator = paid_active(active, paid)
+        counts = with_paid(active, paid).agg(
+            F.count_if("is_paid").alias("paid_active_customers"), F.count(F.lit(1)).alias("active_customers")
+        )
     elif scope == "all":
-        numerator = paid
+        counts = _count(paid, "paid_active_customers").select(
+            "paid_active_customers", _count(active, "n").scalar().alias("active_customers")
+        )
     else:
         raise ValueError(f"scope must be 'active' or 'all', not {scope!r}")
-    return (
-        _count(numerator, "paid_active_customers")
-        .select("paid_active_customers", _count(active, "n").scalar().alias("active_customers"))
-        .withColumn("paid_share_pct", percent(F.col("paid_active_customers"), F.col("active_customers")))
-    )
-
-
-def kpi_summary(
-    kpi1: DataFrame, kpi2: DataFrame, kpi3: DataFrame, min_sessions: int = ENGAGED_MIN_SESSIONS
-) -> DataFrame:
-    """Stack the three KPI percentages as metric/value rows."""
-    parts = [
-        kpi1.select(F.lit(ADOPTION_METRIC).alias("metric"), F.col("session_adoption_rate_pct").alias("value")),
-        kpi2.select(F.lit(engaged_metric_name(min_sessions)).alias("metric"), F.col("engaged_users_pct").alias("value")),
-        kpi3.select(F.lit(PAID_METRIC).alias("metric"), F.col("paid_share_pct").alias("value")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("metric", F.col("value").cast("double"))
+    return counts.withColumn("paid_share_pct", percent(F.col("paid_active_customers"), F.col("active_customers")))
 
 
 def inactive_customers(customers: DataFrame, active: DataFrame) -> DataFrame:
@@ -176,7 +161,7 @@ def _first_days(
     through d reach ``min_sessions``; paid on d when a paid, live plan starts by
     midnight of d and has not ended before the window start.
     """
-    days = in_window(normalize_sessions(sessions), window).select(
+    days = in_window(sessions, window).select(
         "customer_id", "session_id", utc_date(F.col(START_TS)).alias("day")
     )
     # One aggregate serves both firsts: the first day of each (customer, session) pair,
@@ -296,7 +281,7 @@ def monthly_kpis(
     # Months of the span outside ``months`` (when they are not contiguous) fall away in
     # the join with the month list below; filtering on the derived month here would be
     # pushed below the projection and parse every start once more.
-    windowed = in_window(normalize_sessions(sessions), span).select(
+    windowed = in_window(sessions, span).select(
         "customer_id", "session_id", month_key.alias("month")
     )
     per_customer = windowed.groupBy("month", "customer_id").agg(
@@ -343,23 +328,44 @@ def monthly_kpis(
     )
 
 
-def window_kpis(
+def window_totals(
     sessions: DataFrame,
     customers: DataFrame,
     subscriptions: DataFrame,
     window: AnalysisWindow = DEFAULT_WINDOW,
     min_sessions: int = ENGAGED_MIN_SESSIONS,
-    scope: str = "active",
-) -> dict[str, DataFrame]:
-    """kpi1, kpi2, kpi3 and the summary for one window, sharing the windowed sessions."""
+) -> DataFrame:
+    """One row with the active, engaged, paid active and all customers of a window, from one scan of the sessions."""
     per_customer = sessions_per_customer(sessions_in_window(sessions, window))
-    # Active customers are exactly the groups of the per-customer counts.
-    active = per_customer.select("customer_id")
     paid = paid_customers(subscription_flags(subscriptions, window))
-    k1 = adoption_rate(active, customers)
-    k2 = engaged_share(per_customer, min_sessions)
-    k3 = paid_share(active, paid, scope)
-    return {"kpi1": k1, "kpi2": k2, "kpi3": k3, "kpi_summary": kpi_summary(k1, k2, k3, min_sessions)}
+    return (
+        with_paid(per_customer, paid)
+        .agg(
+            F.count(F.lit(1)).alias("active"),
+            F.count_if(F.col("sessions_in_window") >= min_sessions).alias("engaged"),
+            F.count_if("is_paid").alias("paid"),
+        )
+        .withColumn("all_customers", distinct_customer_count(customers))
+    )
+
+
+def kpi_tables(totals: DataFrame, min_sessions: int = ENGAGED_MIN_SESSIONS) -> dict[str, DataFrame]:
+    """kpi1, kpi2, kpi3 and their summary as metric/value rows, from the row of :func:`window_totals`."""
+    row = totals.select(*_kpi_columns(*(F.col(k) for k in ("active", "all_customers", "engaged", "paid"))))
+    rates = {
+        ADOPTION_METRIC: "session_adoption_rate_pct",
+        engaged_metric_name(min_sessions): "engaged_users_pct",
+        PAID_METRIC: "paid_share_pct",
+    }
+    metrics = F.array(
+        *(F.struct(F.lit(name).alias("metric"), F.col(rate).cast("double").alias("value")) for name, rate in rates.items())
+    )
+    return {
+        "kpi1": row.select("customers_with_sessions", "all_customers", "session_adoption_rate_pct"),
+        "kpi2": row.select("engaged_users", "active_users", "engaged_users_pct"),
+        "kpi3": row.select("paid_active_customers", F.col("active_users").alias("active_customers"), "paid_share_pct"),
+        "kpi_summary": row.select(F.inline(metrics)),
+    }
 
 
 def _month_text(ts: Column) -> Column:
@@ -369,33 +375,36 @@ def _month_text(ts: Column) -> Column:
 
 
 def cohort_retention(
-    customers: DataFrame, sessions: DataFrame, months: Sequence[str] = SESSION_MONTHS
+    customers: DataFrame, sessions: DataFrame, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """Share of each signup-month cohort active in each later month of the span.
+    """Share of each signup-month cohort active in each later month.
 
     A customer's cohort is the UTC month of its earliest ``signup_ts`` (null when it
     has none, a cohort of its own).  For every cohort and every month in ``months``
     from the cohort's month on (every month for the null cohort): the cohort's
     customers, those with a session that month, and the percentage.  Sessions of ids
     unknown to customers are not counted.
+
+    ``months`` defaults to those in which some customer has a session in or after its
+    signup month, so new months appear as they land and reset clocks add none.
     """
-    spark = customers.sparkSession
     cohorts = customers.groupBy("customer_id").agg(_month_text(F.min("signup_ts")).alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
-    month_list = spark.range(1).select(F.explode(F.array(*(F.lit(m) for m in months))).alias("month"))
     visits = (
         normalize_sessions(sessions)
         .where(F.col("customer_id").isNotNull())
         .select("customer_id", _month_text(F.col(START_TS)).alias("month"))
         .distinct()
     )
-    # Null-safe semi join: an inferred "month IS NOT NULL" would be pushed down to the
-    # scan and parse every start once more.
-    visits = visits.join(month_list, visits["month"].eqNullSafe(month_list["month"]), "left_semi")
-    active = visits.join(cohorts, "customer_id").groupBy("cohort", "month").agg(
-        F.count(F.lit(1)).alias("active_customers")
+    # At most one row per cohort and month; kept, as the list of months is taken from it too.
+    active = materialize(
+        visits.join(cohorts, "customer_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    grid = sizes.select("cohort", "cohort_customers", F.explode(F.array(*(F.lit(m) for m in months))).alias("month"))
+    if months is None:
+        month_list = active.where(F.col("month") >= F.col("cohort")).agg(F.collect_set("month")).scalar()
+    else:
+        month_list = F.array(*(F.lit(m) for m in months))
+    grid = sizes.select("cohort", "cohort_customers", F.explode(month_list).alias("month"))
     grid = grid.where(F.col("cohort").isNull() | (F.col("month") >= F.col("cohort")))
     joined = grid.join(
         active.withColumnRenamed("cohort", "a_cohort").withColumnRenamed("month", "a_month"),
@@ -416,11 +425,10 @@ __all__ = [
     "adoption_rate",
     "engaged_share",
     "paid_share",
-    "kpi_summary",
+    "window_totals",
+    "kpi_tables",
     "daily_kpis",
     "monthly_kpis",
-    "window_kpis",
     "customer_engagement_profile",
     "inactive_customers",
-    "engaged_customers",
 ]

@@ -2,12 +2,14 @@
 
 The two tables conflict in column names and types, so each is mapped to the
 conformed schema with ``try_`` casts before a ``unionByName``; no schema merge
-is attempted.  Deduplication is one keyed aggregate (``min_by``) whose partial
-aggregation combines repeats inside each task before the shuffle.
+is attempted.  Deduplication deals the events by id and then keeps one row of
+each by a keyed aggregate (``min_by``), whose two steps share one sort.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,19 +87,25 @@ def conformed_scan(events: DataFrame, legacy: DataFrame) -> DataFrame:
     return conform_current(events).unionByName(conform_legacy(legacy)).select(*CONFORMED_COLUMNS)
 
 
-def conformed_events(events: DataFrame, legacy: DataFrame) -> DataFrame:
-    """One row per event id: the current row first, earliest arrival among its repeats."""
-    both = conform_current(events).unionByName(conform_legacy(legacy))
+def conformed_events(
+    events: DataFrame, legacy: DataFrame, columns: Sequence[str] = CONFORMED_COLUMNS
+) -> DataFrame:
+    """One row per event id: the current row first, earliest arrival among its repeats.
+
+    ``columns`` names those to read and return; ``event_id`` is always returned.
+    """
+    both = conform_current(events).unionByName(conform_legacy(legacy)).repartition("event_id")
+    values = [c for c in columns if c != "event_id"]
     priority = F.struct(
         (F.col("source") != "current").alias("legacy_first"),
         F.col("received_at").isNull().alias("no_arrival"),
         F.col("received_at"),
     )
-    row = F.struct(*(F.col(c) for c in CONFORMED_COLUMNS if c != "event_id"))
+    row = F.struct(*values)
     return (
         both.groupBy("event_id")
         .agg(F.min_by(row, priority).alias("r"))
-        .select("event_id", *(F.col(f"r.{c}").alias(c) for c in CONFORMED_COLUMNS if c != "event_id"))
+        .select("event_id", *(F.col(f"r.{c}").alias(c) for c in values))
     )
 
 

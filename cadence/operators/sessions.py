@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, TOP_CUSTOMERS, AnalysisWindow
 from cadence.functions.metrics import percent
@@ -24,10 +25,20 @@ START_TS = "session_start_ts"
 
 
 def normalize_sessions(sessions: DataFrame, column: str | None = None) -> DataFrame:
-    """Add ``session_start_ts``, the instant parsed from the detected start column."""
+    """Add ``session_start_ts``, the instant parsed from the detected start column.
+
+    A table that already stores ``session_start_ts`` as a timestamp keeps it, unless ``column`` is named.
+    """
+    if column is None and stores_start(sessions):
+        return sessions
     return sessions.withColumn(START_TS, session_start_column(sessions, column))
 
 
+def stores_start(sessions: DataFrame) -> bool:
+    """Whether the table holds parsed session starts."""
+    return START_TS in sessions.columns and isinstance(sessions.schema[START_TS].dataType, T.TimestampType)
+
+
 def session_times(sessions: DataFrame, column: str | None = None) -> DataFrame:
     """Session id, customer, raw start text and its normalised instant, every row kept."""
     return normalize_sessions(sessions, column).select(
@@ -46,9 +57,13 @@ def epoch_values(sessions: DataFrame) -> DataFrame:
     )
 
 
-def in_window(df: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, ts: str = START_TS) -> DataFrame:
-    """Rows whose instant falls on a UTC day of ``window``; null instants drop out."""
-    return df.where(window.contains_instant(F.col(ts)))
+def in_window(sessions: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Normalised sessions that start on a UTC day of ``window``; those without a start drop out.
+
+    Stored starts are compared as they are, so the range reaches the Parquet scan.
+    """
+    inside = window.contains_stored_instant if stores_start(sessions) else window.contains_instant
+    return normalize_sessions(sessions).where(inside(F.col(START_TS)))
 
 
 def sessions_in_window(
@@ -58,7 +73,7 @@ def sessions_in_window(
 
     ``extra`` names further session columns to carry along.
     """
-    return in_window(normalize_sessions(sessions), window).select("session_id", "customer_id", START_TS, *extra)
+    return in_window(sessions, window).select("session_id", "customer_id", START_TS, *extra)
 
 
 def active_customers(windowed: DataFrame) -> DataFrame:
@@ -88,6 +103,28 @@ def top_customers(per_customer: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     )
 
 
+def sessions_per_period(sessions: DataFrame, window: AnalysisWindow, next_window: AnalysisWindow) -> DataFrame:
+    """Customers of ``window`` with their distinct sessions there and in ``next_window``, from one scan.
+
+    The windows must not overlap.  ``next_sessions`` is 0 for a customer without sessions in the next one.
+    """
+    span = AnalysisWindow(min(window.first_day, next_window.first_day), max(window.last_day, next_window.last_day))
+    start = F.col(START_TS)
+    period = F.when(window.contains_stored_instant(start), 1).when(next_window.contains_stored_instant(start), 2)
+    counts = (
+        sessions_in_window(sessions, span).groupBy("customer_id", period.alias("period"))
+        .agg(F.count_distinct("session_id").alias("n"))
+    )
+    return (
+        counts.groupBy("customer_id")
+        .agg(
+            F.max(F.when(F.col("period") == 1, F.col("n"))).alias("sessions_in_window"),
+            F.coalesce(F.max(F.when(F.col("period") == 2, F.col("n"))), F.lit(0)).cast("bigint").alias("next_sessions"),
+        )
+        .where(F.col("sessions_in_window").isNotNull())
+    )
+
+
 def frequency_bucket(count: Column) -> Column:
     """'3+ sessions', '2 sessions', otherwise '1 session'."""
     return (
@@ -139,8 +176,8 @@ def device_share(windowed_with_device: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    # The denominator sums the per-kind counts, so the sessions are read and parsed once.
-    total = per_kind.agg(F.sum("sessions")).scalar()
+    # A window over one row per kind, so the sessions are read and parsed once.
+    total = F.sum("sessions").over(Window.partitionBy())
     return per_kind.select(
         "device", "sessions", "customers", percent(F.col("sessions"), total).alias("session_share_pct")
     )

@@ -552,13 +552,13 @@ FROM conformed WHERE event_time IS NOT NULL GROUP BY 1, 2"""
 
 
 COHORT_RETENTION_SQL = f"""WITH {NORMALIZED},
-months AS (SELECT * FROM (VALUES ('2025-06'), ('2025-07'), ('2025-08'), ('2025-09')) t(month)),
 cohorts AS (SELECT customer_id, strftime({utc('min(signup_ts)')}, '%Y-%m') AS cohort FROM customers GROUP BY 1),
 sizes AS (SELECT cohort, count(*) AS cohort_customers FROM cohorts GROUP BY 1),
 visits AS (SELECT DISTINCT customer_id, strftime(session_start_ts, '%Y-%m') AS month FROM norm
            WHERE customer_id IS NOT NULL AND session_start_ts IS NOT NULL),
 active AS (SELECT c.cohort, v.month, count(*) AS n FROM visits v JOIN cohorts c USING (customer_id)
-           GROUP BY 1, 2)
+           GROUP BY 1, 2),
+months AS (SELECT DISTINCT month FROM active WHERE month >= cohort)
 SELECT s.cohort, m.month, s.cohort_customers, coalesce(a.n, 0) AS active_customers,
        {pct('coalesce(a.n, 0)', 's.cohort_customers')} AS retention_pct
 FROM sizes s JOIN months m ON s.cohort IS NULL OR m.month >= s.cohort

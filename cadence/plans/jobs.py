@@ -24,32 +24,31 @@ from cadence.streaming.session_stream import StreamPaths, entries_of, run_sessio
 SESSIONS_GLOB = "sessions.parquet"
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+def _write_and_read(
+    spark: SparkSession, df: DataFrame, name: str, location: str | None = None,
+    fmt: str = "parquet", database: str | None = None,
+) -> DataFrame:
     location = location or new_work_dir(spark, name)
-    path = publish({name: df}, location)[name]
-    return read_gold(spark, path)
+    path = publish({name: df}, location, fmt, database)[name]
+    return read_gold(spark, path, fmt)
 
 
 # --- validation -------------------------------------------------------------------------------
 
 
 def quarantine_sessions(spark: SparkSession, raw: DataFrame, location: str | None = None) -> DataFrame:
-    """Split raw sessions into a validated table and a quarantine table with reasons.
+    """Split raw sessions into validated rows and quarantined rows with reasons, in one pass.
 
-    Each table is written by its own scan of the raw rows: two reads cost less than
-    materialising the whole classified table and reading it twice.  Returns the
-    quarantine table as read back.
+    Both are partitions of the table ``{location}/sessions_checked``: ``outcome=validated`` holds
+    the clean rows with their parsed start, ``outcome=quarantined`` the failing ones.  Returns
+    the quarantined rows as read back, with the columns of ``raw`` and the reason.
     """
-    location = location or new_work_dir(spark, "session_quarantine")
-    classified = curation.classify_sessions(raw)
-    publish(
-        {
-            "sessions_validated": classified.where(F.col("reason").isNull()).drop("reason"),
-            "sessions_quarantine": classified.where(F.col("reason").isNotNull()),
-        },
-        location,
-    )
-    return read_gold(spark, f"{location}/sessions_quarantine")
+    path = f"{location or new_work_dir(spark, 'session_quarantine')}/sessions_checked"
+    outcome = F.when(F.col("reason").isNull(), F.lit("validated")).otherwise(F.lit("quarantined"))
+    classified = curation.classify_sessions(raw).withColumn("outcome", outcome)
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
+    return stored.where(F.col("outcome") == "quarantined").select(*raw.columns, "reason")
 
 
 def quarantine_subscriptions(spark: SparkSession, raw: DataFrame, location: str | None = None) -> DataFrame:
@@ -69,30 +68,21 @@ def publish_engagement_kpis(
     window: AnalysisWindow = DEFAULT_WINDOW,
     min_sessions: int = ENGAGED_MIN_SESSIONS,
     location: str | None = None,
+    fmt: str = "parquet",
+    database: str | None = None,
 ) -> DataFrame:
     """Read every file under the inputs, compute kpi1-3 and the summary, publish them.
 
-    Publishing overwrites, so a rerun leaves the same tables.  Returns the
-    published summary.
+    Publishing overwrites, so a rerun leaves the same tables, in the format ``fmt`` and,
+    with ``database``, in the catalog too.  Returns the published summary.
     """
     location = location or new_work_dir(spark, "engagement_kpis")
     raw = read_table(spark, sessions_path, recursive=True)
     customers = read_table(spark, customers_path, recursive=True)
     subs = read_table(spark, subscriptions_path, recursive=True)
-    # Every KPI derives from the per-customer counts, one row per customer: they are
-    # materialised once, so sessions are scanned and parsed a single time.
-    per_customer = materialize(sessions.sessions_per_customer(sessions.sessions_in_window(raw, window)))
-    active = per_customer.select("customer_id")
-    paid = subscriptions.paid_customers(subscriptions.subscription_flags(subs, window))
-    k1 = kpis.adoption_rate(active, customers)
-    k2 = kpis.engaged_share(per_customer, min_sessions)
-    k3 = kpis.paid_share(active, paid, "active")
-    tables = {"kpi1": k1, "kpi2": k2, "kpi3": k3}
-    paths = publish(tables, location)
-    stored = {name: read_gold(spark, p) for name, p in paths.items()}
-    summary = kpis.kpi_summary(stored["kpi1"], stored["kpi2"], stored["kpi3"], min_sessions)
-    publish({"kpi_summary": summary}, location)
-    return read_gold(spark, f"{location}/kpi_summary")
+    totals = materialize(kpis.window_totals(raw, customers, subs, window, min_sessions))
+    paths = publish(kpis.kpi_tables(totals, min_sessions), location, fmt, database)
+    return read_gold(spark, paths["kpi_summary"], fmt)
 
 
 def publish_daily_kpis(
@@ -168,9 +158,12 @@ def stream_restart(spark: SparkSession, source_dir: str, runs: int = 2, exact: b
     return StreamRun(read_gold(spark, first.paths.output), first.paths, appended)
 
 
-def publish_sessions_alert(spark: SparkSession, counts: DataFrame, location: str | None = None) -> DataFrame:
+def publish_sessions_alert(
+    spark: SparkSession, counts: DataFrame, location: str | None = None,
+    fmt: str = "parquet", database: str | None = None,
+) -> DataFrame:
     """Compare the latest stored window with its recent baseline and publish the alert."""
-    return _write_and_read(spark, traffic.spike_alert(counts), "sessions_alerts", location)
+    return _write_and_read(spark, traffic.spike_alert(counts), "sessions_alerts", location, fmt, database)
 
 
 def publish_feed_gaps(spark: SparkSession, counts: DataFrame, min_gap_minutes: int = 15,
@@ -187,21 +180,26 @@ def publish_gold_tables(
     source_dir: str,
     location: str | None = None,
     glob: str | None = SESSIONS_GLOB,
+    fmt: str = "parquet",
+    database: str | None = None,
 ) -> DataFrame:
     """Publish kpi1-3, kpi_summary, sessions_5m and sessions_alerts by overwrite, twice,
-    and report the rows a reader sees in each."""
+    and report the rows a reader sees in each.
+
+    With ``database`` the six tables are also registered there under these names.
+    """
     location = location or new_work_dir(spark, "gold")
-    window_kpis = kpis.window_kpis(raw_sessions, customers, subs)
+    totals = materialize(kpis.window_totals(raw_sessions, customers, subs))
     stream = stream_session_counts(spark, source_dir, exact=False, glob=glob)
     tables = {
-        **window_kpis,
+        **kpis.kpi_tables(totals),
         "sessions_5m": stream.output,
         "sessions_alerts": traffic.spike_alert(stream.output),
     }
     for _ in range(2):
-        paths = publish(tables, location)
+        paths = publish(tables, location, fmt, database)
     counts = [
-        read_gold(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        read_gold(spark, path, fmt).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         for name, path in paths.items()
     ]
     out = counts[0]

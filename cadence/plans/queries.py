@@ -70,9 +70,10 @@ def _conformed_scan(spark: SparkSession, root: str) -> DataFrame:
     return playback.conformed_scan(src.read(spark, "listen_events"), src.read(spark, "listen_events_legacy"))
 
 
-def _conformed(spark: SparkSession, root: str) -> DataFrame:
+def _conformed(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     src = _src(root)
-    return playback.conformed_events(src.read(spark, "listen_events"), src.read(spark, "listen_events_legacy"))
+    events, legacy = src.read(spark, "listen_events"), src.read(spark, "listen_events_legacy")
+    return playback.conformed_events(events, legacy, columns or playback.CONFORMED_COLUMNS)
 
 
 # --- timestamps and the analysis window ---------------------------------------------------------
@@ -200,9 +201,8 @@ def paid_share_all(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """The three KPI percentages as metric/value rows."""
-    return kpis.window_kpis(_sessions(spark, root), _customers(spark, root), _subscriptions(spark, root))[
-        "kpi_summary"
-    ]
+    totals = kpis.window_totals(_sessions(spark, root), _customers(spark, root), _subscriptions(spark, root))
+    return kpis.kpi_tables(totals)["kpi_summary"]
 
 
 def inactive_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -326,11 +326,6 @@ def stream_restart_resume(spark: SparkSession, root: str) -> DataFrame:
     return jobs.stream_restart(spark, root, runs=3).output
 
 
-def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Session rows the watermarked stream would drop when fed in landing order."""
-    return curation.stream_late_rows(_sessions(spark, root))
-
-
 def sessions_alert_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the spike alert computed on the stored 5-minute stream output."""
     return jobs.publish_sessions_alert(spark, jobs.stream_session_counts(spark, root, exact=False).output)
@@ -367,11 +362,6 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def best_threshold(spark: SparkSession, root: str) -> DataFrame:
     """The candidate threshold with the highest training F1."""
-    return threshold_model(spark, root)
-
-
-def threshold_model(spark: SparkSession, root: str) -> DataFrame:
-    """The fitted threshold (same as :func:`best_threshold`)."""
     train = classifier.training_rows(_split(spark, root))
     return classifier.best_threshold(classifier.threshold_sweep(train, classifier.candidate_thresholds_exact(train)))
 
@@ -403,10 +393,7 @@ def prediction_writeback(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_labels(spark: SparkSession, root: str) -> DataFrame:
     """Window session counts paired with whether each customer stays engaged next month."""
-    raw = _sessions(spark, root)
-    feature = sessions.sessions_per_customer(sessions.sessions_in_window(raw, DEFAULT_WINDOW))
-    label = sessions.sessions_per_customer(sessions.sessions_in_window(raw, LABEL_WINDOW))
-    return classifier.forward_labels(feature, label)
+    return classifier.forward_labels(sessions.sessions_per_period(_sessions(spark, root), DEFAULT_WINDOW, LABEL_WINDOW))
 
 
 # --- playback events ------------------------------------------------------------------------
@@ -424,18 +411,23 @@ def listen_events_conform(spark: SparkSession, root: str) -> DataFrame:
 
 def listening_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Monthly playback volume per client generation."""
-    return playback.listening_by_source(_conformed(spark, root))
+    return playback.listening_by_source(
+        _conformed(spark, root, "source", "customer_id", "event_time", "ms_played")
+    )
 
 
 def customer_listening_time(spark: SparkSession, root: str) -> DataFrame:
     """Events, listened milliseconds and distinct tracks per customer in the window."""
-    return playback.customer_listening_time(_conformed(spark, root))
+    return playback.customer_listening_time(
+        _conformed(spark, root, "customer_id", "track_id", "event_time", "ms_played")
+    )
 
 
 def top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The ten most played tracks of the window with title and artist."""
     src = _src(root)
-    return playback.top_tracks(_conformed(spark, root), src.read(spark, "tracks"), src.read(spark, "artists"))
+    plays = _conformed(spark, root, "track_id", "event_time", "event_type")
+    return playback.top_tracks(plays, src.read(spark, "tracks"), src.read(spark, "artists"))
 
 
 # --- curation and loading -------------------------------------------------------------------

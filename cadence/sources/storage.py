@@ -2,8 +2,8 @@
 
 Work data lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted Spark driver see the same
-files.  When the setting is absent (a bare local session), the folder is placed
-under the session's warehouse directory and the setting is filled in for it.
+files.  A local session without the setting uses a folder under its warehouse directory,
+and the setting is filled in for it; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set from the warehouse if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the Spark driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

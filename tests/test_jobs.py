@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from cadence.operators import kpis
 from cadence.plans import jobs
 from cadence.sources.tables import SESSION_COLUMNS, TableSource, read_recursive
 
@@ -136,3 +138,46 @@ def test_publish_registers_catalog_tables(spark):
     assert spark.table("default.gold_probe").count() == 1
     publish({"gold_probe": two}, location, database="default")
     assert sorted(r.k for r in spark.table("default.gold_probe").collect()) == [2, 3]
+
+
+def test_gold_tables_are_read_back_by_name(spark):
+    src = TableSource(data_dir("sf0.001"))
+    read = [src.read(spark, n) for n in ("sessions", "customers", "subscriptions")]
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold_by_name")
+    counts = jobs.publish_gold_tables(spark, *read, data_dir("sf0.001"), location=os.path.join(_fresh(), "gold"), database="gold_by_name")
+    rows = {r.table: r.rows for r in counts.collect()}
+    assert set(rows) == {"kpi1", "kpi2", "kpi3", "kpi_summary", "sessions_5m", "sessions_alerts"}
+    assert {name: spark.table(f"gold_by_name.{name}").count() for name in rows} == rows
+
+
+def test_session_quarantine_keeps_every_row_in_one_of_two_parts(spark):
+    # Rows made up for the test: one clean, one for each reason in the order of the checks, one failing several.
+    at = dt.datetime(2025, 7, 1, 12)
+    rows = [
+        (1, 5, "2025-07-01 11:00:00", "ios", 60, at),
+        (None, None, "N/A", "ios", 60, at),
+        (2, None, "N/A", "ios", 60, at),
+        (3, 5, "2025-02-30", "ios", 60, at),
+        (4, 5, "2025-07-01 12:00:01", "ios", 60, at),
+    ]
+    schema = "session_id long, customer_id long, start_timestamp string, device string, duration_sec int, ingested_at timestamp"
+    location = _fresh()
+    failing = jobs.quarantine_sessions(spark, spark.createDataFrame(rows, schema), location=location)
+    assert sorted((r.session_id or 0, r.reason) for r in failing.collect()) == [
+        (0, "missing_session_id"), (2, "missing_customer_id"), (3, "unparseable_start"), (4, "start_after_ingest"),
+    ]
+    clean = spark.read.parquet(os.path.join(location, "sessions_checked")).where("outcome = 'validated'").collect()
+    assert [(r.session_id, r.session_start_ts) for r in clean] == [(1, dt.datetime(2025, 7, 1, 11))]
+
+
+def test_retention_covers_new_months(spark):
+    # Customer 1 signed up in September and came back in October; customer 2 has a reset clock.
+    customers = spark.createDataFrame([(1, dt.datetime(2025, 9, 3)), (2, None)], "customer_id long, signup_ts timestamp")
+    visits = spark.createDataFrame(
+        [(1, "2025-09-04"), (1, "2025-10-05"), (1, "2025-10-06"), (2, "1970-01-01")], "customer_id long, start_timestamp string"
+    )
+    got = {(r.cohort, r.month): (r.active_customers, r.retention_pct) for r in kpis.cohort_retention(customers, visits).collect()}
+    assert got == {
+        ("2025-09", "2025-09"): (1, 100.0), ("2025-09", "2025-10"): (1, 100.0),
+        (None, "2025-09"): (0, 0.0), (None, "2025-10"): (0, 0.0),
+    }

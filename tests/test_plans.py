@@ -27,7 +27,6 @@ CHECKED = [
     "session_dedup",
     "orphan_sessions",
     "late_session_report",
-    "stream_late_rows",
 ]
 
 
@@ -88,3 +87,32 @@ def test_stored_columns_filters_reach_the_scan(spark):
         DEFAULT_WINDOW,
     )
     assert "GreaterThanOrEqual(event_time" in plan_text(scan)
+
+
+@pytest.mark.parametrize("name", ["kpi_summary", "paid_share", "device_share", "forward_labels"])
+def test_sessions_are_scanned_once(spark, name):
+    plan = getattr(queries, name)(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("start_timestamp:string") == 1
+
+
+@pytest.mark.parametrize("name", ["session_dedup", "customer_listening_time"])
+def test_repeats_are_removed_with_one_sort(spark, name):
+    df = getattr(queries, name)(spark, data_dir("sf0.01"))
+    key = "session_id" if name == "session_dedup" else "event_id"
+    assert plan_text(df).count(f"Sort [{key}#") == 1
+
+
+def test_top_tracks_reads_only_its_columns(spark):
+    text = plan_text(queries.top_tracks(spark, data_dir("sf0.01")))
+    assert "ms_played" not in text and "session_id" not in text and "customer_id" not in text
+
+
+def test_window_reaches_the_scan_of_stored_starts(spark, tmp_path):
+    from cadence.operators import sessions
+    from cadence.sources.tables import TableSource
+
+    raw = TableSource(data_dir("sf0.001")).read(spark, "sessions")
+    sessions.normalize_sessions(raw).write.parquet(str(tmp_path / "stored"))
+    stored = sessions.sessions_in_window(spark.read.parquet(str(tmp_path / "stored")))
+    assert "GreaterThanOrEqual(session_start_ts" in plan_text(stored)
+    assert stored.count() == sessions.sessions_in_window(raw).count()

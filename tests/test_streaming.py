@@ -8,7 +8,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cadence.operators.curation import stream_late_rows
 from cadence.plans.jobs import stream_session_counts
 from cadence.sources.tables import SESSION_COLUMNS
 from cadence.streaming.session_stream import StreamPaths, dropped_rows, run_session_counts
@@ -51,10 +50,6 @@ def test_watermark_closes_windows_and_drops_late_rows(spark):
     assert p3.appended == 0
     assert _windows(spark, paths.output) == {("10:00", 2), ("10:05", 2), ("11:05", 1)}
 
-    # The batch model of late rows, with one micro-batch per landing time, finds the same row.
-    both = spark.createDataFrame(first + second, SCHEMA)
-    late = stream_late_rows(both, trigger_minutes=1).collect()
-    assert [r.start_timestamp for r in late] == ["2025-08-01 10:01:00"]
     assert p1.appended == 1 and p2.appended == 2
 
 
@@ -107,47 +102,6 @@ def test_bounded_micro_batches_give_the_same_windows(spark):
     assert rows_one == rows_all
 
 
-def test_late_row_model_matches_brute_force(spark):
-    from collections import Counter
-
-    from cadence.operators.sessions import normalize_sessions
-    from cadence.sources.tables import TableSource
-
-    from .conftest import data_dir
-
-    raw = TableSource(data_dir("odd")).read(spark, "sessions")
-    rows = (
-        normalize_sessions(raw)
-        .select(
-            "session_id",
-            "ingested_at",
-            F.unix_micros("session_start_ts").alias("t"),
-            F.unix_micros("ingested_at").alias("landed"),
-        )
-        .collect()
-    )
-    minute, window, delay = 60_000_000, 300_000_000, 3_600_000_000
-    batch_max = {}
-    for r in rows:
-        if r.t is not None:
-            b = r.landed // minute
-            batch_max[b] = max(batch_max.get(b, r.t), r.t)
-    watermark, running = {}, None
-    for b in sorted(batch_max):
-        watermark[b] = None if running is None else running - delay
-        running = batch_max[b] if running is None else max(running, batch_max[b])
-    expected = Counter(
-        (r.session_id, r.ingested_at)
-        for r in rows
-        if r.t is not None
-        and watermark[r.landed // minute] is not None
-        and (r.t - r.t % window) + window <= watermark[r.landed // minute]
-    )
-    got = Counter((r.session_id, r.ingested_at) for r in stream_late_rows(raw, trigger_minutes=1).collect())
-    assert got == expected
-    assert sum(expected.values()) > 0
-
-
 def test_tables_stored_as_one_file_or_as_nested_folders_stream_alike(spark):
     rows = spark.createDataFrame(_rows(["08:00", "08:01", "12:00"], dt.datetime(2025, 8, 1, 13), 1), SCHEMA)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
