@@ -156,6 +156,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def month_text(ts: Column) -> Column:
+    """UTC month of an instant as 'yyyy-MM'; null stays null."""
+    day = utc_date(ts)
+    return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
+
+
 def utc_midnight(day: Column) -> Column:
     """The instant of midnight UTC at the start of a date."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * MICROS_PER_DAY)

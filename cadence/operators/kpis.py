@@ -10,6 +10,7 @@ per day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ from cadence.config import (
 )
 from cadence.functions.metrics import percent
 from cadence.functions.subscriptions import is_live, is_paid
-from cadence.functions.timestamps import utc_date, utc_midnight
+from cadence.functions.timestamps import month_text, utc_date, utc_midnight
 from cadence.operators.sessions import (
     START_TS,
     in_window,
@@ -35,6 +36,9 @@ from cadence.operators.sessions import (
 from cadence.operators.subscriptions import normalize_subscriptions, paid_customers, subscription_flags
 from cadence.sources.storage import materialize
 
+#: Days over which active customers are counted.
+ACTIVE_SPANS = (1, 7, 30)
+
 ADOPTION_METRIC = "Session Adoption Rate (%)"
 PAID_METRIC = "Paid Share (%)"
 
@@ -368,10 +372,36 @@ def kpi_tables(totals: DataFrame, min_sessions: int = ENGAGED_MIN_SESSIONS) -> d
     }
 
 
-def _month_text(ts: Column) -> Column:
-    """UTC month of an instant as 'yyyy-MM'; null stays null."""
-    day = utc_date(ts)
-    return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
+def rolling_active_customers(sessions: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Customers active on each day of the window, in the 7 days and in the 30 days ending with it.
+
+    A visit keeps a customer active for that many days or until the next visit begins its
+    own span.  So the counts are running sums of spans that begin and end, and no visit is
+    copied to all the days that it counts for.  A null customer id is one customer.
+    """
+    reach = AnalysisWindow(window.first_day - dt.timedelta(days=max(ACTIVE_SPANS) - 1), window.last_day)
+    days = in_window(sessions, reach).select("customer_id", utc_date(F.col(START_TS)).alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    edges = F.array(
+        *(
+            F.struct(day.alias("day"), F.lit(span).alias("span"), F.lit(change).alias("change"))
+            for span in ACTIVE_SPANS
+            for day, change in ((F.col("day"), 1), (F.least(F.date_add("day", span), "following"), -1))
+        )
+    )
+    changes = (
+        days.withColumn("following", following).select(F.inline(edges)).groupBy("day")
+        .agg(*(F.sum(F.when(F.col("span") == span, F.col("change"))).alias(f"change_{span}d") for span in ACTIVE_SPANS))
+    )
+    calendar = sessions.sparkSession.range(1).select(F.explode(F.sequence(reach.first_lit(), reach.last_lit())).alias("day"))
+    # The running sums run over a bounded calendar.
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    active = calendar.join(changes, "day", "left").select(
+        "day", *(F.coalesce(F.sum(f"change_{s}d").over(upto), F.lit(0)).alias(f"active_{s}d") for s in ACTIVE_SPANS)
+    )
+    return active.where(F.col("day") >= window.first_lit()).withColumn(
+        "stickiness_pct", percent(F.col("active_1d"), F.col("active_30d"))
+    )
 
 
 def cohort_retention(
@@ -388,12 +418,12 @@ def cohort_retention(
     ``months`` defaults to those in which some customer has a session in or after its
     signup month, so new months appear as they land and reset clocks add none.
     """
-    cohorts = customers.groupBy("customer_id").agg(_month_text(F.min("signup_ts")).alias("cohort"))
+    cohorts = customers.groupBy("customer_id").agg(month_text(F.min("signup_ts")).alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
     visits = (
         normalize_sessions(sessions)
         .where(F.col("customer_id").isNotNull())
-        .select("customer_id", _month_text(F.col(START_TS)).alias("month"))
+        .select("customer_id", month_text(F.col(START_TS)).alias("month"))
         .distinct()
     )
     # At most one row per cohort and month; kept, as the list of months is taken from it too.

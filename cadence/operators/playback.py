@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, TOP_N, AnalysisWindow
-from cadence.functions.timestamps import strip_whitespace, utc_date
+from cadence.functions.timestamps import month_text, strip_whitespace, utc_date
 
 CONFORMED_COLUMNS = (
     "source",
@@ -175,3 +175,30 @@ def listening_by_source(conformed: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(ms > 0, ms)), F.lit(0)).cast("bigint").alias("listened_ms"),
         )
     )
+
+
+def artist_monthly_listeners(conformed: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays, distinct listeners and listened milliseconds per UTC month and artist.
+
+    Events whose track has no known artist form a group with a null artist, so none is lost.
+    Events are first combined per month, track and customer, so a popular track joins the
+    catalog with one row per listener.
+    """
+    ms, play = F.col("ms_played"), F.col("event_type") == "play"
+    per_listener = (
+        conformed.where(F.col("event_time").isNotNull())
+        .groupBy(month_text(F.col("event_time")).alias("month"), "track_id", "customer_id")
+        .agg(F.count_if(play).alias("plays"), F.coalesce(F.sum(F.when(ms > 0, ms)), F.lit(0)).alias("listened_ms"))
+    )
+    per_artist = (
+        per_listener.join(tracks.select("track_id", "artist_id"), "track_id", "left").groupBy("month", "artist_id")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count_distinct(F.when(F.col("plays") > 0, F.col("customer_id"))).alias("listeners"),
+            F.sum("listened_ms").alias("listened_ms"),
+        )
+    )
+    names = artists.select("artist_id", F.col("name").alias("artist_name"))
+    return per_artist.join(names, "artist_id", "left").select(
+        "month", "artist_id", "artist_name", "plays", "listeners", "listened_ms"
+    )

@@ -181,3 +181,26 @@ def device_share(windowed_with_device: DataFrame) -> DataFrame:
     return per_kind.select(
         "device", "sessions", "customers", percent(F.col("sessions"), total).alias("session_share_pct")
     )
+
+
+def session_length_distribution(sessions: DataFrame, longest_sec: int = 86_400) -> DataFrame:
+    """Durations per client kind: quartiles and p95 of the plausible ones, and counts of the others.
+
+    Missing, negative, zero and longer than ``longest_sec`` are counted apart.  Repeated
+    deliveries of a session count once for each duration; rows without an id count each.
+    """
+    length, n = F.col("duration_sec"), F.col("n")
+    distinct = sessions.groupBy("session_id", device_kind(F.col("device")).alias("client_kind"), "duration_sec").count()
+    weight = F.when(F.col("session_id").isNull(), F.col("count")).otherwise(1)
+    lengths = distinct.groupBy("client_kind", "duration_sec").agg(F.sum(weight).alias("n"))
+    plausible = (length > 0) & (length <= longest_sec)
+    tests = {
+        "missing": length.isNull(), "negative": length < 0, "zero": length == 0,
+        "too_long": length > longest_sec, "plausible": plausible,
+    }
+    shares = (25, 50, 75, 95)
+    return lengths.groupBy("client_kind").agg(
+        F.sum(n).alias("sessions"),
+        *(F.coalesce(F.sum(F.when(test, n)), F.lit(0)).alias(name) for name, test in tests.items()),
+        F.percentile(F.when(plausible, length), [p / 100 for p in shares], n).alias("p"),
+    ).select("client_kind", "sessions", *tests, *(F.col("p")[i].alias(f"p{p}_sec") for i, p in enumerate(shares)))

@@ -565,8 +565,56 @@ FROM sizes s JOIN months m ON s.cohort IS NULL OR m.month >= s.cohort
 LEFT JOIN active a ON a.cohort IS NOT DISTINCT FROM s.cohort AND a.month = m.month"""
 
 
+SUBSCRIPTION_CHURN_SQL = f"""WITH {FLAGS},
+bought AS (SELECT * FROM flagged WHERE is_paid AND customer_id IS NOT NULL AND sub_start_ts IS NOT NULL),
+ended AS (SELECT customer_id, max(sub_end_ts) AS ended_at FROM bought WHERE is_live GROUP BY 1
+          HAVING count(*) = count(sub_end_ts))
+SELECT * FROM ended e WHERE CAST(ended_at AS DATE) BETWEEN DATE '2025-07-01' AND DATE '2025-08-31'
+AND NOT EXISTS (SELECT 1 FROM bought b WHERE b.customer_id = e.customer_id AND b.sub_start_ts >= e.ended_at
+                AND coalesce(b.sub_end_ts > e.ended_at, true))"""
+
+FREE_TO_PAID_CONVERSION_SQL = f"""WITH {FLAGS},
+known AS (SELECT * FROM flagged WHERE customer_id IS NOT NULL AND sub_start_ts IS NOT NULL),
+began AS (SELECT customer_id, min(sub_start_ts) AS f FROM known WHERE subscription_type ILIKE '%free%' GROUP BY 1),
+judged AS (SELECT f, EXISTS (SELECT 1 FROM known k WHERE k.customer_id = b.customer_id AND is_paid AND sub_start_ts > f) AS later
+           FROM began b WHERE NOT EXISTS
+           (SELECT 1 FROM known k WHERE k.customer_id = b.customer_id AND is_paid AND sub_start_ts <= f))
+SELECT strftime(f, '%Y-%m') AS month, count(*) AS free_starters, count(*) FILTER (WHERE later) AS converted,
+       {pct('count(*) FILTER (WHERE later)', 'count(*)')} AS conversion_pct FROM judged GROUP BY 1"""
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""WITH {NORMALIZED},
+seen AS (SELECT DISTINCT coalesce(customer_id, -1) AS c, CAST(session_start_ts AS DATE) AS d FROM norm
+         WHERE session_start_ts IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-07-01', DATE '2025-08-31', INTERVAL 1 DAY)) AS DATE) AS day),
+counted AS (SELECT day, count(DISTINCT c) FILTER (WHERE d = day) AS a, count(DISTINCT c) FILTER (WHERE d > day - 7) AS b,
+            count(DISTINCT c) AS m FROM days LEFT JOIN seen ON d <= day AND d > day - 30 GROUP BY day)
+SELECT day, a AS active_1d, b AS active_7d, m AS active_30d, {pct('a', 'm')} AS stickiness_pct FROM counted"""
+
+_LENGTH = "duration_sec > 0 AND duration_sec <= 86400"
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""WITH kinds AS (SELECT session_id, lower(trim(device)) AS client_kind, duration_sec FROM sessions),
+counted AS (SELECT DISTINCT * FROM kinds WHERE session_id IS NOT NULL UNION ALL SELECT * FROM kinds WHERE session_id IS NULL)
+SELECT client_kind, count(*) AS sessions, count(*) FILTER (WHERE duration_sec IS NULL) AS missing,
+       count(*) FILTER (WHERE duration_sec < 0) AS negative, count(*) FILTER (WHERE duration_sec = 0) AS zero,
+       count(*) FILTER (WHERE duration_sec > 86400) AS too_long, count(*) FILTER (WHERE {_LENGTH}) AS plausible,
+       {", ".join(f"quantile_cont(duration_sec, 0.{p}) FILTER (WHERE {_LENGTH}) AS p{p}_sec" for p in (25, 50, 75, 95))}
+FROM counted GROUP BY 1"""
+
+ARTIST_MONTHLY_LISTENERS_SQL = f"""WITH {CONFORMED}
+SELECT strftime(event_time, '%Y-%m') AS month, t.artist_id, any_value(a.name) AS artist_name,
+       count(*) FILTER (WHERE event_type = 'play') AS plays,
+       count(DISTINCT customer_id) FILTER (WHERE event_type = 'play') AS listeners,
+       CAST(coalesce(sum(ms_played) FILTER (WHERE ms_played > 0), 0) AS BIGINT) AS listened_ms
+FROM conformed LEFT JOIN tracks t USING (track_id) LEFT JOIN artists a ON a.artist_id = t.artist_id
+WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+
 # Report name -> expected SQL.
 EXPECTED_SQL = {
+    "subscription_churn": SUBSCRIPTION_CHURN_SQL,
+    "free_to_paid_conversion": FREE_TO_PAID_CONVERSION_SQL,
+    "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS_SQL,
+    "session_length_distribution": SESSION_LENGTH_DISTRIBUTION_SQL,
+    "artist_monthly_listeners": ARTIST_MONTHLY_LISTENERS_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
     "device_share": DEVICE_SHARE_SQL,
     "listening_by_source": LISTENING_BY_SOURCE_SQL,

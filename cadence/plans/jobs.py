@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, AnalysisWindow
+from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, LABEL_WINDOW, AnalysisWindow
 from cadence.operators import classifier, curation, kpis, sessions, subscriptions, traffic
 from cadence.sources.sinks import folder_counts, land_monthly, publish, read_gold
 from cadence.sources.storage import child_folders, materialize, new_work_dir
@@ -269,6 +269,37 @@ def run_engagement_model(
     return fitted
 
 
+@dataclass
+class RetentionModel:
+    predictions: DataFrame
+    holdout: DataFrame
+
+
+def run_retention_model(
+    spark: SparkSession,
+    raw_sessions: DataFrame,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    next_window: AnalysisWindow = LABEL_WINDOW,
+    location: str | None = None,
+) -> RetentionModel:
+    """Learn from the sessions of ``window`` which customers stay engaged in ``next_window``.
+
+    The threshold is chosen on the training customers alone.  Writes the predictions for all
+    customers as ``retention_predictions`` and the cells and metrics of the test customers as
+    ``retention_holdout``, replacing both.
+    """
+    location = location or new_work_dir(spark, "retention_model")
+    labelled = classifier.forward_labels(sessions.sessions_per_period(raw_sessions, window, next_window))
+    features = materialize(classifier.train_test_split(labelled.drop("future_sessions")))
+    train = classifier.training_rows(features)
+    model = materialize(classifier.best_threshold(classifier.threshold_sweep(train, classifier.candidate_thresholds_exact(train))))
+    threshold = model.select("threshold").scalar()
+    predicted = classifier.predict(features.withColumn("threshold", threshold), F.col("threshold"))
+    holdout = classifier.holdout_metrics(classifier.test_rows(features), model)
+    paths = publish({"retention_predictions": predicted, "retention_holdout": holdout}, location)
+    return RetentionModel(*(read_gold(spark, path) for path in paths.values()))
+
+
 # --- playback events and curation -------------------------------------------------------------
 
 

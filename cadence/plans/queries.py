@@ -136,6 +136,11 @@ def device_share(spark: SparkSession, root: str) -> DataFrame:
     return sessions.device_share(sessions.sessions_in_window(_sessions(spark, root), DEFAULT_WINDOW, ("device",)))
 
 
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Session durations per client kind, implausible ones counted apart."""
+    return sessions.session_length_distribution(_sessions(spark, root))
+
+
 def frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Active customers per frequency bucket (1 session, 2 sessions, 3+ sessions)."""
     return sessions.frequency_distribution(_per_customer(spark, root))
@@ -176,6 +181,16 @@ def subscription_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return jobs.quarantine_subscriptions(spark, _subscriptions(spark, root))
 
 
+def subscription_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose last paid, live plan ended in the window with no later paid plan."""
+    return subscriptions.churned_customers(_flags(spark, root))
+
+
+def free_to_paid_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers who began on a free plan and later took a paid one, by starting month."""
+    return subscriptions.free_to_paid_conversion(_flags(spark, root))
+
+
 # --- KPIs ------------------------------------------------------------------------------------
 
 
@@ -225,6 +240,11 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return kpis.cohort_retention(_customers(spark, root), _sessions(spark, root))
 
 
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, 7-day and 30-day active customers and their ratio for each day of the window."""
+    return kpis.rolling_active_customers(_sessions(spark, root))
+
+
 def daily_kpi_publish(spark: SparkSession, root: str) -> DataFrame:
     """The three KPIs from the window start through each day, as written to the daily KPI table."""
     return jobs.publish_daily_kpis(
@@ -396,6 +416,13 @@ def forward_labels(spark: SparkSession, root: str) -> DataFrame:
     return classifier.forward_labels(sessions.sessions_per_period(_sessions(spark, root), DEFAULT_WINDOW, LABEL_WINDOW))
 
 
+def retention_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predict who stays engaged in September from July and August; returns the stored predictions."""
+    return jobs.run_retention_model(spark, _sessions(spark, root)).predictions.select(
+        "customer_id", "sessions_in_window", "label", "split", "threshold", "prediction"
+    )
+
+
 # --- playback events ------------------------------------------------------------------------
 
 
@@ -423,6 +450,13 @@ def customer_listening_time(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def artist_monthly_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners, plays and listening time of every artist by month."""
+    src = _src(root)
+    events = _conformed(spark, root, "customer_id", "track_id", "event_time", "event_type", "ms_played")
+    return playback.artist_monthly_listeners(events, src.read(spark, "tracks"), src.read(spark, "artists"))
+
+
 def top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The ten most played tracks of the window with title and artist."""
     src = _src(root)

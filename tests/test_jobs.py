@@ -181,3 +181,23 @@ def test_retention_covers_new_months(spark):
         ("2025-09", "2025-09"): (1, 100.0), ("2025-09", "2025-10"): (1, 100.0),
         (None, "2025-09"): (0, 0.0), (None, "2025-10"): (0, 0.0),
     }
+
+
+def test_retention_threshold_comes_from_training_customers(spark):
+    src = TableSource(data_dir("sf0.001"))
+    model = jobs.run_retention_model(spark, src.read(spark, "sessions"))
+    rows = model.predictions.collect()
+    assert len({r.threshold for r in rows}) == 1
+    assert all(r.prediction == (r.sessions_in_window >= r.threshold) for r in rows)
+
+    def f1(threshold):
+        train = [(r.label, r.sessions_in_window >= threshold) for r in rows if r.split == "train"]
+        hits = sum(label and guess for label, guess in train)
+        wrong = sum(bool(label) != guess for label, guess in train)
+        return 2 * hits / (2 * hits + wrong) if hits or wrong else 0.0
+
+    counts = sorted(r.sessions_in_window for r in rows if r.split == "train")
+    candidates = {next(v for k, v in enumerate(counts, 1) if 20 * k >= i * len(counts)) for i in range(1, 20)}
+    assert rows[0].threshold == min(candidates, key=lambda v: (-f1(v), v))
+    cells = model.holdout.first()
+    assert cells.TP + cells.FP + cells.TN + cells.FN == sum(r.split == "test" for r in rows)
