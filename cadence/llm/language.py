@@ -160,7 +160,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     n = len(model.languages)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = _scorer(model)
+        words = _scorer(model) if n else {}
         for texts in batches:
             rows = []
             for value in texts:
