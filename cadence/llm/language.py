@@ -29,6 +29,12 @@ TRAIN_DOCUMENTS = 5_000
 #: Letters scored at once; a longer word counts as several.
 SPAN = 24
 LONGEST = 12
+#: Labelled documents per language from which the usual fit is taken, about.
+CHECKED_DOCUMENTS = 500
+#: What a text's log-likelihood per letter may lack to the lowest twentieth of its language: half the probability.
+MARGIN = 0.7
+#: What the log-likelihood of a whole text may lack besides, so that a key or a few names do not condemn a short one.
+SLACK = 100.0
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -152,9 +158,11 @@ def _scorer(model: LanguageModel) -> Memo:
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang`` and ``score``, the language's posterior probability given equal priors.
+    """Struct of ``lang``, ``score``, ``log_likelihood`` and ``n_letters``.
 
-    A text that is null or has no letters is ``und`` with score 0, and so is every text under a
+    The score is the language's posterior probability given equal priors.  It tells the languages
+    apart, but not a text in none of them; for that, see ``fits``.  The log-likelihood is that of
+    the text's ``n_letters`` letters and word starts under the language.  A text that is null or has no letters is ``und`` with score 0, and so is every text under a
     model without languages.  Equal scores go to the language that sorts first.
     """
     n = len(model.languages)
@@ -167,10 +175,39 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 found = [" " + word for word in letters(value)] if n else []
                 total = np.log(np.array([words[word] for word in found])).sum(0) if found else None
                 if total is None:
-                    rows.append((UNDETERMINED, 0.0))
+                    rows.append((UNDETERMINED, 0.0, 0.0, 0))
                     continue
                 best = int(total.argmax())
-                rows.append((model.languages[best], 1 / np.exp(total - total[best]).sum()))
-            yield pd.DataFrame(rows, columns=["lang", "score"])
+                score = 1 / np.exp(total - total[best]).sum()
+                rows.append((model.languages[best], score, total[best], sum(map(len, found))))
+            yield pd.DataFrame(rows, columns=["lang", "score", "log_likelihood", "n_letters"])
 
-    return F.pandas_udf(predict, "lang string, score double")(text)
+    return F.pandas_udf(predict, "lang string, score double, log_likelihood double, n_letters long")(text)
+
+
+def usual_fits(labelled: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text") -> dict[str, float]:
+    """Per language the log-likelihood per letter that all but a twentieth of its documents exceed.
+
+    ``labelled`` should not be what the model was fitted on, whose texts fit it better than others.
+    About ``CHECKED_DOCUMENTS`` documents of each language are used, chosen by hash.
+    """
+    rows = labelled.where(F.col(lang_col).isin(*model.languages) & F.col(text_col).isNotNull())
+    shares = {r[0]: min(1.0, CHECKED_DOCUMENTS / r[1]) for r in rows.groupBy(lang_col).count().collect()}
+    if not shares:
+        return {}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col(lang_col)]
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit("fit"), text_col), F.lit(1_000_000)) < share * 1_000_000)
+    found = chosen.select(F.col(lang_col).alias("label"), identify(F.col(text_col), model).alias("found")).select("label", "found.*")
+    fit_of = F.percentile(F.col("log_likelihood") / F.col("n_letters"), 0.05)
+    return dict(map(tuple, found.where("lang = label").groupBy("lang").agg(fit_of).collect()))
+
+
+def fits(found: Column, usual: dict[str, float]) -> Column:
+    """Whether a text identified as ``found`` is about as probable as the documents of its language.
+
+    Languages without a usual fit have nothing to compare with, so their texts fit.
+    """
+    if not usual:
+        return F.lit(True)
+    least = F.create_map(*(F.lit(x) for lang, fit in usual.items() for x in (lang, fit - MARGIN)))[found["lang"]]
+    return F.coalesce(found["log_likelihood"] >= least * found["n_letters"] - SLACK, F.lit(True))
