@@ -1,0 +1,13 @@
+"""Stages of the corpus pipeline on documents made up for the tests."""
+
+import corpus_pipeline
+
+
+def test_one_of_similar_rows_stays_whatever_their_ids(spark, tmp_path):
+    text = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcde"}
+    rows = [(None, text["a"]), (None, text["b"]), (None, text["b"] + " end"), (4, text["c"]), (4, text["c"])]
+    rows += [(5, text["d"]), (None, text["d"]), (6, text["e"]), (3, text["e"]), (6, "something else"), (None, ""), (None, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    found = sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept)
+    assert found == sorted([(0, text["a"]), (0, text["b"]), (4, text["c"]), (5, text["d"]), (3, text["e"]), (6, "something else"), (0, ""), (0, "")])
