@@ -26,7 +26,6 @@ WIDTH = 13
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Windows that a task handles at once, which bounds its memory.
 CHUNK = 1_000_000
-LOW = np.uint64(48)
 
 FOUND = "part int, answered boolean, ids binary, counts binary, codes binary"
 
@@ -41,10 +40,9 @@ def window_hashes(words: list[bytes], width: int = WIDTH) -> np.ndarray:
     return rolled
 
 
-def window_codes(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The number of the task that compares a hash (top 16 bits) over the hash's low 48 bits."""
-    part = ((hashes >> LOW) * np.uint64(parts)) >> np.uint64(16)
-    return (part << LOW) | (hashes & np.uint64(2**48 - 1))
+def part_of(codes: np.ndarray, parts: int) -> np.ndarray:
+    """The number of the task that compares a window hash, from the hash's top 16 bits."""
+    return (((codes >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16)).astype(np.uint16)
 
 
 def _later(codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +65,9 @@ def _runs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(part: int, answered: bool, ids: np.ndarray, codes: np.ndarray) -> tuple:
-    """Entries of one task as a row; the part is implied by the row where codes are questions."""
+    """Entries of one task as a row."""
     owners, counts = _runs(ids)
-    body = codes.astype("<u8").tobytes() if answered else codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-    return part, answered, owners.tobytes(), counts.tobytes(), body
+    return part, answered, owners.tobytes(), counts.tobytes(), codes.astype("<u8").tobytes()
 
 
 def _ask(documents: list[tuple[int, list[bytes]]], width: int, parts: int) -> Iterator[tuple]:
@@ -78,12 +75,12 @@ def _ask(documents: list[tuple[int, list[bytes]]], width: int, parts: int) -> It
     documents.sort(key=lambda d: d[0])
     hashes = [window_hashes(words, width) for _, words in documents]
     ids = np.repeat(np.array([d for d, _ in documents], np.int64), [len(h) for h in hashes])
-    codes = window_codes(np.concatenate(hashes), parts)
+    codes = np.concatenate(hashes)
     later, first = _later(codes, ids)
     if later.any():
         yield _pack(int(codes[0] % np.uint64(parts)), True, ids[later], codes[later])
     ids, codes = ids[first], codes[first]
-    part = (codes >> LOW).astype(np.uint16)
+    part = part_of(codes, parts)
     order = np.argsort(part, kind="stable")
     ids, codes, part = ids[order], codes[order], part[order]
     bounds = np.searchsorted(part, np.arange(parts + 1))
@@ -119,14 +116,11 @@ def _questions(width: int, parts: int):
 
 
 def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and codes of questions; codes lack the part, which all rows of a task share."""
+    """Ids and codes of questions."""
     ids = np.concatenate(
         [np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32)) for i, c in zip(rows.ids, rows.counts, strict=True)]
     )
-    raw = np.frombuffer(b"".join(rows.codes), np.uint8).reshape(-1, 6)
-    codes = np.zeros((len(raw), 8), np.uint8)
-    codes[:, :6] = raw
-    return ids, codes.view("<u8").ravel()
+    return ids, np.frombuffer(b"".join(rows.codes), "<u8")
 
 
 def _by_document(ids: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
@@ -146,14 +140,13 @@ def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids = np.repeat(np.frombuffer(row.ids, np.int64), np.frombuffer(row.counts, np.int32))
             yield _by_document(ids, np.frombuffer(row.codes, "<u8"))
         if not batch.answered.all():
-            asked.append((batch.part[~batch.answered].iloc[0], *_unpack(batch[~batch.answered])))
+            asked.append(_unpack(batch[~batch.answered]))
     if asked:
-        part = np.uint64(asked[0][0]) << LOW
         for some in range(8):  # equal codes have equal low bits, so an eighth can be compared by itself
-            chosen = [codes % np.uint64(8) == some for _, _, codes in asked]
-            ids, codes = (np.concatenate([a[k][c] for a, c in zip(asked, chosen, strict=True)]) for k in (1, 2))
+            chosen = [codes % np.uint64(8) == some for _, codes in asked]
+            ids, codes = (np.concatenate([a[k][c] for a, c in zip(asked, chosen, strict=True)]) for k in (0, 1))
             later, _ = _later(codes, ids)
-            found.append((ids[later], codes[later] | part))
+            found.append((ids[later], codes[later]))
         ids, codes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
         if len(ids):
             yield _by_document(ids, codes)
@@ -178,7 +171,7 @@ def later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts.join(first.where("last > first"), "digest").where("doc > first").select("doc").distinct()
 
 
-def _cut(width: int, parts: int):
+def _cut(width: int):
     def cut(texts: pd.Series, found: pd.Series, copied: pd.Series) -> pd.DataFrame:
         rows = []
         for text, codes, copy in zip(texts, found, copied, strict=True):
@@ -187,7 +180,7 @@ def _cut(width: int, parts: int):
             if n >= width and copy:
                 words = []
             elif n >= width and codes is not None and len(codes):
-                starts = np.isin(window_codes(window_hashes(words, width), parts), np.frombuffer(b"".join(codes), "<u8"))
+                starts = np.isin(window_hashes(words, width), np.frombuffer(b"".join(codes), "<u8"))
                 edge = np.zeros(n + 1, np.int64)
                 edge[:-width][starts] += 1
                 edge[width:][starts] -= 1
@@ -207,7 +200,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     nothing, nor do rows with a null id, which are no source either; rows with equal ids do not
     affect each other.  An input column named ``repeats`` is replaced.
 
-    Hashes are compared by up to 64 bits (48, and the number of the comparing task).
+    Windows count as equal when all 64 bits of their hashes are.
     """
     parts = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2**16)
     found = (
@@ -218,7 +211,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
         .agg(F.collect_list("codes").alias("codes"), F.max("copied").alias("copied"))
         .select(F.struct("doc", "codes", "copied").alias("repeats"))
     )
-    cut = F.pandas_udf(_cut(width, parts), "n_words long, n_removed long, kept string")
+    cut = F.pandas_udf(_cut(width), "n_words long, n_removed long, kept string")
     inputs = docs.drop("repeats")
     joined = inputs.join(found, inputs[id_col].cast("long") == found["repeats.doc"], "left")
     copied = F.coalesce(F.col("repeats.copied"), F.lit(False))

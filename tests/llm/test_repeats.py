@@ -43,3 +43,8 @@ def test_empty_table_and_null_ids(spark):
     text = " ".join(map(str, range(20)))
     rows = remove_repeats(spark.createDataFrame([(None, text), (None, text), (3, text), (3, text)], schema)).collect()
     assert [r.repeats.n_removed for r in rows] == [0] * 4
+
+
+def test_windows_with_nearly_equal_hashes_differ(spark):
+    # Made-up words: the hashes of the two texts agree in the low 48 bits and the top three.
+    check(spark, [(1, "w3498 w8505"), (2, "w6391 w7431")], 2)
