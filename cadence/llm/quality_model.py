@@ -151,7 +151,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_d
     """The scorer's weights (float32 bytes).
 
     The accuracies of the labellers come from the votes on all documents.  The linear scorer is
-    fitted on about ``train_documents`` of them, those with the smallest hashes of their ids.
+    fitted on about ``train_documents`` of them and never more, drawn by hashes of the id, the text
+    and the row's place in the table, so that missing and repeated ids or rows are drawn like others.
     """
 
     def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -165,12 +166,14 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_d
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [d for d in map(Document.of, batch.iloc[:, 0]) if d is not None]
-            rows = [(d.votes(), *(x.astype(k).tobytes() for x, k in zip(d.features(), ("<i4", "<f4"), strict=True))) for d in found]
-            yield pd.DataFrame(rows, columns=["votes", "buckets", "shares"])
-
-    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < round(share * 1_000_000)).select(text_col)
-    rows = sample.mapInPandas(describe, "votes int, buckets binary, shares binary").collect()
+            found = [(key, d) for key, d in zip(batch.iloc[:, 0], map(Document.of, batch.iloc[:, 1]), strict=True) if d is not None]
+            rows = [(key, d.votes(), *(x.astype(k).tobytes() for x, k in zip(d.features(), ("<i4", "<f4"), strict=True))) for key, d in found]
+            yield pd.DataFrame(rows, columns=["key", "votes", "buckets", "shares"])
+
+    keyed = docs.select(F.xxhash64(id_col, text_col, F.monotonically_increasing_id()).alias("key"), text_col)
+    sample = keyed.where(F.pmod("key", F.lit(1_000_000)) < round(share * 1_000_000))
+    described = sample.mapInPandas(describe, "key long, votes int, buckets binary, shares binary")
+    rows = described.orderBy("key").limit(train_documents).collect()
     features = [(np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.shares, "<f4")) for r in rows]
     return fit_linear(features, belief[[r.votes for r in rows]]).astype("<f4").tobytes()
 

@@ -44,3 +44,12 @@ def test_quality_model_learns_without_labels(spark):
     scored = docs.select("doc_id", quality_model.score(docs.text, quality_model.fit(docs)).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.doc_id < 100) for r in scored)
     assert len(quality_model.fit(docs.limit(0))) > 0
+
+
+def test_quality_sample_is_bounded_without_distinct_ids(spark, monkeypatch):
+    sizes, fit_linear = [], quality_model.fit_linear
+    monkeypatch.setattr(quality_model, "fit_linear", lambda rows, labels: sizes.append(len(rows)) or fit_linear(rows, labels))
+    for doc_id in ("CAST(NULL AS long)", "7L"):
+        docs = spark.range(2000).selectExpr(f"{doc_id} AS doc_id", "'The cat of the house was in the garden.' AS text")
+        quality_model.fit(docs, train_documents=50)
+    assert all(20 < n <= 50 for n in sizes) and len(sizes) == 2
