@@ -28,7 +28,8 @@ UNDETERMINED = "und"
 TRAIN_DOCUMENTS = 5_000
 #: Letters scored at once; a longer word counts as several.
 SPAN = 24
-LONGEST = 12
+#: A span with its leading space; no longer piece can occur.
+LONGEST = SPAN + 1
 #: Labelled documents per language from which the usual fit is taken, about.
 CHECKED_DOCUMENTS = 500
 #: What a text's log-likelihood per letter may lack to the lowest twentieth of its language: half the probability.
