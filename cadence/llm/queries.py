@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadence.llm import (
     bpe_codec,
     chat_rotation,
+    collocations,
     language,
     packing,
     quality_model,
@@ -106,3 +107,8 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score")
     )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.find_collocations(_read(spark, tables, "documents", "text", "lang"))
