@@ -14,7 +14,7 @@ each of which goes over the texts.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,20 +28,48 @@ from cadence.sources.storage import materialize
 UNDETERMINED = "und"
 #: Phrases that one trie holds, about.
 TRIE_PHRASES = 500_000
-#: Distinct phrases that a task counts before it sends them on.
-HELD_PHRASES = 500_000
 #: Places tried for the children of a state before they go to the end of the trie.
 TRIES = 200
-
-#: Stands for the end of a piece; the byte is no part of UTF-8.
-END = b"\xff"
-_MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
-
-
-def split_pieces(text: str) -> list[bytes]:
-    """The words of a text with A-Z in lower case, and ``END`` between its pieces."""
-    marked = text.encode("utf-8", "surrogatepass").lower().translate(_MARKS)
-    return marked.replace(END, b" " + END + b" ").split()
+#: Odd multiplier that spreads the bits of a word's hash.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+#: Blanks part words; marks and line breaks also end a piece.
+_BLANK, _MARK = 1, 2
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(b" \t")] = _BLANK
+_KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _MARK
+
+
+class Words:
+    """The words of a text with A-Z in lower case: where they lie, their pieces and their 64-bit hashes."""
+
+    def __init__(self, text: str):
+        self.data = text.encode("utf-8", "surrogatepass").lower() + b"\n" + bytes(8)
+        kinds = _KINDS[np.frombuffer(self.data, np.uint8)[:-8]]
+        edges = np.flatnonzero(np.diff(kinds == 0, prepend=False))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.pieces = np.cumsum(kinds == _MARK, dtype=np.int32)[self.starts]
+        self.hashes = self._hash()
+
+    def _hash(self) -> np.ndarray:
+        """Takes in eight bytes of all words at a time."""
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        left = self.ends - self.starts
+        hashes = left.astype(np.uint64) * SPREAD
+        at, rest = self.starts, np.arange(len(self.starts))
+        while len(rest):
+            unused = (8 - np.minimum(left, 8)).astype(np.uint64) * np.uint64(8)
+            mixed = (hashes[rest] ^ (eights[at] << unused >> unused)) * SPREAD
+            hashes[rest] = mixed ^ (mixed >> np.uint64(32))
+            more = left > 8
+            at, left, rest = at[more] + 8, left[more] - 8, rest[more]
+        return hashes
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def text(self, word: int) -> str:
+        return self.data[self.starts[word] : self.ends[word]].decode("utf-8", "surrogatepass")
 
 
 class PhraseTrie:
@@ -52,15 +80,19 @@ class PhraseTrie:
     """
 
     def __init__(self, phrases: list[tuple[str, str]]):
-        split = [(lang, phrase.encode("utf-8", "surrogatepass").split(b" ")) for lang, phrase in phrases]
-        self.words = {w: n for n, w in enumerate(dict.fromkeys(w for _, words in split for w in words), 1)}
+        split = [(lang, phrase.split(" ")) for lang, phrase in phrases]
+        self.names = ["", *dict.fromkeys(w for _, words in split for w in words)]
+        numbered = {word: number for number, word in enumerate(self.names)}
+        hashes = Words(" ".join(self.names[1:])).hashes
+        self.numbers = np.r_[0, np.argsort(hashes) + 1]
+        self.hashes = np.r_[np.uint64(0), np.sort(hashes)]
         self.roots = {lang: n for n, lang in enumerate(dict.fromkeys(lang for lang, _ in split))}
         self.length = len(split[0][1]) if split else 0
         used, base, check = bytearray(b"\1" * len(self.roots)), {}, {}
         states = [self.roots[lang] for lang, _ in split]
         for level in range(self.length):
             children = defaultdict(set)
-            numbers = [self.words[words[level]] for _, words in split]
+            numbers = [numbered[words[level]] for _, words in split]
             for state, number in zip(states, numbers, strict=True):
                 children[state].add(number)
             free = 0
@@ -71,7 +103,7 @@ class PhraseTrie:
                     used[place + number] = 1
                     check[place + number] = state
             states = [base[state] + number for state, number in zip(states, numbers, strict=True)]
-        self.dead = len(used) + len(self.words) + 1
+        self.dead = len(used) + len(self.names)
         self.base = np.zeros(self.dead + 1, np.int64)
         self.check = np.full(self.dead + 1, -1, np.int64)
         self.base[list(base)] = list(base.values())
@@ -90,8 +122,10 @@ class PhraseTrie:
         used.extend(bytes(max(0, place + numbers[-1] + 1 - len(used))))
         return place
 
-    def accept(self, lang: str, numbers: np.ndarray) -> np.ndarray:
-        """For every position from which ``length`` words are left: its state after them."""
+    def accept(self, lang: str, words: Words) -> np.ndarray:
+        """For every word from which ``length`` words are left: its state after them."""
+        found = np.searchsorted(self.hashes[1:], words.hashes, "right")
+        numbers = np.where(self.hashes[found] == words.hashes, self.numbers[found], 0)
         n = max(len(numbers) - self.length + 1, 0)
         states = np.full(n, self.roots.get(lang, self.dead))
         for level in range(self.length):
@@ -99,51 +133,66 @@ class PhraseTrie:
             states = np.where(self.check[below] == states, below, self.dead)
         return states
 
+    def phrases(self, states: np.ndarray) -> tuple[list[str], list[str]]:
+        """The language and the phrase of every accepting state."""
+        langs, words = list(self.roots), []
+        for _ in range(self.length):
+            above = self.check[states]
+            words.append([self.names[n] for n in (states - self.base[above]).tolist()])
+            states = above
+        joined = [" ".join(reversed(parts)) for parts in zip(*words, strict=True)]
+        return [langs[s] for s in states.tolist()], joined
 
-def _longer(trie: PhraseTrie, whole: bool, lang: str, words: list[bytes]) -> Iterator[tuple[bytes, int]]:
-    """Phrases one word longer than those of the trie, with their counts in ``words``."""
-    names = list(dict.fromkeys(words))
-    local = dict(zip(names, range(len(names)), strict=True))
-    codes = np.fromiter(map(local.__getitem__, words), np.int64, len(words))
-    numbers = np.fromiter((trie.words.get(name, 0) for name in names), np.int64, len(names))[codes]
-    accepted = trie.accept(lang, numbers)
-    states, following = accepted[:-1], codes[trie.length :]
-    good = (states != trie.dead) & (following != local.get(END, -1))
-    if whole:
-        good &= accepted[1:] != trie.dead
-    at = np.flatnonzero(good)
-    _, first, which = np.unique(states[at] * len(names) + following[at], return_index=True, return_inverse=True)
-    for start, count in zip(at[first].tolist(), np.bincount(which, minlength=len(first)).tolist(), strict=True):
-        yield b" ".join(words[start : start + trie.length + 1]), count
-
-
-def _count(docs: DataFrame, trie: PhraseTrie | None = None, whole: bool = True) -> DataFrame:
-    """Rows (lang, phrase, n): words without a trie, else the phrases one word longer than its own."""
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
 
-    def send(found: dict[str, Counter]) -> pd.DataFrame:
-        rows = [(lang, phrase.decode("utf-8", "surrogatepass"), n) for lang, counts in found.items() for phrase, n in counts.items()]
-        found.clear()
-        return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
+    """The words of every batch, by language."""
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            yield lang, Words("\n".join(texts))
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    """Rows (lang, phrase, hashed, n) for all single words."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, words in _batches(batches):
+            hashes, first, counts = np.unique(words.hashes, return_index=True, return_counts=True)
+            yield pd.DataFrame({"lang": lang, "phrase": list(map(words.text, first)), "hashed": hashes.view(np.int64), "n": counts})
+
+    counted = docs.mapInPandas(count, "lang string, phrase string, hashed long, n long")
+    return counted.groupBy("lang", "phrase", "hashed").agg(F.sum("n").alias("n"))
+
+
+def _count_longer(docs: DataFrame, words: DataFrame, trie: PhraseTrie, whole: bool, min_count: int) -> DataFrame:
+    """Rows (lang, phrase, n): phrases one word longer than those of the trie that occur ``min_count`` times.
+
+    Tasks send states and hashes of the next word; only what is frequent becomes text again, with
+    the help of the frequent ``words``.  ``whole`` says that the trie has all shorter phrases.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trie)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = shared.value
-        found: dict[str, Counter] = defaultdict(Counter)
+        for lang, words in _batches(batches):
+            accepted = trie.accept(lang, words)
+            states = accepted[:-1]
+            good = (states != trie.dead) & (words.pieces[: len(states)] == words.pieces[trie.length :])
+            if whole:
+                good &= accepted[1:] != trie.dead
+            following, codes = np.unique(words.hashes[trie.length :][good], return_inverse=True)
+            pairs, counts = np.unique(states[good] * len(following) + codes, return_counts=True)
+            state, code = np.divmod(pairs, max(len(following), 1))
+            yield pd.DataFrame({"state": state, "hashed": following[code].view(np.int64), "n": counts})
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                words = split_pieces("\n".join(texts) + "\n")
-                if trie is None:
-                    found[lang].update(words)
-                    del found[lang][END]
-                elif len(words) > trie.length:
-                    counts = found[lang]
-                    for phrase, n in _longer(trie, whole, lang, words):
-                        counts[phrase] += n
-            if sum(map(len, found.values())) >= HELD_PHRASES:
-                yield send(found)
-        yield send(found)
-
-    return docs.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            lang, phrase = shared.value.phrases(batch["state"].to_numpy())
+            yield pd.DataFrame({"lang": lang, "shorter": phrase, "hashed": batch["hashed"], "n": batch["n"]})
+
+    counted = docs.mapInPandas(count, "state long, hashed long, n long").groupBy("state", "hashed").agg(F.sum("n").alias("n"))
+    frequent = counted.where(F.col("n") >= min_count).mapInPandas(read, "lang string, shorter string, hashed long, n long")
+    last = words.select("lang", F.col("phrase").alias("last"), "hashed")
+    return frequent.join(last, ["lang", "hashed"]).select("lang", F.concat_ws(" ", "shorter", "last").alias("phrase"), "n")
 
 
 def count_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +201,7 @@ def count_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[DataFr
     ``docs`` has the columns ``lang`` and ``text``, neither null.  The phrases are rows
     (lang, phrase, length, n), the totals rows (lang, total).
     """
-    words = materialize(_count(docs))
+    words = materialize(_count_words(docs))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     levels = [materialize(words.where(F.col("n") >= min_count))]
     while len(levels) < longest:
@@ -162,12 +211,12 @@ def count_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[DataFr
         for number in range(tries if size else 0):
             dealt = shorter.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == number)
             trie = PhraseTrie([(r.lang, r.phrase) for r in dealt.select("lang", "phrase").collect()])
-            part = materialize(_count(docs, trie, whole=tries == 1).where(F.col("n") >= min_count))
+            part = materialize(_count_longer(docs, levels[0], trie, tries == 1, min_count))
             counted = part if counted is None else counted.unionByName(part)
         if counted is None:
             break
         levels.append(counted)
-    phrases = levels[0].withColumn("length", F.lit(1))
+    phrases = levels[0].drop("hashed").withColumn("length", F.lit(1))
     for length, level in enumerate(levels[1:], 2):
         phrases = phrases.unionByName(level.withColumn("length", F.lit(length)))
     return phrases, totals

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from cadence.llm import collocations
-from cadence.llm.collocations import PhraseTrie, find_collocations
+from cadence.llm.collocations import PhraseTrie, Words, find_collocations
 
 
 def brute_force(docs, min_count, percent, top):
@@ -39,7 +39,7 @@ def brute_force(docs, min_count, percent, top):
 
 def made_up(seed):
     rng = random.Random(seed)
-    words = ["Of", "of", "the", "ÉTÉ", "été", "new york", "a", "b", "c", "\x1c", "(x)"]
+    words = ["Of", "of", "the", "ÉTÉ", "été", "new york", "a", "b", "c", "\x1c", "(x)", "donaudampfschifffahrt", "donaudampfschifffahrten"]
     fixed = ["state of the art", "in  the\tend", "a b c a b c", "of the"]
     marks = [" ", " ", " ", " ", "\t", ". ", ",", "\n", "\x0b", "\r\n"]
     docs = [
@@ -66,11 +66,8 @@ def test_trie_finds_its_phrases_only():
     phrases = {(rng.choice("xy"), " ".join(rng.choice("abcdefgh") for _ in range(2))) for _ in range(50)}
     trie = PhraseTrie(sorted(phrases))
     words = [rng.choice("abcdefghi") for _ in range(500)]
-    import numpy as np
-
-    numbers = np.array([trie.words.get(w.encode(), 0) for w in words])
     for lang in "xyz":
-        found = trie.accept(lang, numbers) != trie.dead
+        found = trie.accept(lang, Words(" ".join(words))) != trie.dead
         assert found.tolist() == [(lang, " ".join(words[i : i + 2])) in phrases for i in range(499)]
 
 
