@@ -20,6 +20,7 @@ from cadence.llm import (
     repeats,
     sharding,
     similar,
+    suffix_dedup,
     vector_search,
 )
 from cadence.llm.encoding import RANK_FILE
@@ -112,3 +113,9 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 phrases of every language whose words belong together most."""
     return collocations.find_collocations(_read(spark, tables, "documents", "text", "lang"))
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document lies in a passage of 200 bytes that also occurs elsewhere, and what is left."""
+    cut = suffix_dedup.remove_repeated_bytes(_read(spark, tables, "documents", "doc_id", "text"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
