@@ -14,6 +14,7 @@ each of which goes over the texts.
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,8 +29,8 @@ from cadence.sources.storage import materialize
 UNDETERMINED = "und"
 #: Phrases that one trie holds, about.
 TRIE_PHRASES = 500_000
-#: Places tried for the children of a state before they go to the end of the trie.
-TRIES = 200
+#: Places tried for the children of a state before the trie grows for them.
+TRIES = 50
 #: Odd multiplier that spreads the bits of a word's hash.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,40 +89,35 @@ class PhraseTrie:
         self.hashes = np.r_[np.uint64(0), np.sort(hashes)]
         self.roots = {lang: n for n, lang in enumerate(dict.fromkeys(lang for lang, _ in split))}
         self.length = len(split[0][1]) if split else 0
-        used, base, check = bytearray(b"\1" * len(self.roots)), {}, {}
+        # Twice as many slots as states, so that a few tries find room for the children of a state.
+        room = np.zeros(2 * self.length * len(split) + len(self.names) + len(self.roots), bool)
+        room[len(self.roots) :] = True
+        base, check, rng = {}, {}, random.Random(0)
         states = [self.roots[lang] for lang, _ in split]
         for level in range(self.length):
             children = defaultdict(set)
             numbers = [numbered[words[level]] for _, words in split]
             for state, number in zip(states, numbers, strict=True):
                 children[state].add(number)
-            free = 0
             for state, below in sorted(children.items(), key=lambda c: -len(c[1])):
-                free = used.find(0, free) if used.find(0, free) >= 0 else len(used)
-                base[state] = place = self._place(used, sorted(below), free)
-                for number in below:
-                    used[place + number] = 1
-                    check[place + number] = state
+                below = np.array(list(below))
+                for _ in range(TRIES):
+                    place = rng.randrange(len(room) - len(self.names) + 1)
+                    if room[place + below].all():
+                        break
+                else:
+                    place = len(room)
+                    room = np.r_[room, np.ones(len(self.names), bool)]
+                room[place + below] = False
+                base[state] = place
+                check.update(dict.fromkeys((place + below).tolist(), state))
             states = [base[state] + number for state, number in zip(states, numbers, strict=True)]
-        self.dead = len(used) + len(self.names)
-        self.base = np.zeros(self.dead + 1, np.int64)
-        self.check = np.full(self.dead + 1, -1, np.int64)
+        self.dead = len(room) + len(self.names)
+        self.base = np.zeros(self.dead + 1, np.int32)
+        self.check = np.full(self.dead + 1, -1, np.int32)
         self.base[list(base)] = list(base.values())
         self.check[list(check)] = list(check.values())
 
-    @staticmethod
-    def _place(used: bytearray, numbers: list[int], free: int) -> int:
-        """A place where all the numbers fall on free slots; grows ``used`` to hold them."""
-        place = max(0, free - numbers[0])
-        for _ in range(TRIES):
-            if not any(used[place + n] for n in numbers if place + n < len(used)):
-                break
-            place += 1
-        else:
-            place = len(used)
-        used.extend(bytes(max(0, place + numbers[-1] + 1 - len(used))))
-        return place
-
     def accept(self, lang: str, words: Words) -> np.ndarray:
         """For every word from which ``length`` words are left: its state after them."""
         found = np.searchsorted(self.hashes[1:], words.hashes, "right")

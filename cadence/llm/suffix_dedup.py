@@ -23,12 +23,14 @@ from cadence.sources.storage import materialize
 
 WIDTH = 200
 #: Length of the strings that anchors are chosen from, a power of two from 8 on.
-ANCHOR = 64
+ANCHOR = 32
 #: Bytes of text handled at once.
 BLOCK = 2_000_000
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
-STRETCHES = "text_key binary, start int, size int, anchor long, uses int, stretch_key binary"
+#: A text is known by its hash and size, a stretch by its anchor and its own hash.
+TEXT, STRETCH = ("text_hash", "text_size"), ("anchor", "stretch_hash")
+STRETCHES = "text_hash long, text_size int, start int, size int, anchor long, stretch_hash long"
 
 
 def _slide(extreme: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
@@ -55,31 +57,67 @@ def _anchors(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     return anchors, used[1:][used[1:] == used[:-1]]
 
 
-def stretches(data: bytes, width: int) -> Iterator[tuple[int, int, int, int]]:
-    """Start, size in bytes, anchor and uses of the stretches of a text; each window lies in one.
-
-    Two uses stand for an anchor that may occur again in its stretch, which may so repeat itself.
-    """
-    for begin in range(0, len(data) - width + 1, BLOCK):
-        anchors, twice = _anchors(data[begin : begin + BLOCK + width - 1], width)
-        edges = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+def _blocks(batch: pd.DataFrame, width: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """The texts of a batch as (row, start, bytes), about ``BLOCK`` bytes at a time; no window is cut."""
+    held, size = [], 0
+    for row, text in enumerate(batch["text"]):
+        data = text.encode("utf-8", "surrogatepass")
+        for start in range(0, len(data) - width + 1, BLOCK):
+            held.append((row, start, data[start : start + BLOCK + width - 1]))
+            size += len(held[-1][2])
+            if size >= BLOCK:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+class Stretches:
+    """Runs of neighbouring windows with the same anchor, over the texts of a block."""
+
+    def __init__(self, block: list[tuple[int, int, bytes]], width: int):
+        self.data = b"".join(part for _, _, part in block)
+        anchors, twice = _anchors(self.data, width)
+        ends = np.cumsum([len(part) for _, _, part in block])
+        begins = np.r_[0, ends[:-1]]
+        changes = np.diff(anchors, prepend=~anchors[:1]) != 0
+        changes[begins] = changes[ends[:-1] - width + 1] = True
+        edges = np.flatnonzero(changes)
         sizes = np.diff(edges, append=len(anchors)) + (width - 1)
-        uses = 1 + np.isin(anchors[edges], twice)
-        yield from zip((edges + begin).tolist(), sizes.tolist(), anchors[edges].view(np.int64).tolist(), uses.tolist(), strict=True)
+        part = np.searchsorted(begins, edges, "right") - 1
+        whole = edges + sizes <= ends[part]  # windows across two texts lie in stretches of their own
+        self.at, self.sizes, part = edges[whole], sizes[whole], part[whole]
+        self.anchors = anchors[self.at]
+        #: Two where the anchor may occur again in its stretch, which may so repeat itself.
+        self.uses = 1 + np.isin(self.anchors, twice)
+        self.rows = np.array([row for row, _, _ in block])[part]
+        self.starts = self.at - begins[part] + np.array([start for _, start, _ in block])[part]
+
+    def hashes(self) -> np.ndarray:
+        spans = zip(self.at.tolist(), (self.at + self.sizes).tolist(), strict=True)
+        return np.fromiter((xxhash.xxh3_64_intdigest(self.data[a:b]) for a, b in spans), np.uint64, len(self.at))
+
+
+def _count_anchors(width: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in _blocks(batch, width):
+                found = Stretches(block, width)
+                yield pd.DataFrame({"anchor": found.anchors.view(np.int64), "uses": found.uses})
+
+    return count
 
 
 def _cut_up(width: int):
     def cut_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["text_key"], batch["text"], strict=True):
-                data = text.encode("utf-8", "surrogatepass")
-                for start, size, anchor, uses in stretches(data, width):
-                    rows.append((key, start, size, anchor, uses, xxhash.xxh3_128_digest(data[start : start + size])))
-                if len(rows) >= 100_000:
-                    yield pd.DataFrame(rows, columns=["text_key", "start", "size", "anchor", "uses", "stretch_key"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["text_key", "start", "size", "anchor", "uses", "stretch_key"])
+            hashes, sizes = batch["text_hash"].to_numpy(), batch["text_size"].to_numpy()
+            for block in _blocks(batch, width):
+                found = Stretches(block, width)
+                yield pd.DataFrame({
+                    "text_hash": hashes[found.rows], "text_size": sizes[found.rows], "start": found.starts, "size": found.sizes,
+                    "anchor": found.anchors.view(np.int64), "stretch_hash": found.hashes().view(np.int64),
+                })
 
     return cut_up
 
@@ -90,8 +128,8 @@ def _take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, chosen in zip(batch["text"], batch["chosen"], strict=True):
             data = text.encode("utf-8", "surrogatepass")
-            rows += [(c["anchor"], c["stretch_key"], c["copies"], data[c["start"] : c["start"] + c["size"]]) for c in chosen]
-        yield pd.DataFrame(rows, columns=["anchor", "stretch_key", "copies", "bytes"])
+            rows += [(c["anchor"], c["stretch_hash"], c["copies"], data[c["start"] : c["start"] + c["size"]]) for c in chosen]
+        yield pd.DataFrame(rows, columns=[*STRETCH, "copies", "bytes"])
 
 
 def _compare(width: int):
@@ -100,7 +138,7 @@ def _compare(width: int):
         with tempfile.TemporaryFile() as file, tempfile.TemporaryFile() as marks:
             keys, copied, sizes = [], [], []
             for batch in batches:
-                keys += batch["stretch_key"].tolist()
+                keys += zip(batch["anchor"].tolist(), batch["stretch_hash"].tolist(), strict=True)
                 copied += (batch["copies"] > 1).tolist()
                 sizes += map(len, batch["bytes"])
                 file.write(b"".join(batch["bytes"]))
@@ -125,8 +163,8 @@ def _compare(width: int):
                     n = end - width + 1 - start
                     edges = np.array([0, n]) if copy else np.flatnonzero(np.diff(repeated[start : start + n], prepend=0, append=0))
                     if len(edges):
-                        rows.append((key, edges.astype("<i4").tobytes()))
-                yield pd.DataFrame(rows, columns=["stretch_key", "windows"])
+                        rows.append((*key, edges.astype("<i4").tobytes()))
+                yield pd.DataFrame(rows, columns=[*STRETCH, "windows"])
 
     return compare
 
@@ -162,30 +200,30 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, text_col: str = "
     ids may be missing or repeated, and a repeated row loses all that the strings cover.  An input
     column named ``cut`` is replaced.
 
-    Windows are compared byte by byte; equal texts and stretches are recognised by 128-bit hashes.
+    Windows are compared byte by byte; equal texts and stretches are recognised by 96 and 128 bits of hashes.
     """
     if width < 16:
         raise ValueError("windows have at least 16 bytes")
     inputs = docs.drop("cut")
-    key = F.unhex(F.md5(F.col(text_col)))
-    texts = inputs.where(F.octet_length(text_col) >= width).select(key.alias("text_key"), F.col(text_col).alias("text"))
-    found = texts.mapInPandas(_cut_up(width), STRETCHES)
-    anchors = found.groupBy("anchor").agg(F.sum("uses").alias("n")).where("n > 1").select("anchor")
-    shared = materialize(found.join(anchors, "anchor", "left_semi"))
-    place = F.struct("text_key", "start", "size", "anchor")
+    known = {"text_hash": F.xxhash64(text_col), "text_size": F.octet_length(text_col)}
+    texts = inputs.where(F.octet_length(text_col) >= width).select(
+        *(value.alias(name) for name, value in known.items()), F.col(text_col).alias("text")
+    )
+    anchors = texts.mapInPandas(_count_anchors(width), "anchor long, uses long").groupBy("anchor").agg(F.sum("uses").alias("n"))
+    shared = materialize(texts.mapInPandas(_cut_up(width), STRETCHES).join(anchors.where("n > 1"), "anchor", "left_semi"))
     chosen = (
-        shared.groupBy("stretch_key").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("copies"))
-        .groupBy("at.text_key").agg(F.collect_list(F.struct("at.start", "at.size", "at.anchor", "stretch_key", "copies")).alias("chosen"))
+        shared.groupBy(*STRETCH).agg(F.min(F.struct(*TEXT, "start", "size")).alias("at"), F.count(F.lit(1)).alias("copies"))
+        .groupBy("at.text_hash", "at.text_size").agg(F.collect_list(F.struct("at.start", "at.size", *STRETCH, "copies")).alias("chosen"))
     )
-    sent = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(chosen, "text_key").select("text", "chosen")
+    sent = texts.groupBy(*TEXT).agg(F.first("text").alias("text")).join(chosen, list(TEXT)).select("text", "chosen")
     compared = (
-        sent.mapInPandas(_take, "anchor long, stretch_key binary, copies long, bytes binary").repartition("anchor")
-        .mapInPandas(_compare(width), "stretch_key binary, windows binary")
+        sent.mapInPandas(_take, "anchor long, stretch_hash long, copies long, bytes binary").repartition("anchor")
+        .mapInPandas(_compare(width), "anchor long, stretch_hash long, windows binary")
     )
     repeats = (
-        shared.join(compared, "stretch_key").select("text_key", "start", "windows").distinct()
-        .groupBy("text_key").agg(F.collect_list(F.struct("start", "windows")).alias("_found"))
+        shared.join(compared, list(STRETCH)).groupBy(*TEXT)
+        .agg(F.collect_set(F.struct("start", "windows")).alias("found")).select(F.struct(*TEXT, "found").alias("cut"))
     )
-    joined = inputs.withColumn("_key", key).join(repeats.withColumnRenamed("text_key", "_text_key"), F.col("_key") == F.col("_text_key"), "left")
+    same = (known["text_hash"] == F.col("cut.text_hash")) & (known["text_size"] == F.col("cut.text_size"))
     cut = F.pandas_udf(_remove(width), "n_bytes long, n_removed long, n_spans long, kept binary")
-    return joined.select(*(F.col(f"`{c}`") for c in inputs.columns), cut(F.col(text_col), F.col("_found")).alias("cut"))
+    return inputs.join(repeats, same, "left").withColumn("cut", cut(F.col(text_col), F.col("cut.found")))
