@@ -31,13 +31,13 @@ CONFORMED_COLUMNS = (
 LEGACY_ACTION_RENAMES = {"finish": "complete"}
 
 
-def _legacy_track_id(song_id: Column) -> Column:
+def legacy_track_id(song_id: Column) -> Column:
     """Strip white space and one leading 'trk:', then read a decimal integer."""
     text = F.regexp_replace(strip_whitespace(song_id), r"^trk:", "")
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
-def _legacy_ms_played(duration: Column) -> Column:
+def legacy_ms_played(duration: Column) -> Column:
     """Decimal seconds text (optional trailing 's') to milliseconds, rounded half up."""
     text = F.regexp_replace(strip_whitespace(duration), r"\s*s$", "")
     seconds = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("decimal(38,9)"))
@@ -74,10 +74,10 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
         F.col("event_id").cast("bigint"),
         F.col("user_id").try_cast("bigint").alias("customer_id"),
         F.lit(None).cast("bigint").alias("session_id"),
-        _legacy_track_id(F.col("song_id").cast("string")).alias("track_id"),
+        legacy_track_id(F.col("song_id").cast("string")).alias("track_id"),
         F.timestamp_millis(F.col("ts").try_cast("bigint")).alias("event_time"),
         _legacy_event_type(F.col("action")).alias("event_type"),
-        _legacy_ms_played(F.col("duration").cast("string")).alias("ms_played"),
+        legacy_ms_played(F.col("duration").cast("string")).alias("ms_played"),
         F.lit(None).cast("timestamp").alias("received_at"),
     )
 

@@ -609,6 +609,45 @@ WHERE event_time IS NOT NULL GROUP BY 1, 2"""
 
 
 # Report name -> expected SQL.
+SESSIONS_INCREMENTAL_LOAD_SQL = """WITH arrived AS (
+    SELECT session_id, strftime(make_timestamp(epoch_us(ingested_at)), '%Y-%m') AS delivery FROM sessions),
+firsts AS (SELECT session_id, min(delivery) AS first FROM arrived WHERE session_id IS NOT NULL GROUP BY 1),
+log AS (
+    SELECT delivery, count(*) AS rows, count(*) FILTER (WHERE session_id IS NULL) AS skipped,
+           count(DISTINCT session_id) FILTER (WHERE first = delivery) AS inserted,
+           count(DISTINCT session_id) FILTER (WHERE first < delivery) AS updated
+    FROM arrived LEFT JOIN firsts USING (session_id) GROUP BY 1)
+SELECT *, CAST(sum(inserted) OVER (ORDER BY delivery) AS BIGINT) AS table_rows FROM log"""
+
+SESSION_FACTS_PUBLISH_SQL = f"""WITH {FLAGS},
+firsts AS (SELECT *, {T} AS ts FROM ({SESSION_DEDUP_SQL})),
+events AS (
+    SELECT session_id, lower(event_type) AS event_type, ms_played
+    FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM listen_events) WHERE rn = 1),
+played AS (
+    SELECT session_id, count(*) FILTER (WHERE event_type = 'play') AS plays,
+           CAST(coalesce(sum(ms_played) FILTER (WHERE ms_played > 0), 0) AS BIGINT) AS listened_ms
+    FROM events GROUP BY 1)
+SELECT f.session_id, f.customer_id, f.ts AS session_start_ts, d.date_key, lower({_strip('f.device')}) AS client_kind,
+       f.duration_sec, coalesce(f.customer_id IN (SELECT customer_id FROM customers), false) AS known_customer,
+       EXISTS (SELECT 1 FROM flagged s WHERE s.customer_id = f.customer_id AND s.is_paid AND s.is_live
+               AND s.sub_start_ts <= f.ts AND (s.sub_end_ts IS NULL OR s.sub_end_ts >= f.ts)) AS paid,
+       coalesce(p.plays, 0) AS plays, coalesce(p.listened_ms, 0) AS listened_ms
+FROM firsts f LEFT JOIN played p USING (session_id) LEFT JOIN date_dimension d ON d.calendar_date = CAST(f.ts AS DATE)"""
+
+RESCUED_VALUES_SQL = f"""WITH found AS (
+    SELECT 'sessions' AS "table", 'start_timestamp' AS "column", start_timestamp AS value FROM sessions WHERE {T} IS NULL
+    UNION ALL SELECT 'subscriptions', 'effective_start_date', effective_start_date FROM subscriptions
+              WHERE {iso_ts('effective_start_date')} IS NULL
+    UNION ALL SELECT 'subscriptions', 'effective_end_date', effective_end_date FROM subscriptions
+              WHERE {iso_ts('effective_end_date')} IS NULL
+    UNION ALL SELECT 'listen_events_legacy', 'song_id', song_id FROM listen_events_legacy
+              WHERE NOT regexp_full_match(regexp_replace({_strip('song_id')}, '^trk:', ''), '[+-]?[0-9]+')
+    UNION ALL SELECT 'listen_events_legacy', 'duration', duration FROM listen_events_legacy
+              WHERE NOT regexp_full_match(regexp_replace({_strip('duration')}, '\\s*s$', ''), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'))
+SELECT "table", "column", value, count(*) AS rows FROM found WHERE value IS NOT NULL GROUP BY ALL"""
+
+
 EXPECTED_SQL = {
     "subscription_churn": SUBSCRIPTION_CHURN_SQL,
     "free_to_paid_conversion": FREE_TO_PAID_CONVERSION_SQL,
@@ -679,4 +718,7 @@ EXPECTED_SQL = {
     "recursive_scan": RECURSIVE_SCAN_SQL,
     "source_load_validation": SOURCE_LOAD_VALIDATION_SQL,
     "publish_roundtrip": PUBLISH_ROUNDTRIP_SQL,
+    "sessions_incremental_load": SESSIONS_INCREMENTAL_LOAD_SQL,
+    "session_facts_publish": SESSION_FACTS_PUBLISH_SQL,
+    "rescued_values": RESCUED_VALUES_SQL,
 }

@@ -8,6 +8,8 @@ what was committed.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, LABEL_WINDOW, AnalysisWindow
-from cadence.operators import classifier, curation, kpis, sessions, subscriptions, traffic
+from cadence.functions.timestamps import text_to_timestamp
+from cadence.operators import classifier, curation, facts, kpis, playback, reach, rescue, sessions, subscriptions, traffic
 from cadence.sources.sinks import folder_counts, land_monthly, publish, read_gold
 from cadence.sources.storage import child_folders, materialize, new_work_dir
 from cadence.sources.tables import read_table
@@ -317,20 +320,49 @@ class UpsertResult:
 
 
 def _curated_table(location: str, version: str, database: str) -> str:
-    run = location.rstrip("/").split("/")[-1].replace("-", "_")
-    return f"{database}.sessions_curated_{run}_{version}"
+    """The catalog name of a version; the hash keeps equally named folders apart."""
+    place = hashlib.sha256(location.encode()).hexdigest()[:16]
+    return f"{database}.sessions_curated_{place}_{version}"
 
 
-def curated_sessions(spark: SparkSession, location: str, database: str = "default") -> DataFrame | None:
-    """The latest complete version of the curated table at ``location``; None before the first merge.
+def curated_sessions(
+    spark: SparkSession, location: str, database: str = "default", version: str | None = None
+) -> DataFrame | None:
+    """A complete version of the curated table at ``location``, the latest by default; None before the first merge.
 
     Where the catalog knows the version its bucketing is used, otherwise its files are read.
     """
+    location = location.rstrip("/")
     complete = child_folders(spark, location, "v[0-9]*/_SUCCESS")
-    if not complete:
+    version = version or (complete[-1] if complete else None)
+    if version is None:
         return None
-    table = _curated_table(location, complete[-1], database)
-    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(f"{location}/{complete[-1]}")
+    table = _curated_table(location, version, database)
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(f"{location}/{version}")
+
+
+def write_merged(
+    spark: SparkSession, stored: DataFrame | None, batch: DataFrame, location: str, buckets: int, database: str = "default"
+) -> str:
+    """Merge ``batch`` into ``stored`` and write the result as the next version at ``location``."""
+    begun = child_folders(spark, location, "v[0-9]*/*")
+    version = f"v{int(begun[-1][1:]) + 1 if begun else 0:05d}"
+    table = _curated_table(location, version, database)
+    if spark.catalog.tableExists(table):  # an entry left from files that are gone; dropping it touches no file
+        spark.sql(f"DROP TABLE {table}")
+    merged = curation.merge_sessions(stored, batch, partitions=buckets)
+    (
+        merged.write.mode("errorifexists")
+        .bucketBy(buckets, "session_id")
+        .sortBy("session_id")
+        .option("path", f"{location}/{version}")
+        .saveAsTable(table)
+    )
+    return version
+
+
+def default_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def upsert_sessions(
@@ -347,7 +379,7 @@ def upsert_sessions(
     join on ``session_id`` then reuses the stored bucketing and shuffles only the batch.  A
     version counts once it is complete, so a failed merge changes nothing for readers.  A
     stored row changes only when a later-ingested delivery arrives; merging the same rows
-    again reproduces the same table.  Earlier versions stay until their owner removes them.
+    again, or none, reproduces the same table.  Earlier versions stay until their owner removes them.
 
     ``{location}/merges`` gets a row per merge: the version, the batch's rows and those
     skipped for a null session id.  ``buckets`` defaults to the session's shuffle
@@ -355,27 +387,18 @@ def upsert_sessions(
     """
     if not batches:
         raise ValueError("no batches to merge")
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or default_buckets(spark)
     location = (location or new_work_dir(spark, "sessions_curated")).rstrip("/")
     skipped = []
     for batch in batches:
-        begun = child_folders(spark, location, "v[0-9]*/*")
-        version = f"v{int(begun[-1][1:]) + 1 if begun else 0:05d}"
         counts = Observation()
         observed = batch.observe(
             counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("session_id").isNull()).alias("skipped_rows")
         )
-        merged = curation.merge_sessions(curated_sessions(spark, location, database), observed, partitions=buckets)
-        (
-            merged.write.mode("errorifexists")
-            .bucketBy(buckets, "session_id")
-            .sortBy("session_id")
-            .option("path", f"{location}/{version}")
-            .saveAsTable(_curated_table(location, version, database))
-        )
-        skipped.append(counts.get["skipped_rows"])
-        log = [(version, counts.get["rows"], skipped[-1])]
+        version = write_merged(spark, curated_sessions(spark, location, database), observed, location, buckets, database)
+        seen = counts.get  # empty where the plan found out that there is nothing to read
+        skipped.append(seen.get("skipped_rows") or 0)
+        log = [(version, seen.get("rows") or 0, skipped[-1])]
         spark.createDataFrame(log, "version string, rows bigint, skipped_rows bigint").write.mode("append").parquet(f"{location}/merges")
     return UpsertResult(curated_sessions(spark, location, database), f"{location}/{version}", skipped, buckets)
 
@@ -395,3 +418,50 @@ def land_sessions_monthly(spark: SparkSession, raw_sessions: DataFrame, location
     root = f"{location}/sessions"
     land_monthly(raw_sessions, root, new_work_dir(spark, "landing_staged"))
     return Landing(folder_counts(spark, root), root)
+
+
+# --- tables behind the dashboard ----------------------------------------------------------------
+
+
+def publish_session_facts(
+    spark: SparkSession, sessions_table: DataFrame, customers: DataFrame, subs: DataFrame, events: DataFrame, dates: DataFrame,
+    database: str, location: str | None = None, fmt: str = "parquet",
+) -> DataFrame:
+    """Replace the table ``session_facts`` of a catalog database and read it back by name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    rows = facts.session_facts(sessions_table, customers, subscriptions.subscription_flags(subs), events, dates)
+    publish({"session_facts": rows}, location or new_work_dir(spark, "session_facts"), fmt, database)
+    return spark.table(f"{database}.session_facts")
+
+
+def publish_customer_reach(spark: SparkSession, sessions_table: DataFrame, location: str | None = None) -> DataFrame:
+    """Store the 5-minute customer summaries and answer every span from them."""
+    return reach.customer_reach(_write_and_read(spark, reach.customer_summaries(sessions_table), "customer_summaries", location))
+
+
+def load_with_rescue(
+    spark: SparkSession, sessions_table: DataFrame, subs: DataFrame, legacy_events: DataFrame, location: str | None = None
+) -> DataFrame:
+    """Store sessions, subscriptions and legacy events with typed columns and count the values that fit no type.
+
+    Every row is kept, and each such value stays beside its row in the column ``rescued``.
+    """
+    location = location or new_work_dir(spark, "typed_tables")
+    time = subscriptions.parse_subscription_time
+    typed = {
+        "sessions": (sessions_table, {"start_timestamp": (sessions.START_TS, text_to_timestamp(F.col("start_timestamp")))}),
+        "subscriptions": (subs, {
+            "effective_start_date": ("sub_start_ts", time(F.col("effective_start_date"))),
+            "effective_end_date": ("sub_end_ts", time(F.col("effective_end_date"))),
+        }),
+        "listen_events_legacy": (legacy_events, {
+            "song_id": ("track_id", playback.legacy_track_id(F.col("song_id"))),
+            "duration": ("ms_played", playback.legacy_ms_played(F.col("duration"))),
+        }),
+    }
+    paths = publish({name: rescue.typed_with_rescue(df, columns) for name, (df, columns) in typed.items()}, location)
+    counts = [
+        rescue.count_rescued(read_gold(spark, path)).select(F.lit(name).alias("table"), "column", "value", "rows")
+        for name, path in paths.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)

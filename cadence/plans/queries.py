@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, LABEL_WINDOW
 from cadence.operators import classifier, curation, kpis, playback, sessions, subscriptions, traffic
-from cadence.plans import jobs
+from cadence.plans import deliveries, jobs
 from cadence.sources import validation
+from cadence.sources.storage import new_work_dir
 from cadence.sources.tables import TableSource
 
 INPUT_TABLES = ("customers", "sessions", "subscriptions", "artists", "tracks", "date_dimension")
@@ -519,3 +520,31 @@ def publish_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_gold_tables(
         spark, _sessions(spark, root), _customers(spark, root), _subscriptions(spark, root), root
     )
+
+
+# --- loading and the dashboard's tables ----------------------------------------------------------
+
+
+def sessions_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """What each monthly delivery of sessions changed in the curated table; the last is delivered twice."""
+    location = new_work_dir(spark, "sessions_deliveries")
+    for _ in range(2):
+        log = deliveries.load_months(spark, _sessions(spark, root), location)
+    return log.drop("version")
+
+
+def session_facts_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's fact table: every session with its date, customer, plan state and playback totals."""
+    src = _src(root)
+    tables = [src.read(spark, name) for name in ("sessions", "customers", "subscriptions", "listen_events", "date_dimension")]
+    return jobs.publish_session_facts(spark, *tables, database="gold")
+
+
+def customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per day, month and overall, from stored 5-minute summaries."""
+    return jobs.publish_customer_reach(spark, _sessions(spark, root))
+
+
+def rescued_values(spark: SparkSession, root: str) -> DataFrame:
+    """Texts of sessions, subscriptions and legacy events that fit no type, with the rows that hold them."""
+    return jobs.load_with_rescue(spark, _sessions(spark, root), _subscriptions(spark, root), _src(root).read(spark, "listen_events_legacy"))

@@ -52,12 +52,15 @@ def read_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
-def land_monthly(sessions: DataFrame, root: str, staging: str) -> None:
+def land_monthly(sessions: DataFrame, root: str, staging: str, delivery: str | None = None) -> None:
     """Add every session row, unchanged, to the files under ``root/YYYY/MM/`` by its UTC start.
 
     Rows whose start cannot be parsed go under ``root/unparsed/``.  The rows are staged by
     month in one pass, large months spread over several tasks, and each month is then
-    appended to its folder by Spark; no file is moved, which object stores would copy.
+    written to its folder by Spark; no file is moved, which object stores would copy.
+
+    A named ``delivery`` has folders of its own below the months, so landing it again
+    replaces its rows; without a name the rows are added each time.
     """
     spark = sessions.sparkSession
     year, month = month_folder(F.col(START_TS))
@@ -65,15 +68,19 @@ def land_monthly(sessions: DataFrame, root: str, staging: str) -> None:
     keyed = normalize_sessions(sessions).select(*sessions.columns, folder.alias("_folder"))
     keyed.hint("rebalance", F.col("_folder")).write.partitionBy("_folder").parquet(staging)
     for name in child_folders(spark, staging, "_folder=*/*"):
-        target = name.removeprefix("_folder=").replace("-", "/")
-        spark.read.parquet(f"{staging}/{name}").write.mode("append").parquet(f"{root.rstrip('/')}/{target}")
+        target = f"{root.rstrip('/')}/{name.removeprefix('_folder=').replace('-', '/')}"
+        rows = spark.read.parquet(f"{staging}/{name}").write
+        if delivery is None:
+            rows.mode("append").parquet(target)
+        else:
+            rows.mode("overwrite").parquet(f"{target}/delivery-{delivery}")
 
 
 def folder_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per ``YYYY/MM`` folder (year and month null for the unparsed one), read back
     recursively from ``root``."""
     df = spark.read.option("recursiveFileLookup", "true").parquet(root)
-    pattern = r"/(\d{4})/(\d{2})/[^/]+$"
+    pattern = r"/(\d{4})/(\d{2})/(?:delivery-[^/]+/)?[^/]+$"
     path = F.col("_metadata.file_path")
     return (
         df.select(
