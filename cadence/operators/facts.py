@@ -11,6 +11,8 @@ from cadence.operators.sessions import START_TS, normalize_sessions
 
 #: Parts that the sessions of one customer are dealt over when they meet the customer's plans.
 CUSTOMER_PARTS = 8
+#: The end of an open plan: the last day of the year 9999, in seconds.
+FAR_END = 253_402_214_400
 
 
 def paid_periods(flags: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def paid_periods(flags: DataFrame) -> DataFrame:
     start, end = F.col("sub_start_ts"), F.col("sub_end_ts")
     plans = flags.where(
         F.col("is_paid") & F.col("is_live") & F.col("customer_id").isNotNull() & start.isNotNull() & (end.isNull() | (end >= start))
-    ).select("customer_id", start.alias("start"), F.coalesce(end, F.timestamp_micros(F.lit(2**62))).alias("end"))
+    ).select("customer_id", start.alias("start"), F.coalesce(end, F.timestamp_seconds(F.lit(FAR_END))).alias("end"))
     earlier = Window.partitionBy("customer_id").orderBy("start", "end")
     before = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce((F.col("start") > before).cast("int"), F.lit(1))

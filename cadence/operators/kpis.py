@@ -156,6 +156,26 @@ def _ceil_day(ts: Column) -> Column:
     return F.when(utc_midnight(day) == ts, day).otherwise(F.date_add(day, 1))
 
 
+def first_paid_days(subscriptions: DataFrame, window: AnalysisWindow) -> DataFrame:
+    """Per customer the first day of ``window`` by whose midnight a paid, live plan has started.
+
+    Plans that ended before the window do not count; customers without such a day are absent.
+    """
+    start, end = F.col("sub_start_ts"), F.col("sub_end_ts")
+    return (
+        normalize_subscriptions(subscriptions).where(
+            start.isNotNull()
+            & is_paid(F.col("subscription_type"), F.col("amount_paid"))
+            & is_live(F.col("status"))
+            & (end.isNull() | (end >= window.start_instant()))
+        )
+        .select("customer_id", F.greatest(_ceil_day(start), window.first_lit()).alias("paid_day"))
+        .where(F.col("paid_day") <= window.last_lit())
+        .groupBy("customer_id")
+        .agg(F.min("paid_day").alias("paid_day"))
+    )
+
+
 def _first_days(
     sessions: DataFrame, subscriptions: DataFrame, window: AnalysisWindow, min_sessions: int
 ) -> DataFrame:
@@ -183,20 +203,7 @@ def _first_days(
         .groupBy("customer_id")
         .agg(F.min("day").alias("engaged_day"))
     )
-    subs = normalize_subscriptions(subscriptions)
-    start, end = F.col("sub_start_ts"), F.col("sub_end_ts")
-    paid_day = (
-        subs.where(
-            start.isNotNull()
-            & is_paid(F.col("subscription_type"), F.col("amount_paid"))
-            & is_live(F.col("status"))
-            & (end.isNull() | (end >= window.start_instant()))
-        )
-        .select("customer_id", F.greatest(_ceil_day(start), window.first_lit()).alias("paid_day"))
-        .where(F.col("paid_day") <= window.last_lit())
-        .groupBy("customer_id")
-        .agg(F.min("paid_day").alias("paid_day"))
-    )
+    paid_day = first_paid_days(subscriptions, window)
     with_engaged = active_day.join(
         engaged_day.withColumnRenamed("customer_id", "engaged_id"),
         active_day["customer_id"].eqNullSafe(F.col("engaged_id")),
@@ -220,7 +227,11 @@ def daily_kpis(
     min_sessions: int = ENGAGED_MIN_SESSIONS,
 ) -> DataFrame:
     """For each day d of ``window``, the three KPIs over the window start through d."""
-    firsts = _first_days(sessions, subscriptions, window, min_sessions)
+    return daily_trend(_first_days(sessions, subscriptions, window, min_sessions), customers, window)
+
+
+def daily_trend(firsts: DataFrame, customers: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The KPIs of each day from every customer's ``active_day``, ``engaged_day`` and ``paid_active_day``."""
     # Each customer contributes up to three (day, kind) events in one pass over its row.
     firsts_as_events = F.explode(
         F.array(

@@ -53,13 +53,14 @@ def load_delivery(
     return True
 
 
-def load_months(spark: SparkSession, sessions: DataFrame, location: str, **options) -> DataFrame:
-    """Load the rows of every UTC month of arrival as a delivery of its own; returns the log.
-
-    Only the months' names, bounded by the calendar, reach the Spark driver.
-    """
+def monthly_deliveries(sessions: DataFrame) -> dict[str, DataFrame]:
+    """The rows of every UTC month of arrival, in order; only the months' names reach the Spark driver."""
     months = sorted(r.month for r in sessions.select(month_text(F.col("ingested_at")).alias("month")).distinct().collect())
-    for month in months:
-        arrived = sessions.where(month_window(month).contains_stored_instant(F.col("ingested_at")))
+    return {month: sessions.where(month_window(month).contains_stored_instant(F.col("ingested_at"))) for month in months}
+
+
+def load_months(spark: SparkSession, sessions: DataFrame, location: str, **options) -> DataFrame:
+    """Load the rows of every UTC month of arrival as a delivery of its own; returns the log."""
+    for month, arrived in monthly_deliveries(sessions).items():
         load_delivery(spark, arrived, month, location, **options)
     return delivery_log(spark, location)

@@ -648,6 +648,49 @@ RESCUED_VALUES_SQL = f"""WITH found AS (
 SELECT "table", "column", value, count(*) AS rows FROM found WHERE value IS NOT NULL GROUP BY ALL"""
 
 
+STREAM_MONTHLY_ARRIVALS_SQL = f"""WITH {CLOSED_WINDOWS},
+newest AS (
+    SELECT max(session_start_ts) FILTER (WHERE session_start_ts < TIMESTAMP '2025-08-01') AS first,
+           max(session_start_ts) FILTER (WHERE session_start_ts < TIMESTAMP '2025-09-01') AS second FROM norm)
+SELECT closed.*, CASE WHEN window_end <= first - INTERVAL 1 HOUR THEN 1
+                      WHEN window_end <= second - INTERVAL 1 HOUR THEN 2 ELSE 3 END AS run
+FROM closed, newest"""
+
+STREAM_LATE_CORRECTION_SQL = f"""WITH {CLOSED_WINDOWS},
+arrived AS (SELECT *, date_trunc('month', ingested_at) AS delivery FROM bucketed),
+newest AS (
+    SELECT delivery, lag(newest) OVER (ORDER BY delivery) AS before
+    FROM (SELECT delivery, max(max(session_start_ts)) OVER (ORDER BY delivery) AS newest FROM arrived GROUP BY delivery)),
+late AS (
+    SELECT make_timestamp(ws_us) AS window_start, count(*) AS late_sessions FROM arrived JOIN newest USING (delivery)
+    WHERE make_timestamp(ws_us + 300000000) <= before - INTERVAL 1 HOUR GROUP BY 1)
+SELECT closed.*, coalesce(late_sessions, 0) AS late_sessions FROM closed LEFT JOIN late USING (window_start)"""
+
+LIVE_TRAFFIC_ALERTS_SQL = f"""WITH {COUNTS},
+until AS (SELECT max(session_start_ts) - INTERVAL 1 HOUR AS closed FROM norm),
+history AS (SELECT * FROM ({SPIKE_HISTORY_SQL})),
+gaps AS (SELECT * FROM ({FEED_HEARTBEAT_ALERT_SQL}))
+SELECT 'spike' AS kind, window_end, window_end AS raised_at, sessions, recent_p95
+FROM history, until WHERE spike_flag AND window_end <= closed
+UNION ALL SELECT 'silence', gap_start, gap_start + INTERVAL 15 MINUTE, NULL, NULL
+FROM gaps, until WHERE gap_start + INTERVAL 15 MINUTE <= closed"""
+
+
+CUSTOMER_MILESTONES_SQL = f"""WITH {WINDOWED},
+{FLAGS},
+firsts AS (SELECT customer_id, session_id, min(CAST(session_start_ts AS DATE)) AS day FROM win GROUP BY 1, 2),
+numbered AS (SELECT customer_id, day, count(session_id) OVER (PARTITION BY customer_id ORDER BY day) AS n FROM firsts),
+days AS (
+    SELECT customer_id, min(day) AS active_day, min(day) FILTER (WHERE n >= 80) AS engaged_day FROM numbered GROUP BY 1),
+paid_days AS (
+    SELECT customer_id, greatest(DATE '2025-07-01', min(CAST(sub_start_ts + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS DATE)))
+           AS paid_day
+    FROM flagged WHERE is_paid AND is_live AND sub_start_ts IS NOT NULL
+                   AND (sub_end_ts IS NULL OR sub_end_ts >= TIMESTAMP '2025-07-01') GROUP BY 1)
+SELECT d.customer_id, active_day, engaged_day, CASE WHEN paid_day <= DATE '2025-08-31' THEN paid_day END AS paid_day
+FROM days d LEFT JOIN paid_days p ON d.customer_id IS NOT DISTINCT FROM p.customer_id"""
+
+
 EXPECTED_SQL = {
     "subscription_churn": SUBSCRIPTION_CHURN_SQL,
     "free_to_paid_conversion": FREE_TO_PAID_CONVERSION_SQL,
@@ -721,4 +764,8 @@ EXPECTED_SQL = {
     "sessions_incremental_load": SESSIONS_INCREMENTAL_LOAD_SQL,
     "session_facts_publish": SESSION_FACTS_PUBLISH_SQL,
     "rescued_values": RESCUED_VALUES_SQL,
+    "stream_monthly_arrivals": STREAM_MONTHLY_ARRIVALS_SQL,
+    "stream_late_correction": STREAM_LATE_CORRECTION_SQL,
+    "live_traffic_alerts": LIVE_TRAFFIC_ALERTS_SQL,
+    "customer_milestones": CUSTOMER_MILESTONES_SQL,
 }

@@ -8,6 +8,7 @@ what was committed.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import hashlib
 from collections.abc import Sequence
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, LABEL_WINDOW, AnalysisWindow
 from cadence.functions.timestamps import text_to_timestamp
 from cadence.operators import classifier, curation, facts, kpis, playback, reach, rescue, sessions, subscriptions, traffic
+from cadence.operators.milestones import Milestones
 from cadence.sources.sinks import folder_counts, land_monthly, publish, read_gold
 from cadence.sources.storage import child_folders, materialize, new_work_dir
 from cadence.sources.tables import read_table
 from cadence.streaming.session_stream import StreamPaths, entries_of, run_session_counts
+from cadence.streaming.traffic_store import TrafficStore, run_traffic_store
 
 SESSIONS_GLOB = "sessions.parquet"
 
@@ -129,6 +132,7 @@ def stream_session_counts(
     glob: str | None = SESSIONS_GLOB,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
+    run: int | None = None,
 ) -> StreamRun:
     """Run the 5-minute stream over the session files available now and read its output.
 
@@ -139,7 +143,7 @@ def stream_session_counts(
         work = new_work_dir(spark, "sessions_5m")
         paths = StreamPaths(source=source_dir, output=f"{work}/sessions_5m", checkpoint=f"{work}/_checkpoint", glob=glob)
     schema = _session_schema(spark, source_dir, glob)
-    report = run_session_counts(spark, paths, schema, exact=exact, max_files_per_trigger=max_files_per_trigger)
+    report = run_session_counts(spark, paths, schema, exact=exact, max_files_per_trigger=max_files_per_trigger, run=run)
     return StreamRun(read_gold(spark, paths.output), paths, [report.appended])
 
 
@@ -161,6 +165,30 @@ def stream_restart(spark: SparkSession, source_dir: str, runs: int = 2, exact: b
     return StreamRun(read_gold(spark, first.paths.output), first.paths, appended)
 
 
+def stream_arrivals(spark: SparkSession, arrivals: Sequence[DataFrame], location: str | None = None) -> DataFrame:
+    """Land sessions in month folders and run the stream after each arrival, on one checkpoint.
+
+    Every run reads only the files that are new to it.  Returns the closed windows with exact
+    customers and the number of the run, from 1, that appended them.
+    """
+    location = location or new_work_dir(spark, "stream_arrivals")
+    paths = StreamPaths(f"{location}/sessions", f"{location}/sessions_5m", f"{location}/_checkpoint")
+    for run, rows in enumerate(arrivals, 1):
+        land_monthly(rows, paths.source, new_work_dir(spark, "landing_staged"))
+        stream = stream_session_counts(spark, paths.source, exact=True, glob=None, paths=paths, run=run)
+    return stream.output
+
+
+def correct_late_windows(spark: SparkSession, deliveries: Sequence[DataFrame], location: str | None = None) -> TrafficStore:
+    """Stream each delivery into one store, in which late sessions correct the windows they belong to."""
+    location = location or new_work_dir(spark, "corrected_windows")
+    store = TrafficStore(f"{location}/store")
+    for number, rows in enumerate(deliveries):
+        rows.write.mode("overwrite").parquet(f"{location}/arrived/{number:05d}")
+        run_traffic_store(spark, f"{location}/arrived", rows.schema, store)
+    return store
+
+
 def publish_sessions_alert(
     spark: SparkSession, counts: DataFrame, location: str | None = None,
     fmt: str = "parquet", database: str | None = None,
@@ -175,6 +203,20 @@ def publish_feed_gaps(spark: SparkSession, counts: DataFrame, min_gap_minutes: i
     return _write_and_read(spark, traffic.feed_gaps(counts, min_gap_minutes), "feed_gaps", location)
 
 
+def gold_tables(
+    spark: SparkSession, raw_sessions: DataFrame, customers: DataFrame, subs: DataFrame, source_dir: str,
+    glob: str | None = SESSIONS_GLOB,
+) -> dict[str, DataFrame]:
+    """kpi1-3, kpi_summary, sessions_5m (streamed from ``source_dir``) and sessions_alerts by name."""
+    totals = materialize(kpis.window_totals(raw_sessions, customers, subs))
+    stream = stream_session_counts(spark, source_dir, exact=False, glob=glob)
+    return {
+        **kpis.kpi_tables(totals),
+        "sessions_5m": stream.output,
+        "sessions_alerts": traffic.spike_alert(stream.output),
+    }
+
+
 def publish_gold_tables(
     spark: SparkSession,
     raw_sessions: DataFrame,
@@ -192,13 +234,7 @@ def publish_gold_tables(
     With ``database`` the six tables are also registered there under these names.
     """
     location = location or new_work_dir(spark, "gold")
-    totals = materialize(kpis.window_totals(raw_sessions, customers, subs))
-    stream = stream_session_counts(spark, source_dir, exact=False, glob=glob)
-    tables = {
-        **kpis.kpi_tables(totals),
-        "sessions_5m": stream.output,
-        "sessions_alerts": traffic.spike_alert(stream.output),
-    }
+    tables = gold_tables(spark, raw_sessions, customers, subs, source_dir, glob)
     for _ in range(2):
         paths = publish(tables, location, fmt, database)
     counts = [
@@ -396,7 +432,7 @@ def upsert_sessions(
             counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("session_id").isNull()).alias("skipped_rows")
         )
         version = write_merged(spark, curated_sessions(spark, location, database), observed, location, buckets, database)
-        seen = counts.get  # empty where the plan found out that there is nothing to read
+        seen = {} if batch.isEmpty() else counts.get  # a plan without input observes nothing
         skipped.append(seen.get("skipped_rows") or 0)
         log = [(version, seen.get("rows") or 0, skipped[-1])]
         spark.createDataFrame(log, "version string, rows bigint, skipped_rows bigint").write.mode("append").parquet(f"{location}/merges")
@@ -439,6 +475,23 @@ def publish_customer_reach(spark: SparkSession, sessions_table: DataFrame, locat
     return reach.customer_reach(_write_and_read(spark, reach.customer_summaries(sessions_table), "customer_summaries", location))
 
 
+def publish_milestones(
+    spark: SparkSession, sessions_table: DataFrame, customers: DataFrame, subs: DataFrame, last_day: dt.date,
+    location: str,
+) -> DataFrame:
+    """Extend the stored customer milestones through ``last_day`` and write the daily KPIs from them.
+
+    Returns each customer's first active, engaged and paid day.
+    """
+    stored = Milestones(f"{location}/milestones")
+    stored.add_days(sessions_table, last_day)
+    table = stored.with_paid_day(subs)
+    paid_active = F.when(F.col("paid_day").isNotNull(), F.greatest("active_day", "paid_day"))
+    window = AnalysisWindow(stored.first_day, stored.through(spark))
+    publish({"daily_kpis": kpis.daily_trend(table.withColumn("paid_active_day", paid_active), customers, window)}, location)
+    return table
+
+
 def load_with_rescue(
     spark: SparkSession, sessions_table: DataFrame, subs: DataFrame, legacy_events: DataFrame, location: str | None = None
 ) -> DataFrame:

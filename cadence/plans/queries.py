@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_WINDOW, ENGAGED_MIN_SESSIONS, LABEL_WINDOW
+from cadence.functions.timestamps import month_text
 from cadence.operators import classifier, curation, kpis, playback, sessions, subscriptions, traffic
 from cadence.plans import deliveries, jobs
 from cadence.sources import validation
 from cadence.sources.storage import new_work_dir
 from cadence.sources.tables import TableSource
+from cadence.streaming.traffic_store import TrafficStore, run_traffic_store
 
 INPUT_TABLES = ("customers", "sessions", "subscriptions", "artists", "tracks", "date_dimension")
 
@@ -545,6 +547,39 @@ def customer_reach(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_customer_reach(spark, _sessions(spark, root))
 
 
+def customer_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's first active, engaged and paid day; the window's last day is added on its own."""
+    src, location = _src(root), new_work_dir(spark, "customer_milestones")
+    tables = [src.read(spark, name) for name in ("sessions", "customers", "subscriptions")]
+    for last_day in DEFAULT_WINDOW.days()[-2:]:
+        table = jobs.publish_milestones(spark, *tables, last_day, location)
+    return table
+
+
 def rescued_values(spark: SparkSession, root: str) -> DataFrame:
     """Texts of sessions, subscriptions and legacy events that fit no type, with the rows that hold them."""
     return jobs.load_with_rescue(spark, _sessions(spark, root), _subscriptions(spark, root), _src(root).read(spark, "listen_events_legacy"))
+
+
+# --- streams that follow what arrives ------------------------------------------------------------
+
+
+def stream_monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """5-minute windows by the stream run that appended them, as July, August and later folders arrive."""
+    raw = _sessions(spark, root)
+    month = month_text(F.col(sessions.START_TS))
+    rows = sessions.normalize_sessions(raw).withColumn("arrival", F.when(month <= "2025-07", 1).when(month == "2025-08", 2).otherwise(3))
+    return jobs.stream_arrivals(spark, [rows.where(F.col("arrival") == n).select(*raw.columns) for n in (1, 2, 3)])
+
+
+def stream_late_correction(spark: SparkSession, root: str) -> DataFrame:
+    """The closed 5-minute windows after all monthly deliveries, late sessions put back into theirs."""
+    monthly = deliveries.monthly_deliveries(_sessions(spark, root))
+    return jobs.correct_late_windows(spark, list(monthly.values())).series(spark)
+
+
+def live_traffic_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Spikes and silences of the session feed, raised while the stream reads it."""
+    store = TrafficStore(new_work_dir(spark, "traffic_alerts"))
+    run_traffic_store(spark, root, _sessions(spark, root).schema, store, glob=jobs.SESSIONS_GLOB)
+    return store.alerts(spark)
