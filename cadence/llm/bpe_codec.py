@@ -32,8 +32,10 @@ def decode_documents(coded: DataFrame, vocabulary: Vocabulary, ids_col: str = "i
     """``coded`` with the column ``decoded``: the bytes that the ids stand for, empty for null ids."""
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in load_ranks(vocabulary.read()).items()}
+        ranks = load_ranks(vocabulary.read())
+        tokens = np.full(max(ranks.values(), default=0) + 1, None, object)
+        tokens[list(ranks.values())] = list(ranks)
         for ids in batches:
-            yield ids.map(lambda x: b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())))
+            yield ids.map(lambda x: b"".join(tokens[np.frombuffer(x, "<u4")]))
 
     return coded.withColumn("decoded", F.pandas_udf(decode, "binary")(F.coalesce(F.col(ids_col), F.lit(b""))))

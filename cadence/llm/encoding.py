@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
+import sys
 import weakref
 from collections.abc import Callable
 
@@ -37,34 +38,58 @@ def load_ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 
 class Memo(dict):
-    """``make(key)`` by key.
+    """``make(key)`` by key, for keys that come again.
 
-    A Python worker may run several operators in turn, each with memos of its own.  Together they
-    hold at most ``LIMIT`` keys; then all of them start afresh.
+    All memos of a Python worker together hold about ``BYTES``.  Beyond that, what was used since the
+    last time stays and the rest goes.
     """
 
-    LIMIT = 250_000
+    BYTES = 96 << 20
     _all: weakref.WeakSet = weakref.WeakSet()
-    _keys = 0
+    _held = 0
 
     __hash__ = object.__hash__
 
     def __init__(self, make: Callable):
         super().__init__()
-        self._make = make
+        self._make, self._old = make, {}
         Memo._all.add(self)
 
     def __missing__(self, key):
-        value = self._make(key)
-        if Memo._keys >= Memo.LIMIT:
+        value = self._old.pop(key, None)
+        if value is None:
+            value = self._make(key)
+        Memo._held += 150 + sys.getsizeof(key) + sys.getsizeof(value)
+        if Memo._held > Memo.BYTES // 2:
+            Memo._held = 0
             for memo in Memo._all:
+                memo._old = dict(memo)
                 memo.clear()
-            Memo._keys = 0
-        Memo._keys += 1
         self[key] = value
         return value
 
 
+_kept: dict[tuple, object] = {}
+
+
+def keep_for_worker(make: Callable) -> Callable:
+    """Let a Python worker reuse what ``make`` returns until another operator keeps something.
+
+    Workers outlive the operators that they run.  Without this they would hold the tables of them all.
+    """
+
+    @functools.wraps(make)
+    def get(*args):
+        key = (make, *args)
+        if key not in _kept:
+            _kept.clear()
+            Memo._held = 0
+            _kept[key] = make(*args)
+        return _kept[key]
+
+    return get
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, reusing the ids of repeated stretches.
 
@@ -86,7 +111,7 @@ class TextEncoder:
         return b"".join(map(self._ids.__getitem__, stretches))
 
 
-@functools.cache
+@keep_for_worker
 def library_encoder(vocabulary: bytes) -> TextEncoder:
     """Encoder that leaves the merging to the tiktoken library."""
     import tiktoken
@@ -196,7 +221,7 @@ class PrefixTable:
         return ids[::-1]
 
 
-@functools.cache
+@keep_for_worker
 def prefix_encoder(vocabulary: bytes) -> tuple[TextEncoder, PrefixTable]:
     """Encoder that fills a prefix table for every distinct match of the split pattern."""
     table = PrefixTable(load_ranks(vocabulary))

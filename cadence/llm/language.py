@@ -19,17 +19,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.encoding import Memo, load_ranks
+from cadence.llm.encoding import Memo, keep_for_worker, load_ranks
 from cadence.llm.vocabulary import Vocabulary
 
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
 #: Expected number of labelled documents that a model is fitted on.
 TRAIN_DOCUMENTS = 5_000
-#: Letters scored at once; a longer word counts as several.
-SPAN = 24
-#: A span with its leading space; no longer piece can occur.
-LONGEST = SPAN + 1
+#: Probability of a character that the labelled documents do not have.
+UNSEEN = 1e-7
+#: Characters of a word after which its probabilities are scaled up, so that they do not vanish.
+STRIDE = 16
 #: Labelled documents per language from which the usual fit is taken, about.
 CHECKED_DOCUMENTS = 500
 #: What a text's log-likelihood per letter may lack to the lowest twentieth of its language: half the probability.
@@ -45,43 +45,45 @@ def pieces_of(vocabulary: bytes) -> frozenset[str]:
     found = set()
     for token in load_ranks(vocabulary):
         piece = token.decode("utf-8", "ignore").lower()
-        if piece.strip(" ").isalpha() and len(piece) <= LONGEST and piece.rfind(" ") <= 0:
+        if piece.strip(" ").isalpha() and piece.rfind(" ") <= 0:
             found.add(piece)
     return frozenset(found)
 
 
 def letters(text: str | None) -> list[str]:
-    """The words of a text in lower case: runs of letters, cut into spans."""
+    """The words of a text in lower case: runs of letters."""
     found = WORD.findall(text.lower()) if text else []
     if not all(map(str.isalpha, found)):  # numerals such as fractions count as word characters
         found = ["".join(filter(str.isalpha, w)) for w in found]
         found = [w for w in found if w]
-    if any(len(w) > SPAN for w in found):
-        found = [w[i : i + SPAN] for w in found for i in range(0, len(w), SPAN)]
     return found
 
 
-def expected_pieces(word: str, pieces: frozenset[str]) -> dict[str, float]:
+def expected_pieces(word: str, pieces: frozenset[str], longest: int) -> dict[str, float]:
     """Expected uses of each piece in a random segmentation, all pieces being equally likely.
 
-    Single characters always count as pieces, so every word has a segmentation.
+    Single characters always count as pieces, so every word has a segmentation.  ``longest`` is the
+    length of the longest piece.  Each beginning's probability is kept relative to the one before, as
+    that of a long word would vanish.
     """
     text, weight = " " + word, 1 / (len(pieces) + 1)
-    n = len(text)
-    arcs = [
-        (i, j, text[i:j])
-        for i in range(n)
-        for j in range(i + 1, min(n, i + LONGEST) + 1)
-        if j == i + 1 or text[i:j] in pieces
-    ]
-    ahead, back = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-    for i, j, _ in arcs:
-        ahead[j] += ahead[i] * weight
-    for i, j, _ in reversed(arcs):
-        back[i] += back[j] * weight
+    ratios, ways = [1.0], []
+    for end in range(1, len(text) + 1):
+        into, value = [], weight
+        for start in range(end - 1, max(0, end - longest) - 1, -1):
+            piece = text[start:end]
+            if start == end - 1 or piece in pieces:
+                into.append((start, piece, value))
+            value /= ratios[start]
+        ratios.append(sum(value for _, _, value in into))
+        ways.append(into)
+    reached = [0.0] * len(text) + [1.0]
     uses: dict[str, float] = defaultdict(float)
-    for i, j, piece in arcs:
-        uses[piece] += ahead[i] * weight * back[j] / ahead[n]
+    for end in range(len(text), 0, -1):
+        for start, piece, value in ways[end - 1]:
+            used = reached[end] * value / ratios[end]
+            uses[piece] += used
+            reached[start] += used
     return uses
 
 
@@ -100,13 +102,14 @@ def fit(
 ) -> LanguageModel:
     """Learn piece probabilities from the rows that have a text and a language.
 
-    Where there are more than ``train_documents`` such rows, those with the smallest hashes of
-    their ids are used, about that many.  The result's size is bounded by the vocabulary and the
+    Where there are more than ``train_documents`` such rows, about that many are drawn by hashes of
+    the id, the text and the row's place.  The result's size is bounded by the vocabulary and the
     number of languages.  Without such rows the model knows no language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     share = min(1.0, train_documents / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < round(share * 1_000_000))
+    place = (F.xxhash64(id_col, text_col), F.monotonically_increasing_id())  # tells missing and repeated ids apart
+    chosen = rows.where(F.pmod(F.xxhash64(*place), F.lit(1_000_000)) < round(share * 1_000_000))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(vocabulary.read())
@@ -114,7 +117,8 @@ def fit(
         for batch in batches:
             for lang, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
                 words[lang].update(letters(text))
-        uses = Memo(lambda word: expected_pieces(word, pieces))
+        longest = max(map(len, pieces), default=1)
+        uses = Memo(lambda word: expected_pieces(word, pieces, longest))
         for lang, counted in words.items():
             total: dict[str, float] = defaultdict(float)
             for word, n in counted.items():
@@ -134,28 +138,82 @@ def fit(
     return LanguageModel(tuple(map(str, table.columns)), tuple(table.index), smoothed.to_numpy("<f8").tobytes())
 
 
-@functools.lru_cache(maxsize=1)
-def _scorer(model: LanguageModel) -> Memo:
-    """Probabilities of a word's beginning under every language, summed over its segmentations.
+class WordScorer:
+    """Log-probabilities of words under every language, summed over all segmentations.
 
-    The beginnings of a word are looked up in turn, so words that start alike share the work.
+    A trie of the pieces is followed from every character of all words at once, which gives the
+    pieces that start there.  The forward algorithm then goes through the words side by side.
     """
-    n = len(model.languages)
-    rows = dict(zip(model.pieces, np.frombuffer(model.table, "<f8").reshape(-1, n).tolist(), strict=True))
-    unseen = (1e-7,) * n
-
-    def ahead(text: str) -> tuple[float, ...]:
-        if not text:
-            return (1.0,) * n
-        total = [a * p for a, p in zip(known[text[:-1]], rows.get(text[-1], unseen), strict=True)]
-        for start in range(max(0, len(text) - LONGEST), len(text) - 1):
-            piece = rows.get(text[start:])
-            if piece is not None:
-                total = [t + a * p for t, a, p in zip(total, known[text[:start]], piece, strict=True)]
-        return tuple(total)
 
-    known = Memo(ahead)
-    return known
+    def __init__(self, model: LanguageModel):
+        self.table = np.frombuffer(model.table, "<f8").reshape(-1, len(model.languages))
+        self.table = np.vstack([self.table, np.full(len(model.languages), UNSEEN)])
+        self.longest = max(map(len, model.pieces), default=1)
+        self.alphabet = np.unique(np.array([ord(c) for c in set("".join(model.pieces))], np.uint32))
+        code = {chr(c): n for n, c in enumerate(self.alphabet.tolist(), 1)}
+        edges: dict[int, int] = {}
+        rows = [-1]
+        for row, piece in enumerate(model.pieces):
+            state = 0
+            for c in piece:
+                state = edges.setdefault(state * (len(code) + 1) + code[c], len(rows))
+                if state == len(rows):
+                    rows.append(-1)
+            rows[state] = row
+        self.rows = np.array(rows)
+        self.edges = np.array(sorted(edges), np.int64)
+        self.targets = np.array([edges[e] for e in self.edges.tolist()], np.int64)
+
+    def _arcs(self, characters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and table row of the pieces at each character, of whose word ``left`` are left."""
+        place = np.searchsorted(self.alphabet, characters).clip(max=len(self.alphabet) - 1)
+        codes = np.where(self.alphabet[place] == characters, place + 1, 0)
+        at, state, found = np.arange(len(characters)), np.zeros(len(characters), np.int64), []
+        for length in range(1, self.longest + 1):
+            keys = state * (len(self.alphabet) + 1) + codes[at + length - 1]
+            edge = np.searchsorted(self.edges, keys).clip(max=len(self.edges) - 1)
+            known = self.edges[edge] == keys
+            rows = np.where(known, self.rows[self.targets[edge]], -1)
+            if length == 1:
+                found.append((at, np.ones_like(at), rows))  # row -1 is that of unseen characters
+            else:
+                found.append((at[rows >= 0], np.full((rows >= 0).sum(), length), rows[rows >= 0]))
+            known &= left[at] > length
+            at, state = at[known], self.targets[edge[known]]
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """One row per word."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        characters = np.frombuffer("".join([" " + word for word in words]).encode("utf-32-le", "surrogatepass"), "<u4")
+        word = np.repeat(np.arange(len(words)), sizes)
+        offset = np.arange(len(characters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        start, length, row = self._arcs(characters, sizes[word] - offset)
+        # A word has a place before each character and one at its end.
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        ahead = np.zeros((len(characters) + len(words), self.table.shape[1]))
+        ahead[begins] = 1.0
+        scale = np.zeros((len(words), self.table.shape[1]))
+        source = start + word[start]
+        ends = offset[start] + length
+        order = np.lexsort((source + length, ends))
+        source, target, row = source[order], (source + length)[order], row[order]
+        bounds = np.searchsorted(ends[order], np.arange(1, sizes.max(initial=0) + 2))
+        for end, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), 1):
+            firsts = np.flatnonzero(np.diff(target[a:b], prepend=-1))
+            ahead[target[a:b][firsts]] = np.add.reduceat(ahead[source[a:b]] * self.table[row[a:b]], firsts)
+            if end % STRIDE == 0:
+                longer = np.flatnonzero(sizes > end)
+                reached = ahead[begins[longer] + end]
+                scale[longer] += np.log(reached)
+                for back in range(min(end, self.longest) + 1):
+                    ahead[begins[longer] + end - back] /= reached
+        return np.log(ahead[begins + sizes]) + scale
+
+
+@keep_for_worker
+def _scorer(model: LanguageModel) -> WordScorer:
+    return WordScorer(model)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
@@ -169,19 +227,23 @@ def identify(text: Column, model: LanguageModel) -> Column:
     n = len(model.languages)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = _scorer(model) if n else {}
         for texts in batches:
-            rows = []
-            for value in texts:
-                found = [" " + word for word in letters(value)] if n else []
-                total = np.log(np.array([words[word] for word in found])).sum(0) if found else None
-                if total is None:
-                    rows.append((UNDETERMINED, 0.0, 0.0, 0))
-                    continue
-                best = int(total.argmax())
-                score = 1 / np.exp(total - total[best]).sum()
-                rows.append((model.languages[best], score, total[best], sum(map(len, found))))
-            yield pd.DataFrame(rows, columns=["lang", "score", "log_likelihood", "n_letters"])
+            found = [letters(value) if n else [] for value in texts]
+            counts = np.array([len(words) for words in found])
+            numbers: dict[str, int] = {}
+            codes = np.fromiter((numbers.setdefault(word, len(numbers)) for words in found for word in words), np.int64, counts.sum())
+            known = np.flatnonzero(counts)
+            result = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "log_likelihood": 0.0, "n_letters": 0}, index=range(len(texts)))
+            if len(known):
+                each, text = _scorer(model)(list(numbers)), np.repeat(np.arange(len(texts)), counts)
+                total = np.stack([np.bincount(text, column[codes], len(texts)) for column in each.T], axis=1)[known]
+                best = total.argmax(1)
+                most = total[np.arange(len(known)), best]
+                result.loc[known, "lang"] = np.array(model.languages, object)[best]
+                result.loc[known, "score"] = 1 / np.exp(total - most[:, None]).sum(1)
+                result.loc[known, "log_likelihood"] = most
+                result.loc[known, "n_letters"] = [sum(map(len, found[k])) + len(found[k]) for k in known]
+            yield result
 
     return F.pandas_udf(predict, "lang string, score double, log_likelihood double, n_letters long")(text)
 

@@ -9,7 +9,6 @@ heuristics abstain.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.encoding import Memo
+from cadence.llm.encoding import Memo, keep_for_worker
 from cadence.llm.text import split_words
 
 #: Expected number of documents that the linear scorer is fitted on.
@@ -68,7 +67,7 @@ def _describe(word: bytes) -> bytes:
     return np.array([*buckets, flags], "<u4").tobytes()
 
 
-@functools.cache
+@keep_for_worker
 def _words() -> Memo:
     return Memo(_describe)
 
