@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.suffix_sort import repeated_windows
-from cadence.sources.storage import materialize
+from cadence.sources.storage import new_work_dir
 
 WIDTH = 200
 #: Length of the strings that anchors are chosen from, a power of two from 8 on.
@@ -210,7 +210,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, text_col: str = "
         *(value.alias(name) for name, value in known.items()), F.col(text_col).alias("text")
     )
     anchors = texts.mapInPandas(_count_anchors(width), "anchor long, uses long").groupBy("anchor").agg(F.sum("uses").alias("n"))
-    shared = materialize(texts.mapInPandas(_cut_up(width), STRETCHES).join(anchors.where("n > 1"), "anchor", "left_semi"))
+    # Kept as Parquet, which takes half the room of a checkpoint.
+    stored = new_work_dir(docs.sparkSession, "repeated_stretches")
+    texts.mapInPandas(_cut_up(width), STRETCHES).join(anchors.where("n > 1"), "anchor", "left_semi").write.parquet(stored)
+    shared = docs.sparkSession.read.schema(STRETCHES).parquet(stored)
     chosen = (
         shared.groupBy(*STRETCH).agg(F.min(F.struct(*TEXT, "start", "size")).alias("at"), F.count(F.lit(1)).alias("copies"))
         .groupBy("at.text_hash", "at.text_size").agg(F.collect_list(F.struct("at.start", "at.size", *STRETCH, "copies")).alias("chosen"))
