@@ -14,6 +14,7 @@ import weakref
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: The split pattern that belongs to the 50k byte-level vocabularies.
@@ -84,6 +85,7 @@ def keep_for_worker(make: Callable) -> Callable:
         if key not in _kept:
             _kept.clear()
             Memo._held = 0
+            pa.default_memory_pool().release_unused()
             _kept[key] = make(*args)
         return _kept[key]
 

@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 TRAIN_DOCUMENTS = 5_000
 #: Probability of a character that the labelled documents do not have.
 UNSEEN = 1e-7
+#: Words scored side by side, which bounds a worker's memory.
+WORDS = 10_000
 #: Characters of a word after which its probabilities are scaled up, so that they do not vanish.
 STRIDE = 16
 #: Labelled documents per language from which the usual fit is taken, about.
@@ -235,7 +237,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
             known = np.flatnonzero(counts)
             result = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "log_likelihood": 0.0, "n_letters": 0}, index=range(len(texts)))
             if len(known):
-                each, text = _scorer(model)(list(numbers)), np.repeat(np.arange(len(texts)), counts)
+                words, scorer = list(numbers), _scorer(model)
+                each = np.concatenate([scorer(words[at : at + WORDS]) for at in range(0, len(words), WORDS)])
+                text = np.repeat(np.arange(len(texts)), counts)
                 total = np.stack([np.bincount(text, column[codes], len(texts)) for column in each.T], axis=1)[known]
                 best = total.argmax(1)
                 most = total[np.arange(len(known)), best]
