@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
@@ -20,6 +19,9 @@ from cadence.streaming.traffic_store import TrafficStore, run_traffic_store
 from .conftest import as_multiset, data_dir
 
 
+SESSIONS = "session_id bigint, customer_id bigint, start_timestamp string, device string, duration_sec int, ingested_at timestamp"
+
+
 @pytest.fixture()
 def location():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/work"
@@ -35,8 +37,7 @@ def same(a, b):
 
 
 def test_merges_into_equally_named_folders_stay_apart(spark, location):
-    rows = {place: spark.createDataFrame([(n, n, "2025-07-01", "ios", 1, dt.datetime(2025, 7, 1))], jobs_schema()) for n, place in enumerate(("eu", "us", "eu"))}
-    assert len(rows) == 2
+    rows = {place: spark.createDataFrame([(n, n, "2025-07-01", "ios", 1, dt.datetime(2025, 7, 1))], SESSIONS) for n, place in enumerate(("eu", "us"))}
     for place, batch in rows.items():
         jobs.upsert_sessions(spark, [batch], location=f"{location}/{place}/curated")
     for place, batch in rows.items():
@@ -45,10 +46,6 @@ def test_merges_into_equally_named_folders_stay_apart(spark, location):
         assert [r.session_id for r in merged.table.collect()] == [r.session_id for r in batch.collect()]
 
 
-def jobs_schema():
-    return "session_id bigint, customer_id bigint, start_timestamp string, device string, duration_sec int, ingested_at timestamp"
-
-
 def test_a_delivery_that_failed_halfway_is_loaded_again(spark, raw, location, monkeypatch):
     months = deliveries.monthly_deliveries(raw)
     first, second, *_ = months
@@ -85,7 +82,7 @@ def test_paid_periods_merge_and_facts_replace(spark, location):
     # Sessions made up for the test; one account holds most of them.
     days = ["2025-04-01", "2025-04-02", "2025-07-05", "N/A"]
     rows = [(n, 1 if n % 10 else 2, days[n % 4], " iOS\t", 1, at) for n in range(400)] + [(1, 3, days[0], "web", 1, dt.datetime(2025, 8, 1))]
-    table = spark.createDataFrame(rows, jobs_schema())
+    table = spark.createDataFrame(rows, SESSIONS)
     src = TableSource(data_dir("sf0.001"))
     events, dates = src.read(spark, "listen_events").limit(0), src.read(spark, "date_dimension")
     customers = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
@@ -159,8 +156,8 @@ def test_store_keeps_alerts_and_windows_across_restarts(spark, location):
     for number, starts in enumerate(arrivals):
         rows = [(n, n, start, "ios", 1, dt.datetime(2025, 7, 2)) for n, start in enumerate(starts)]
         if rows:
-            spark.createDataFrame(rows, jobs_schema()).write.parquet(f"{location}/arrived/{number}")
-        run_traffic_store(spark, f"{location}/arrived", spark.createDataFrame([], jobs_schema()).schema, store)
+            spark.createDataFrame(rows, SESSIONS).write.parquet(f"{location}/arrived/{number}")
+        run_traffic_store(spark, f"{location}/arrived", spark.createDataFrame([], SESSIONS).schema, store)
         counts.append({(r.kind, r.raised_at.strftime("%H:%M")) for r in store.alerts(spark).collect()})
     assert counts[0] == {("spike", "01:05")}
     assert counts[1] == counts[2] == {("spike", "01:05"), ("silence", "01:20")}
