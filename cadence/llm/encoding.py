@@ -1,4 +1,4 @@
-"""Byte-level BPE on executors: cached encoding of whole texts, and the prefix-table encoder.
+"""Byte-level BPE on executors: encoding of whole texts by a library, and by prefix tables.
 
 The vocabulary is a rank file: one base64 token and its rank per line.  Texts are cut by the
 split pattern and each match is encoded by itself.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import base64
 import functools
-import re
 import sys
 import weakref
 from collections.abc import Callable
@@ -28,9 +27,6 @@ PREFIXES = 250_000
 #: Up to this many bytes, a string's prefixes are looked up when needed, not filled in one by one.
 SHORT = 64
 
-_SPACE_RUN = re.compile(r"\s\s|\s\Z")
-_AFTER_WORD = re.compile(r"(?<=\S)(?= )")
-
 
 @functools.cache
 def load_ranks(vocabulary: bytes) -> dict[bytes, int]:
@@ -92,34 +88,16 @@ def keep_for_worker(make: Callable) -> Callable:
     return get
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, reusing the ids of repeated stretches.
+@keep_for_worker
+def library_encoder(vocabulary: bytes) -> Callable[[str | None], bytes]:
+    """Encoder of whole texts to little-endian unsigned 32-bit ids, by the tiktoken library.
 
-    No match of the pattern spans the border between a non-space character and a space, so a
-    text may be cut there and each stretch, usually a word with its punctuation, looked up.
+    The library is faster than looking up words encoded before, as a corpus has many rare words.
     """
-
-    def __init__(self, encode_stretch: Callable[[str], bytes]):
-        self._ids = Memo(encode_stretch)
-
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if _SPACE_RUN.search(text):
-            stretches = _AFTER_WORD.split(text)
-        else:
-            head, *rest = text.split(" ")
-            stretches = [head, *[" " + word for word in rest]]
-        return b"".join(map(self._ids.__getitem__, stretches))
-
-
-@keep_for_worker
-def library_encoder(vocabulary: bytes) -> TextEncoder:
-    """Encoder that leaves the merging to the tiktoken library."""
     import tiktoken
 
     encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=load_ranks(vocabulary), special_tokens={})
-    return TextEncoder(lambda stretch: np.array(encoding.encode_ordinary(stretch), "<u4").tobytes())
+    return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
 class PrefixTable:
@@ -224,9 +202,9 @@ class PrefixTable:
 
 
 @keep_for_worker
-def prefix_encoder(vocabulary: bytes) -> tuple[TextEncoder, PrefixTable]:
-    """Encoder that fills a prefix table for every distinct match of the split pattern."""
+def prefix_encoder(vocabulary: bytes) -> tuple[Callable[[str | None], bytes], PrefixTable]:
+    """Encoder as above that fills a prefix table for every distinct match of the split pattern."""
     table = PrefixTable(load_ranks(vocabulary))
     split = regex.compile(PATTERN)
     matches = Memo(lambda match: np.array(table.encode(match.encode("utf-8", "surrogatepass")), "<u4").tobytes())
-    return TextEncoder(lambda stretch: b"".join([matches[m] for m in split.findall(stretch)])), table
+    return lambda text: b"".join(map(matches.__getitem__, split.findall(text or ""))), table
