@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import struct
 import sys
 import weakref
 from collections.abc import Callable
@@ -114,7 +115,7 @@ class PrefixTable:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._valid: dict[int, bool] = {}
+        self._valid: dict[tuple[bytes, bytes], bool] = {}
         self._last: dict[bytes, bytes] = {b"": b""}
 
     def _merge(self, data: bytes) -> list[bytes]:
@@ -134,12 +135,11 @@ class PrefixTable:
 
     def _fits(self, before: bytes, token: bytes) -> bool:
         """Whether the two tokens are the encoding of their bytes; ``before`` is empty at the start."""
-        key = (self.ranks[before] + 1 if before else 0) << 32 | self.ranks[token]
-        fits = self._valid.get(key)
+        fits = self._valid.get((before, token))
         if fits is None:
             if len(self._valid) >= PAIRS:
                 self._valid.clear()
-            fits = self._valid[key] = self._merge(before + token) == ([before, token] if before else [token])
+            fits = self._valid[before, token] = self._merge(before + token) == ([before, token] if before else [token])
         return fits
 
     def extend(self, data: bytes, last: list[bytes], upto: int | None = None) -> list[bytes]:
@@ -201,10 +201,14 @@ class PrefixTable:
         return ids[::-1]
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @keep_for_worker
 def prefix_encoder(vocabulary: bytes) -> tuple[Callable[[str | None], bytes], PrefixTable]:
     """Encoder as above that fills a prefix table for every distinct match of the split pattern."""
     table = PrefixTable(load_ranks(vocabulary))
     split = regex.compile(PATTERN)
-    matches = Memo(lambda match: np.array(table.encode(match.encode("utf-8", "surrogatepass")), "<u4").tobytes())
+    matches = Memo(lambda match: _as_bytes(table.encode(match.encode("utf-8", "surrogatepass"))))
     return lambda text: b"".join(map(matches.__getitem__, split.findall(text or ""))), table
