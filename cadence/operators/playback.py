@@ -182,7 +182,8 @@ def artist_monthly_listeners(conformed: DataFrame, tracks: DataFrame, artists: D
 
     Events whose track has no known artist form a group with a null artist, so none is lost.
     Events are first combined per month, track and customer, so a popular track joins the
-    catalog with one row per listener.
+    catalog with one row per listener.  Events without a track are dealt by customer in that join,
+    as they would all meet in one task otherwise.
     """
     ms, play = F.col("ms_played"), F.col("event_type") == "play"
     per_listener = (
@@ -190,8 +191,10 @@ def artist_monthly_listeners(conformed: DataFrame, tracks: DataFrame, artists: D
         .groupBy(month_text(F.col("event_time")).alias("month"), "track_id", "customer_id")
         .agg(F.count_if(play).alias("plays"), F.coalesce(F.sum(F.when(ms > 0, ms)), F.lit(0)).alias("listened_ms"))
     )
+    dealt = per_listener.withColumn("dealt_by", F.coalesce("track_id", "customer_id"))
+    catalog = tracks.select("track_id", "artist_id", F.col("track_id").alias("dealt_by"))
     per_artist = (
-        per_listener.join(tracks.select("track_id", "artist_id"), "track_id", "left").groupBy("month", "artist_id")
+        dealt.join(catalog, ["track_id", "dealt_by"], "left").groupBy("month", "artist_id")
         .agg(
             F.sum("plays").alias("plays"),
             F.count_distinct(F.when(F.col("plays") > 0, F.col("customer_id"))).alias("listeners"),
