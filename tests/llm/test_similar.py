@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cadence.llm.similar import parity_of, shingles, signatures, similar_groups
+from cadence.llm.similar import FREQUENT, frequent_shingles, parity_of, shingles, signatures, similar_groups
 
 
 def brute_force(docs, width, percent):
@@ -91,3 +91,10 @@ def test_repeated_ids_keep_their_own_texts(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [
         (0, 197, 1), (1, 196, 1), (1, 196, 1), (2, 197, 1), (3, 0, 3), (3, 0, 3)
     ]
+
+
+def test_shingles_spread_thinly_over_tasks_count_as_frequent(spark):
+    passage = "a passage that every fifth of these made-up texts has"
+    docs = [(i, f"{passage if i % 5 == 0 else ''} own{i} words{i} only{i} here{i}") for i in range(5 * FREQUENT)]
+    found = frequent_shingles(spark.createDataFrame(docs, "doc_id long, text string").repartition(FREQUENT), 4, "text")
+    assert set(found.tolist()) == {int(code) >> 32 for code in shingles(passage, 4)}
