@@ -8,6 +8,8 @@ intervals of words to remove.
 Two reductions come before the shuffle: a task sends one window hash once, for the smallest id
 that it saw, and it sends the windows of equal texts once.  A passage or a text shared by a
 large part of the corpus therefore reaches a task as one entry per sender, not per document.
+What a task found goes back packed, one row for each task that collects documents, so that the
+rows do not multiply with the number of tasks.
 """
 
 from __future__ import annotations
@@ -20,14 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.text import split_words
+from cadence.llm.text import BATCH_ROWS, split_words
 
 WIDTH = 13
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Windows that a task handles at once, which bounds its memory.
 CHUNK = 1_000_000
 
-FOUND = "part int, answered boolean, ids binary, counts binary, codes binary"
+COLUMNS = ["part", "answered", "ids", "counts", "codes"]
+PACKED = "part int, answered boolean, ids binary, counts binary, codes binary"
 
 
 def window_hashes(words: list[bytes], width: int = WIDTH) -> np.ndarray:
@@ -61,13 +64,32 @@ def _later(codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    return ids[starts], np.diff(np.r_[starts, len(ids)]).astype(np.int32)
+    return ids[starts], np.diff(np.r_[starts, len(ids)])
+
+
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Integers with their lowest bytes first, then the next; small ones leave runs of zeros to compress."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(8, -1).T.tobytes(), "<i8")
 
 
 def _pack(part: int, answered: bool, ids: np.ndarray, codes: np.ndarray) -> tuple:
-    """Entries of one task as a row."""
+    """Entries for one task as a row; ids that ascend are stored as small steps."""
     owners, counts = _runs(ids)
-    return part, answered, owners.tobytes(), counts.tobytes(), codes.astype("<u8").tobytes()
+    return part, answered, _to_bytes(np.diff(owners, prepend=0)), _to_bytes(counts), codes.astype("<u8").tobytes()
+
+
+def _deal(part: np.ndarray, parts: int, ids: np.ndarray, codes: np.ndarray) -> Iterator[tuple]:
+    """One row for each task that gets some of the entries."""
+    order = np.argsort(part, kind="stable")
+    ids, codes = ids[order], codes[order]
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(bounds)):
+        at = slice(bounds[p], bounds[p + 1])
+        yield _pack(int(p), False, ids[at], codes[at])
 
 
 def _ask(documents: list[tuple[int, list[bytes]]], width: int, parts: int) -> Iterator[tuple]:
@@ -80,18 +102,10 @@ def _ask(documents: list[tuple[int, list[bytes]]], width: int, parts: int) -> It
     if later.any():
         yield _pack(int(codes[0] % np.uint64(parts)), True, ids[later], codes[later])
     ids, codes = ids[first], codes[first]
-    part = part_of(codes, parts)
-    order = np.argsort(part, kind="stable")
-    ids, codes, part = ids[order], codes[order], part[order]
-    bounds = np.searchsorted(part, np.arange(parts + 1))
-    for p in np.flatnonzero(np.diff(bounds)):
-        at = slice(bounds[p], bounds[p + 1])
-        yield _pack(int(p), False, ids[at], codes[at])
+    yield from _deal(part_of(codes, parts), parts, ids, codes)
 
 
 def _questions(width: int, parts: int):
-    columns = ["part", "answered", "ids", "counts", "codes"]
-
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: dict[bytes, int] = {}
         chunk, size = [], 0
@@ -107,49 +121,59 @@ def _questions(width: int, parts: int):
                 chunk.append((doc_id, words))
                 size += len(words)
                 if size >= CHUNK:
-                    yield pd.DataFrame(_ask(chunk, width, parts), columns=columns)
+                    yield pd.DataFrame(_ask(chunk, width, parts), columns=COLUMNS)
                     chunk, size = [], 0
         if chunk:
-            yield pd.DataFrame(_ask(chunk, width, parts), columns=columns)
+            yield pd.DataFrame(_ask(chunk, width, parts), columns=COLUMNS)
 
     return ask
 
 
 def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and codes of questions."""
-    ids = np.concatenate(
-        [np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32)) for i, c in zip(rows.ids, rows.counts, strict=True)]
-    )
-    return ids, np.frombuffer(b"".join(rows.codes), "<u8")
+    """Ids and codes of packed entries."""
+    ids = [np.repeat(np.cumsum(_from_bytes(i)), _from_bytes(c)) for i, c in zip(rows.ids, rows.counts, strict=True)]
+    return np.concatenate(ids), np.frombuffer(b"".join(rows.codes), "<u8")
 
 
-def _by_document(ids: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
+def _answers(parts: int):
+    def deal(ids: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
+        order = np.argsort(ids, kind="stable")
+        ids, codes = ids[order], codes[order]
+        return pd.DataFrame(_deal(part_of(ids.view(np.uint64) * BASE, parts), parts, ids, codes), columns=COLUMNS)
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For one part: the windows of each document that a document with a smaller id has too."""
+        asked, found = [], []
+        for batch in batches:
+            if batch.answered.any():
+                yield deal(*_unpack(batch[batch.answered]))
+            if not batch.answered.all():
+                asked.append(_unpack(batch[~batch.answered]))
+        if asked:
+            for some in range(8):  # equal codes have equal low bits, so an eighth can be compared by itself
+                chosen = [codes % np.uint64(8) == some for _, codes in asked]
+                ids, codes = (np.concatenate([a[k][c] for a, c in zip(asked, chosen, strict=True)]) for k in (0, 1))
+                later, _ = _later(codes, ids)
+                found.append((ids[later], codes[later]))
+            yield deal(*(np.concatenate([f[k] for f in found]) for k in (0, 1)))
+
+    return answer
+
+
+def _by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per document with all windows found for it."""
+    found = [_unpack(batch) for batch in batches if len(batch)]
+    if not found:
+        return
+    ids, codes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
     order = np.argsort(ids, kind="stable")
     ids, codes = ids[order], codes[order]
     owners, counts = _runs(ids)
     ends = np.cumsum(counts)
-    body = [codes[end - n : end].tobytes() for end, n in zip(ends, counts, strict=True)]
-    return pd.DataFrame({"doc": owners, "codes": body})
-
-
-def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For one part: the windows of each document that a document with a smaller id has too."""
-    asked, found = [], []
-    for batch in batches:
-        for row in batch[batch.answered].itertuples():
-            ids = np.repeat(np.frombuffer(row.ids, np.int64), np.frombuffer(row.counts, np.int32))
-            yield _by_document(ids, np.frombuffer(row.codes, "<u8"))
-        if not batch.answered.all():
-            asked.append(_unpack(batch[~batch.answered]))
-    if asked:
-        for some in range(8):  # equal codes have equal low bits, so an eighth can be compared by itself
-            chosen = [codes % np.uint64(8) == some for _, codes in asked]
-            ids, codes = (np.concatenate([a[k][c] for a, c in zip(asked, chosen, strict=True)]) for k in (0, 1))
-            later, _ = _later(codes, ids)
-            found.append((ids[later], codes[later]))
-        ids, codes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-        if len(ids):
-            yield _by_document(ids, codes)
+    for at in range(0, len(owners), BATCH_ROWS):
+        some = slice(at, at + BATCH_ROWS)
+        body = [codes[end - n : end].tobytes() for end, n in zip(ends[some], counts[some], strict=True)]
+        yield pd.DataFrame({"doc": owners[some], "codes": body})
 
 
 def repeated_windows(docs: DataFrame, width: int, parts: int, id_col: str, text_col: str) -> DataFrame:
@@ -158,8 +182,9 @@ def repeated_windows(docs: DataFrame, width: int, parts: int, id_col: str, text_
     Documents whose whole text equals that of a smaller id may be missing here.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
-    asked = rows.mapInPandas(_questions(width, parts), FOUND)
-    return asked.repartitionById(parts, F.col("part")).mapInPandas(_answer, "doc long, codes binary")
+    asked = rows.mapInPandas(_questions(width, parts), PACKED)
+    found = asked.repartitionById(parts, F.col("part")).mapInPandas(_answers(parts), PACKED)
+    return found.repartitionById(parts, F.col("part")).mapInPandas(_by_document, "doc long, codes binary")
 
 
 def later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

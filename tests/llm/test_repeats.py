@@ -2,7 +2,7 @@
 
 import random
 
-from cadence.llm.repeats import remove_repeats
+from cadence.llm.repeats import remove_repeats, repeated_windows
 
 
 def brute_force(docs, width):
@@ -48,3 +48,11 @@ def test_empty_table_and_null_ids(spark):
 def test_windows_with_nearly_equal_hashes_differ(spark):
     # Made-up words: the hashes of the two texts agree in the low 48 bits and the top three.
     check(spark, [(1, "w3498 w8505"), (2, "w6391 w7431")], 2)
+
+
+def test_one_row_per_document_however_many_tasks_compare(spark):
+    passage = " ".join(f"word{i}" for i in range(200))
+    docs = spark.createDataFrame([(i, f"{passage} own{i}") for i in range(30)], "doc_id long, text string").repartition(3)
+    rows = repeated_windows(docs, 13, 16, "doc_id", "text").collect()
+    assert {r.doc: len(set(r.codes[i : i + 8] for i in range(0, len(r.codes), 8))) for r in rows} == dict.fromkeys(range(1, 30), 188)
+    assert len(rows) == 29
