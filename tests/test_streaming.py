@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadence.plans.jobs import stream_session_counts
 from cadence.sources.tables import SESSION_COLUMNS
-from cadence.streaming.session_stream import StreamPaths, dropped_rows, run_session_counts
+from cadence.streaming.session_stream import CUSTOMER_GROUPS, StreamPaths, dropped_rows, run_session_counts
 
 SCHEMA = "session_id bigint, customer_id bigint, start_timestamp string, device string, duration_sec int, ingested_at timestamp"
 
@@ -112,3 +112,17 @@ def test_tables_stored_as_one_file_or_as_nested_folders_stream_alike(spark):
     os.link(f"{root}/staged/{part}", f"{root}/file/sessions.parquet")
     found = [_windows(spark, stream_session_counts(spark, f"{root}/{kind}").paths.output) for kind in ("folder", "file")]
     assert found == [{("08:00", 2)}] * 2
+
+
+def test_state_of_the_exact_stream_does_not_grow_with_the_customers(spark):
+    start = dt.datetime(2025, 8, 1, 13)
+    rows = [(i, i % 300 if i % 7 else None, "2025-08-01 10:00:00", "ios", 1, start) for i in range(1000)]
+    rows.append((1000, 1, "2025-08-01 12:00:00", "ios", 1, start))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frame = spark.createDataFrame(rows, SCHEMA)
+    frame.write.parquet(f"{work}/in")
+    report = run_session_counts(spark, StreamPaths(f"{work}/in", f"{work}/out", f"{work}/chk"), frame.schema, exact=True)
+    found = spark.read.parquet(f"{work}/out").collect()
+    assert [(r.sessions, r.customers) for r in found] == [(1000, len({r[1] for r in rows[:1000]} - {None}))]
+    state = max(op["numRowsTotal"] for p in report.progress for op in p["stateOperators"])
+    assert state <= 2 * CUSTOMER_GROUPS
