@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from cadence.llm.similar import FREQUENT, frequent_shingles, parity_of, shingles, signatures, similar_groups
+from cadence.llm import similar
+from cadence.llm.similar import FREQUENT, finer_signatures, frequent_shingles, parity_of, shingles, signatures, similar_groups
 
 
 def brute_force(docs, width, percent):
@@ -68,6 +69,44 @@ def test_similar_sets_share_a_signature(percent):
         assert np.intersect1d(signatures(a, frequent, percent), signatures(b, frequent, percent)).size
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 100])
+def test_similar_sets_of_a_family_share_a_finer_signature(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(1500):
+        a = np.unique(rng.integers(0, 2**64, int(np.exp(rng.uniform(0, 6.5))), dtype=np.uint64))
+        most = len(a) * (100 - percent) // 100 + 1
+        b = np.unique(np.r_[rng.permutation(a)[rng.integers(0, most) :], rng.integers(0, 2**64, rng.integers(0, most), dtype=np.uint64)])
+        common = len(np.intersect1d(a, b))
+        if 100 * common < percent * (len(a) + len(b) - common):
+            continue
+        both = np.union1d(a, b)
+        others = rng.integers(0, 2**64, rng.integers(0, len(a) + 1), dtype=np.uint64)
+        usual = np.unique(np.r_[rng.permutation(both)[: int(len(both) * rng.choice([0, 0.5, 0.9, 1]))], others])
+        often = rng.integers(4, 51, len(usual))
+        (away, sigs), (other_away, other_sigs) = (finer_signatures(x, usual, often, 50, percent) for x in (a, b))
+        assert away + other_away <= 0 or np.intersect1d(sigs, other_sigs).size
+
+
+def test_a_large_group_of_near_copies_is_not_compared_all_with_all(spark, monkeypatch):
+    """Made-up copies of one text with up to six changed words: many are similar to few others or none."""
+    rng, docs = random.Random(8), []
+    for i in range(300):
+        words = [f"w{k}" for k in range(150)]
+        for _ in range(rng.randint(1, 6)):
+            words[rng.randrange(150)] = f"own{rng.randrange(10**6)}"
+        docs.append((i, " ".join(words)))
+    compared, verify = [], similar.verified
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return verify(pairs, *args)
+
+    monkeypatch.setattr(similar, "verified", counted)
+    rows = similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(docs, 4, 85)
+    assert sum(compared) < 20 * len(docs)
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert len(shingles(None, 4)) == 0
