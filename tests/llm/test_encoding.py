@@ -1,7 +1,9 @@
 """Encoding and packing against the public tokeniser libraries, on small made-up texts."""
 
+import gc
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -10,7 +12,16 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from cadence.llm import bpe_codec, packing
-from cadence.llm.encoding import PATTERN, RANK_FILE, PrefixTable, library_encoder, load_ranks, prefix_encoder
+from cadence.llm.encoding import (
+    PATTERN,
+    RANK_FILE,
+    PrefixTable,
+    keep_for_worker,
+    library_encoder,
+    load_ranks,
+    prefix_encoder,
+    release_kept,
+)
 from cadence.llm.vocabulary import Vocabulary
 
 VOCABULARY = Vocabulary(RANK_FILE)
@@ -92,3 +103,13 @@ def test_short_strings_encode_alike_with_shared_and_with_own_prefix_tables():
     table = PrefixTable(load_ranks(VOCABULARY.read()))
     for data in (b"", b"a", b" unbelievable", b" unbelievably", b"aaaaaaaaaaaaaaaa", b"\xff\xfe\x00", b" \xc3\xa9t\xc3\xa9s", b"x" * 65):
         assert table.encode(data) == table.read(table.extend(data, []))
+
+
+def test_a_worker_frees_what_earlier_operators_kept():
+    class Table:
+        pass
+
+    table = weakref.ref(keep_for_worker(Table)())
+    release_kept()
+    gc.collect()
+    assert table() is None
